@@ -1,0 +1,25 @@
+"""The cost report family against reference SQL, on the regular and odd tables."""
+
+import pytest
+
+from ledgerloom import runners
+from ledgerloom.operators import cost_sql
+
+from .oracle import assert_same
+
+CASES = [
+    ("cost_report", runners.cost_report, cost_sql.COST_REPORT_SQL),
+    ("cost_report_backfill", runners.cost_report_backfill, cost_sql.COST_REPORT_BACKFILL_SQL),
+    ("latest_prices", runners.latest_prices, cost_sql.LATEST_PRICES_SQL),
+    ("recent_usage", runners.recent_usage, cost_sql.RECENT_USAGE_SQL),
+    ("workspace_usage", runners.workspace_usage, cost_sql.WORKSPACE_USAGE_SQL),
+    ("priced_usage", runners.priced_usage, cost_sql.PRICED_USAGE_SQL),
+    ("usage_totals", runners.usage_totals, cost_sql.USAGE_TOTALS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_matches_reference_sql(spark, request, name, job, sql, folder):
+    path = request.getfixturevalue(folder)
+    assert_same(job(spark, path), path, sql)
