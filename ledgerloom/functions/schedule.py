@@ -61,3 +61,33 @@ def weekly_runs(first_run, last_run) -> list[dt.datetime]:
         runs.append(current)
         current += WEEK
     return runs
+
+
+def report_runs(start: Column, end: Column, first_run, last_run, days: int = 7) -> Column:
+    """The weekly run times whose report window holds a row, as an array.
+
+    Runs are ``first_run + k weeks`` up to ``last_run``. Membership needs
+    ``end < run`` and ``start > midnight(date(run) - days)``; the latter
+    bound is at least ``run - (days + 1) days``, so only the indexes ``k`` in
+    ``[floor((end - first) / week), ceil((start + (days + 1) days - first) /
+    week)]`` can qualify. Those few candidates are generated from the row's
+    own times and then tested exactly, all inside one JVM expression: no
+    join against a table of run times and no shuffle. A null bound, or no
+    qualifying run, gives an empty array.
+    """
+    first = parse_datetime(first_run)
+    n_runs = len(weekly_runs(first, last_run))
+    if n_runs == 0:
+        return F.array().cast("array<timestamp>")
+    week_us = WEEK_SECONDS * 1_000_000
+    day_us = 86_400 * 1_000_000
+    first_us = F.unix_micros(F.lit(first).cast("timestamp"))
+    start_us, end_us = F.unix_micros(start), F.unix_micros(end)
+    lo = F.greatest(F.floor((end_us - first_us) / F.lit(week_us)).cast("long"), F.lit(0).cast("long"))
+    hi = F.least(F.ceil((start_us + F.lit((days + 1) * day_us) - first_us) / F.lit(week_us)).cast("long"),
+                 F.lit(n_runs - 1).cast("long"))
+    candidates = F.transform(F.sequence(lo, hi),
+                             lambda k: F.timestamp_micros(first_us + k * F.lit(week_us)))
+    members = F.filter(candidates, lambda run: in_report_window(start, end, run, days))
+    return (F.when(start.isNull() | end.isNull() | (lo > hi), F.array().cast("array<timestamp>"))
+            .otherwise(members))

@@ -21,12 +21,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import TOTAL_QUANTITY, COST, round_money
-from ..functions.schedule import (WEEK_SECONDS, as_timestamp, in_report_window,
-                                  parse_datetime, weekly_runs)
+from ..functions.schedule import as_timestamp, in_report_window, report_runs
 from .pricing import price_usage
 
 REPORT_KEYS = ("workspace_id", "sku_name", "billing_origin_product", "usage_unit",
@@ -104,47 +103,16 @@ def cost_report(usage: DataFrame, prices: DataFrame, workspace_ids=None,
     return rows.orderBy(F.col("usage_cost").desc_nulls_last())
 
 
-def _run_index_bounds(start_us: Column, end_us: Column, first_us: Column, days: int):
-    """A superset of the run indexes whose window can hold a row.
-
-    Run ``k`` is at ``first + k weeks``. Membership needs ``end < run`` and
-    ``start > midnight(date(run) - days) >= run - (days + 1) days``, so only
-    ``k`` in ``[floor((end - first) / week), ceil((start + (days+1) days -
-    first) / week)]`` can qualify; the exact test is applied afterwards.
-    """
-    week_us = WEEK_SECONDS * 1_000_000
-    day_us = 86_400 * 1_000_000
-    lo = F.floor((end_us - first_us) / F.lit(week_us)).cast("long")
-    hi = F.ceil((start_us + F.lit((days + 1) * day_us) - first_us) / F.lit(week_us)).cast("long")
-    return lo, hi
-
-
 def assign_weekly_runs(usage: DataFrame, first_run, last_run, days: int = 7) -> DataFrame:
     """One row per (usage row, weekly run whose report window holds it).
 
-    The candidate runs of a row are generated from its own start and end
-    (usually one or two), then tested exactly, so this is a narrow,
-    shuffle-free transformation rather than a range join against a table of
-    run times. A row can land in two runs (the six-hour overlap) or in none.
+    A narrow, shuffle-free transformation: each row's runs are computed from
+    its own start and end (see ``report_runs``) and exploded. A row can land
+    in two runs (the six-hour overlap) or in none.
     """
-    first = parse_datetime(first_run)
-    runs = weekly_runs(first, last_run)
-    if not runs:
-        return usage.where(F.lit(False)).withColumn("run_at", F.lit(None).cast("timestamp"))
-    week_us = WEEK_SECONDS * 1_000_000
-    first_us = F.unix_micros(F.lit(first).cast("timestamp"))
-    lo, hi = _run_index_bounds(F.unix_micros(F.col("usage_start_time")),
-                               F.unix_micros(F.col("usage_end_time")), first_us, days)
-    candidates = (usage
-                  .where(F.col("usage_start_time").isNotNull() & F.col("usage_end_time").isNotNull())
-                  .withColumn("_lo", F.greatest(lo, F.lit(0).cast("long")))
-                  .withColumn("_hi", F.least(hi, F.lit(len(runs) - 1).cast("long")))
-                  .where(F.col("_lo") <= F.col("_hi"))
-                  .withColumn("_k", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
-                  .withColumn("run_at", F.timestamp_micros(first_us + F.col("_k") * F.lit(week_us)))
-                  .drop("_lo", "_hi", "_k"))
-    return candidates.where(in_report_window(F.col("usage_start_time"), F.col("usage_end_time"),
-                                             F.col("run_at"), days))
+    runs = report_runs(F.col("usage_start_time"), F.col("usage_end_time"),
+                       first_run, last_run, days)
+    return usage.withColumn("run_at", F.explode(runs))
 
 
 def cost_report_backfill(usage: DataFrame, prices: DataFrame, first_run, last_run,

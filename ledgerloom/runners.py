@@ -16,12 +16,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import cost, pricing
+from .operators import breakdowns, cost, pricing, quality
 from .sources.tables import TableFolder
 
 REPORT_AS_OF = dt.datetime(2024, 3, 29, 6, 0, 0)
 BACKFILL_FIRST_RUN = dt.datetime(2024, 1, 5, 6, 0, 0)
 BACKFILL_LAST_RUN = dt.datetime(2024, 3, 29, 6, 0, 0)
+SCHEDULE_FIRST_RUN = dt.datetime(2024, 1, 5, 6, 0, 0)
+SCHEDULE_LAST_RUN = dt.datetime(2024, 4, 5, 6, 0, 0)
+IDLE_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
 
 
 def _tables(spark: SparkSession, folder: str) -> TableFolder:
@@ -103,6 +106,70 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, name)
 
 
+
+def _billing(job):
+    """Wrap a job of (usage, prices) as a (spark, folder) entry point."""
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        t = _tables(spark, folder)
+        return job(t.usage, t.prices)
+    run.__name__ = job.__name__
+    run.__doc__ = job.__doc__
+    return run
+
+
+def _billing_with_workspaces(job):
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        t = _tables(spark, folder)
+        return job(t.usage, t.prices, t.workspaces)
+    run.__name__ = job.__name__
+    run.__doc__ = job.__doc__
+    return run
+
+
+daily_cost_by_workspace = _billing(breakdowns.daily_cost_by_workspace)
+cost_by_product_rollup = _billing(breakdowns.cost_by_product_rollup)
+top_skus_per_workspace = _billing(breakdowns.top_skus_per_workspace)
+cost_week_over_week = _billing(breakdowns.cost_week_over_week)
+cost_share_by_workspace = _billing(breakdowns.cost_share_by_workspace)
+month_to_date_cost = _billing(breakdowns.month_to_date_cost)
+cost_by_tag = _billing(breakdowns.cost_by_tag)
+cost_by_job = _billing(breakdowns.cost_by_job)
+cost_by_user = _billing(breakdowns.cost_by_user)
+workspace_cost_with_names = _billing_with_workspaces(breakdowns.workspace_cost_with_names)
+workspace_budget_status = _billing_with_workspaces(breakdowns.workspace_budget_status)
+unpriced_usage = _billing(quality.unpriced_usage)
+unused_prices = _billing(quality.unused_prices)
+usage_quality_report = _billing_with_workspaces(quality.usage_quality_report)
+
+
+def product_mix_by_workspace(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage quantity per billing product as columns, per workspace."""
+    return breakdowns.product_mix_by_workspace(_tables(spark, folder).usage)
+
+
+def dedup_usage_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usage record once, with its number of copies."""
+    return quality.dedup_usage_records(_tables(spark, folder).usage)
+
+
+def late_usage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Late usage per weekly run, Fridays 06:00 from early January to early April."""
+    return quality.late_usage_report(_tables(spark, folder).usage, SCHEDULE_FIRST_RUN,
+                                     SCHEDULE_LAST_RUN)
+
+
+def usage_missed_by_weekly_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that the same weekly schedule reports twice or never."""
+    return quality.usage_missed_by_weekly_reports(_tables(spark, folder).usage,
+                                                  SCHEDULE_FIRST_RUN, SCHEDULE_LAST_RUN)
+
+
+def idle_workspaces(spark: SparkSession, folder: str) -> DataFrame:
+    """Running workspaces idle for the 30 days before April 1st."""
+    t = _tables(spark, folder)
+    return quality.idle_workspaces(t.usage, t.workspaces, IDLE_AS_OF)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "dt", "DataFrame", "SparkSession", "F", "cost", "pricing", "TableFolder",
-    "REPORT_AS_OF", "BACKFILL_FIRST_RUN", "BACKFILL_LAST_RUN", "annotations"}]
+    "REPORT_AS_OF", "BACKFILL_FIRST_RUN", "BACKFILL_LAST_RUN", "annotations", "breakdowns",
+    "quality", "SCHEDULE_FIRST_RUN", "SCHEDULE_LAST_RUN", "IDLE_AS_OF"}]
