@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import breakdowns, cost, pricing, quality
+from .operators import breakdowns, cost, inventory, pricing, quality, replication_log
 from .sources.tables import TableFolder
 
 REPORT_AS_OF = dt.datetime(2024, 3, 29, 6, 0, 0)
@@ -25,6 +25,8 @@ BACKFILL_LAST_RUN = dt.datetime(2024, 3, 29, 6, 0, 0)
 SCHEDULE_FIRST_RUN = dt.datetime(2024, 1, 5, 6, 0, 0)
 SCHEDULE_LAST_RUN = dt.datetime(2024, 4, 5, 6, 0, 0)
 IDLE_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
+PLAN_SOURCE_CATALOG = "prd_core-fs"
+PLAN_TARGET_CATALOG = "prd_core-managed"
 
 
 def _tables(spark: SparkSession, folder: str) -> TableFolder:
@@ -169,7 +171,73 @@ def idle_workspaces(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return quality.idle_workspaces(t.usage, t.workspaces, IDLE_AS_OF)
 
+
+def copy_run_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of each replication run from the event log."""
+    return replication_log.run_status(_tables(spark, folder)["copy_events"])
+
+
+def latest_copy_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest copy outcome and last success per table."""
+    return replication_log.latest_copy_status(_tables(spark, folder)["copy_events"])
+
+
+def resume_copy_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables a restart of stopped runs must copy again."""
+    t = _tables(spark, folder)
+    return replication_log.resume_copy_plan(t["copy_events"], t["catalog_tables"])
+
+
+def copy_failure_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Replication failures by job and error class."""
+    return replication_log.copy_failure_summary(_tables(spark, folder)["copy_events"])
+
+
+def stale_replicas(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables changed at the source after their last copy."""
+    t = _tables(spark, folder)
+    return replication_log.stale_replicas(t["catalog_tables"], t["copy_events"])
+
+
+def copy_activity_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily replication throughput per job."""
+    return replication_log.copy_activity_by_day(_tables(spark, folder)["copy_events"])
+
+
+def catalog_copy_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables a copy of the main file-share catalog into its managed twin would move."""
+    return inventory.catalog_copy_plan(_tables(spark, folder)["catalog_tables"],
+                                       PLAN_SOURCE_CATALOG, PLAN_TARGET_CATALOG)
+
+
+def manifest_copy_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every manifest expanded into ordered copy steps."""
+    return inventory.manifest_copy_plan(_tables(spark, folder)["copy_manifest"])
+
+
+def target_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed tables that would be copied onto the same target name."""
+    return inventory.target_name_collisions(_tables(spark, folder)["catalog_tables"])
+
+
+def catalog_inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of the replication estate per catalog, schema and table type."""
+    return inventory.catalog_inventory_summary(_tables(spark, folder)["catalog_tables"])
+
+
+def manifest_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest entries flagged before a copy run."""
+    t = _tables(spark, folder)
+    return inventory.manifest_validation(t["copy_manifest"], t["catalog_tables"])
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns added, dropped or retyped since the last copy."""
+    return inventory.schema_drift(_tables(spark, folder)["table_columns"])
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "dt", "DataFrame", "SparkSession", "F", "cost", "pricing", "TableFolder",
     "REPORT_AS_OF", "BACKFILL_FIRST_RUN", "BACKFILL_LAST_RUN", "annotations", "breakdowns",
-    "quality", "SCHEDULE_FIRST_RUN", "SCHEDULE_LAST_RUN", "IDLE_AS_OF"}]
+    "quality", "inventory", "replication_log", "PLAN_SOURCE_CATALOG", "PLAN_TARGET_CATALOG",
+    "SCHEDULE_FIRST_RUN", "SCHEDULE_LAST_RUN", "IDLE_AS_OF"}]

@@ -6,6 +6,7 @@ from ledgerloom import runners
 from ledgerloom.operators import breakdowns_sql as b
 from ledgerloom.operators import cost_sql as c
 from ledgerloom.operators import quality_sql as q
+from ledgerloom.operators import replication_log_sql as r
 
 from .oracle import assert_same
 
@@ -40,6 +41,18 @@ CASES = {
     "usage_missed_by_weekly_reports": (runners.usage_missed_by_weekly_reports,
                                        q.USAGE_MISSED_BY_WEEKLY_REPORTS_SQL),
     "idle_workspaces": (runners.idle_workspaces, q.IDLE_WORKSPACES_SQL),
+    "copy_run_status": (runners.copy_run_status, r.COPY_RUN_STATUS_SQL),
+    "latest_copy_status": (runners.latest_copy_status, r.LATEST_COPY_STATUS_SQL),
+    "resume_copy_plan": (runners.resume_copy_plan, r.RESUME_COPY_PLAN_SQL),
+    "copy_failure_summary": (runners.copy_failure_summary, r.COPY_FAILURE_SUMMARY_SQL),
+    "stale_replicas": (runners.stale_replicas, r.STALE_REPLICAS_SQL),
+    "copy_activity_by_day": (runners.copy_activity_by_day, r.COPY_ACTIVITY_BY_DAY_SQL),
+    "catalog_copy_plan": (runners.catalog_copy_plan, r.CATALOG_COPY_PLAN_SQL),
+    "manifest_copy_plan": (runners.manifest_copy_plan, r.MANIFEST_COPY_PLAN_SQL),
+    "target_name_collisions": (runners.target_name_collisions, r.TARGET_NAME_COLLISIONS_SQL),
+    "catalog_inventory_summary": (runners.catalog_inventory_summary, r.CATALOG_INVENTORY_SUMMARY_SQL),
+    "manifest_validation": (runners.manifest_validation, r.MANIFEST_VALIDATION_SQL),
+    "schema_drift": (runners.schema_drift, r.SCHEMA_DRIFT_SQL),
 }
 
 
