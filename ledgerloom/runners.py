@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import breakdowns, cost, inventory, pricing, quality, replication_log
+from .operators import (breakdowns, cost, intervals, inventory, modeling, pricing, quality,
+                        replication_log, sketches)
 from .sources.tables import TableFolder
 
 REPORT_AS_OF = dt.datetime(2024, 3, 29, 6, 0, 0)
@@ -236,8 +237,50 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.schema_drift(_tables(spark, folder)["table_columns"])
 
 
+
+def approx_distinct_users_per_workspace(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct users per workspace (HLL sketches)."""
+    return sketches.approx_distinct_users_per_workspace(_tables(spark, folder).usage)
+
+
+def approx_quantity_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantity percentiles per SKU."""
+    return sketches.approx_quantity_percentiles(_tables(spark, folder).usage)
+
+
+def approx_heavy_hitter_workspaces(spark: SparkSession, folder: str) -> DataFrame:
+    """Workspaces with at least 1% of all usage rows."""
+    return sketches.approx_heavy_hitter_workspaces(_tables(spark, folder).usage)
+
+
+def overlapping_usage_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping records of one cluster and SKU (possible double billing)."""
+    return intervals.overlapping_usage_records(_tables(spark, folder).usage)
+
+
+def cluster_uptime_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous uptime sessions per cluster."""
+    return intervals.cluster_uptime_sessions(_tables(spark, folder).usage)
+
+
+def workspace_usage_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Five usage profiles of workspaces by product mix."""
+    return modeling.workspace_usage_clusters(_tables(spark, folder).usage, k=5)
+
+
+def daily_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day USD cost forecast per workspace from the eight weeks to March 31st."""
+    t = _tables(spark, folder)
+    return modeling.daily_cost_forecast(t.usage, t.prices)
+
+
+def cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with USD cost far above the trailing four weeks."""
+    t = _tables(spark, folder)
+    return modeling.cost_anomalies(t.usage, t.prices)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "dt", "DataFrame", "SparkSession", "F", "cost", "pricing", "TableFolder",
     "REPORT_AS_OF", "BACKFILL_FIRST_RUN", "BACKFILL_LAST_RUN", "annotations", "breakdowns",
-    "quality", "inventory", "replication_log", "PLAN_SOURCE_CATALOG", "PLAN_TARGET_CATALOG",
+    "quality", "inventory", "intervals", "modeling", "sketches", "replication_log", "PLAN_SOURCE_CATALOG", "PLAN_TARGET_CATALOG",
     "SCHEDULE_FIRST_RUN", "SCHEDULE_LAST_RUN", "IDLE_AS_OF"}]

@@ -3,6 +3,7 @@
 import pytest
 
 from ledgerloom import runners
+from ledgerloom.operators import analytics_sql as a
 from ledgerloom.operators import breakdowns_sql as b
 from ledgerloom.operators import cost_sql as c
 from ledgerloom.operators import quality_sql as q
@@ -41,6 +42,11 @@ CASES = {
     "usage_missed_by_weekly_reports": (runners.usage_missed_by_weekly_reports,
                                        q.USAGE_MISSED_BY_WEEKLY_REPORTS_SQL),
     "idle_workspaces": (runners.idle_workspaces, q.IDLE_WORKSPACES_SQL),
+    "overlapping_usage_records": (runners.overlapping_usage_records, a.OVERLAPPING_USAGE_RECORDS_SQL),
+    "cluster_uptime_sessions": (runners.cluster_uptime_sessions, a.CLUSTER_UPTIME_SESSIONS_SQL),
+    "approx_heavy_hitter_workspaces": (runners.approx_heavy_hitter_workspaces, a.APPROX_HEAVY_HITTER_WORKSPACES_SQL),
+    "daily_cost_forecast": (runners.daily_cost_forecast, a.DAILY_COST_FORECAST_SQL),
+    "cost_anomalies": (runners.cost_anomalies, a.COST_ANOMALIES_SQL),
     "copy_run_status": (runners.copy_run_status, r.COPY_RUN_STATUS_SQL),
     "latest_copy_status": (runners.latest_copy_status, r.LATEST_COPY_STATUS_SQL),
     "resume_copy_plan": (runners.resume_copy_plan, r.RESUME_COPY_PLAN_SQL),
