@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from .operators import (breakdowns, cost, intervals, inventory, modeling, pricing, quality,
                         replication_log, sketches)
-from .sources.tables import TableFolder
+from .plans import jobs
+from .session import new_state_dir
+from .sources.tables import TableFolder, table_path
 
 REPORT_AS_OF = dt.datetime(2024, 3, 29, 6, 0, 0)
 BACKFILL_FIRST_RUN = dt.datetime(2024, 1, 5, 6, 0, 0)
@@ -279,8 +281,44 @@ def cost_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return modeling.cost_anomalies(t.usage, t.prices)
 
+
+def weekly_cost_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled weekly report job, catching up every Friday run of the
+    first quarter into a fresh report table under the shared folder."""
+    t = _tables(spark, folder)
+    state = new_state_dir(spark, "weekly-cost-report")
+    return jobs.weekly_cost_report_job(spark, t.usage, t.prices, state, BACKFILL_FIRST_RUN,
+                                       BACKFILL_LAST_RUN)
+
+
+def incremental_usage_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly incremental loads of arrived usage, then a final catch-up run
+    that loads everything left; returns the loaded table."""
+    t = _tables(spark, folder)
+    state = new_state_dir(spark, "usage-load")
+    for through in (dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1), dt.datetime(2024, 4, 1)):
+        jobs.incremental_usage_load(spark, t.usage, state, through)
+    return jobs.incremental_usage_load(spark, t.usage, state, None)
+
+
+def upsert_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all arrival batches into a daily usage table, a calendar month
+    of arrival days per merge; returns the daily table."""
+    t = _tables(spark, folder)
+    state = new_state_dir(spark, "daily-usage")
+    for first_day, last_day in jobs.arrival_months(t.usage):
+        jobs.upsert_daily_usage(spark, t.usage, state, first_day, last_day)
+    return jobs.read_daily_usage(spark, state)
+
+
+def ingest_usage_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the raw usage files into clean and quarantine tables."""
+    _tables(spark, folder)
+    state = new_state_dir(spark, "usage-ingest")
+    return jobs.ingest_usage_records(spark, table_path(folder, "usage_records"), state)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "dt", "DataFrame", "SparkSession", "F", "cost", "pricing", "TableFolder",
     "REPORT_AS_OF", "BACKFILL_FIRST_RUN", "BACKFILL_LAST_RUN", "annotations", "breakdowns",
-    "quality", "inventory", "intervals", "modeling", "sketches", "replication_log", "PLAN_SOURCE_CATALOG", "PLAN_TARGET_CATALOG",
+    "quality", "jobs", "new_state_dir", "table_path", "inventory", "intervals", "modeling", "sketches", "replication_log", "PLAN_SOURCE_CATALOG", "PLAN_TARGET_CATALOG",
     "SCHEDULE_FIRST_RUN", "SCHEDULE_LAST_RUN", "IDLE_AS_OF"}]
