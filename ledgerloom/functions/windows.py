@@ -1,10 +1,10 @@
 """Window helpers that stay distributed.
 
 A running total over a global order (a window with no partition key) would
-run in a single task. ``global_running_sum`` computes the same prefix sums in
+run in a single task. The helpers here compute the same prefix aggregates in
 two levels instead: the rows are range-partitioned by the order, each
-partition computes its local running sums, and the (tiny) per-partition
-totals are prefix-summed and added back as an offset.
+partition computes its local running values, and the (tiny) per-partition
+totals are combined and added back as an offset.
 """
 
 from __future__ import annotations
@@ -12,20 +12,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_COMBINE = {"sum": (F.sum, lambda a, b: a + b), "max": (F.max, F.greatest)}
 
-def global_running_sum(df: DataFrame, value: str, order: list[Column], out: str) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over all rows at or before each row.
+
+def global_running(df: DataFrame, value: str, order: list[Column], out: str, agg: str = "sum",
+                   inclusive: bool = True) -> DataFrame:
+    """Add ``out`` = ``agg`` (sum or max) of ``value`` over all rows before
+    each row in ``order`` (and the row itself when ``inclusive``).
 
     ``order`` must be a total order (break ties explicitly). Work per task is
     bounded by the range partition size; only one row per partition is
-    combined globally.
+    combined globally, and that small table is broadcast back.
     """
+    fn, combine = _COMBINE[agg]
     sorted_df = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = sorted_df.withColumn("_local", F.sum(value).over(within))
-    totals = local.groupBy("_part").agg(F.sum(value).alias("_part_total"))
+    upto = 0 if inclusive else -1
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
+    local = sorted_df.withColumn("_local", fn(value).over(within))
+    totals = local.groupBy("_part").agg(fn(value).alias("_part_total"))
     prior = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_part_total").over(prior), F.lit(0)))
-    return (local.join(F.broadcast(offsets.select("_part", "_offset")), on="_part")
-            .withColumn(out, F.col("_local") + F.col("_offset"))
-            .drop("_part", "_local", "_offset"))
+    offsets = totals.withColumn("_offset", fn("_part_total").over(prior))
+    joined = local.join(F.broadcast(offsets.select("_part", "_offset")), on="_part")
+    if agg == "sum":
+        result = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0))
+        if not inclusive:
+            result = F.when(F.col("_local").isNull() & F.col("_offset").isNull(), None) \
+                .otherwise(result)
+    else:
+        result = F.when(F.col("_local").isNull(), F.col("_offset")) \
+            .when(F.col("_offset").isNull(), F.col("_local")) \
+            .otherwise(combine(F.col("_local"), F.col("_offset")))
+    return joined.withColumn(out, result).drop("_part", "_local", "_offset")
+
+
+def global_running_sum(df: DataFrame, value: str, order: list[Column], out: str) -> DataFrame:
+    """Add ``out`` = sum of ``value`` over all rows at or before each row."""
+    return global_running(df, value, order, out, "sum", inclusive=True)
