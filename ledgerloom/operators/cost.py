@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import TOTAL_QUANTITY, COST, round_money
-from ..functions.schedule import as_timestamp, in_report_window, report_runs
+from ..functions.schedule import as_timestamp, explode_report_runs, in_report_window
 from .pricing import price_usage
 
 REPORT_KEYS = ("workspace_id", "sku_name", "billing_origin_product", "usage_unit",
@@ -107,12 +107,10 @@ def assign_weekly_runs(usage: DataFrame, first_run, last_run, days: int = 7) ->
     """One row per (usage row, weekly run whose report window holds it).
 
     A narrow, shuffle-free transformation: each row's runs are computed from
-    its own start and end (see ``report_runs``) and exploded. A row can land
+    its own start and end (see ``explode_report_runs``). A row can land
     in two runs (the six-hour overlap) or in none.
     """
-    runs = report_runs(F.col("usage_start_time"), F.col("usage_end_time"),
-                       first_run, last_run, days)
-    return usage.withColumn("run_at", F.explode(runs))
+    return explode_report_runs(usage, first_run, last_run, days)
 
 
 def cost_report_backfill(usage: DataFrame, prices: DataFrame, first_run, last_run,

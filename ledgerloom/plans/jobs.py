@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.money import TOTAL_QUANTITY
-from ..functions.schedule import parse_datetime, report_runs, weekly_runs
+from ..functions.schedule import explode_report_runs, parse_datetime, weekly_runs
 from ..operators.cost import _report_rows, usage_totals, workspace_usage
 from ..operators.pricing import price_usage
 from ..session import ensure_checkpoint_dir
@@ -97,9 +97,7 @@ def weekly_cost_report_job(spark: SparkSession, usage: DataFrame, prices: DataFr
                                      F.current_timestamp().alias("logged_at"), "run_at"),
                           log_path, ["run_at"])
         scoped = workspace_usage(usage, workspace_ids, keep_null=True)
-        runs = report_runs(F.col("usage_start_time"), F.col("usage_end_time"),
-                           schedule[0], schedule[-1], days)
-        assigned = (scoped.withColumn("run_at", F.explode(runs))
+        assigned = (explode_report_runs(scoped, schedule[0], schedule[-1], days)
                     .where(F.col("run_at").isin(todo)))
         rows = _report_rows(usage_totals(price_usage(assigned, prices), extra_keys=("run_at",)),
                             extra_keys=("run_at",))
