@@ -167,24 +167,30 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
         if _path_exists(spark, marks_path):
             prior = (spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
                      .agg(F.max("max_start")).collect()[0][0])
-        rows = batch.where(F.col("usage_start_time").isNotNull())
-        per_arrival = rows.groupBy("ingestion_time").agg(F.max("usage_start_time").alias("_m"))
-        bounds = global_running(per_arrival, "_m", [F.col("ingestion_time")], "_before",
-                                agg="max", inclusive=False)
-        if prior is not None:
-            bounds = bounds.withColumn("_before", F.greatest(F.col("_before"), F.lit(prior)))
-        kept = (rows.join(bounds.select("ingestion_time", "_before"), on="ingestion_time")
-                .where(F.col("_before").isNull()
-                       | (F.unix_micros("usage_start_time")
-                          >= F.unix_micros("_before") - F.lit(late_us))))
-        priced = kept.join(latest, on="sku_name", how="left")
-        partial = (priced.groupBy(F.date_trunc("hour", "usage_start_time").alias("window_start"),
-                                  "billing_origin_product", "currency_code")
-                   .agg(F.sum("usage_quantity").alias("quantity"),
-                        F.sum((F.col("usage_quantity") * F.col("price")).cast(COST)).alias("cost")))
-        _write_batch(partial, partials_path, batch_id)
-        mark = rows.agg(F.max("usage_start_time").alias("max_start"))
-        _write_batch(mark, marks_path, batch_id)
+        # The micro-batch feeds several branches (arrival bounds, sums,
+        # mark); keep it in memory for the duration of this batch only.
+        rows = batch.where(F.col("usage_start_time").isNotNull()).persist()
+        try:
+            per_arrival = rows.groupBy("ingestion_time").agg(F.max("usage_start_time").alias("_m"))
+            bounds = global_running(per_arrival, "_m", [F.col("ingestion_time")], "_before",
+                                    agg="max", inclusive=False)
+            if prior is not None:
+                bounds = bounds.withColumn("_before", F.greatest(F.col("_before"), F.lit(prior)))
+            kept = (rows.join(bounds.select("ingestion_time", "_before"), on="ingestion_time")
+                    .where(F.col("_before").isNull()
+                           | (F.unix_micros("usage_start_time")
+                              >= F.unix_micros("_before") - F.lit(late_us))))
+            priced = kept.join(latest, on="sku_name", how="left")
+            partial = (priced.groupBy(F.date_trunc("hour", "usage_start_time").alias("window_start"),
+                                      "billing_origin_product", "currency_code")
+                       .agg(F.sum("usage_quantity").alias("quantity"),
+                            F.sum((F.col("usage_quantity") * F.col("price")).cast(COST))
+                            .alias("cost")))
+            _write_batch(partial, partials_path, batch_id)
+            _write_batch(rows.agg(F.max("usage_start_time").alias("max_start")), marks_path,
+                         batch_id)
+        finally:
+            rows.unpersist()
 
     writer = (drop_redelivered(stream).writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))
