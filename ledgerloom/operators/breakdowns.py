@@ -215,3 +215,20 @@ def product_mix_by_workspace(usage: DataFrame) -> DataFrame:
                        F.lit(0)).cast(TOTAL_QUANTITY).alias(name)
             for name in PRODUCT_COLUMNS]
     return records.groupBy("workspace_id").agg(*sums)
+
+
+def cost_by_cloud_region(usage: DataFrame, prices: DataFrame, workspaces: DataFrame) -> DataFrame:
+    """USD cost per cloud and region of the workspace that used it.
+
+    Usage is first reduced to one row per workspace (map-side partial
+    sums), then placed by the workspace list; usage of workspaces missing
+    from the list, or without a workspace, lands in the null cloud/region.
+    """
+    per_ws = (usd_priced_usage(usage, prices).groupBy("workspace_id")
+              .agg(F.count(F.lit(1)).alias("_rows"), _sum_cost().alias("_c")))
+    placed = per_ws.join(workspaces.select("workspace_id", "cloud", "region"), on="workspace_id",
+                         how="left")
+    return (placed.groupBy("cloud", "region")
+            .agg(F.count_distinct("workspace_id").alias("workspaces"),
+                 F.sum("_rows").alias("records"), F.sum("_c").alias("_c"))
+            .select("cloud", "region", "workspaces", "records", round_money("_c").alias("cost")))

@@ -186,3 +186,12 @@ FROM s a JOIN s b
                            WHERE c.sku_name = a.sku_name AND c.currency_code = a.currency_code
                              AND c.price_start_time < a.price_start_time)
 """
+
+COST_BY_CLOUD_REGION_SQL = "WITH " + PRICED_CTE + f""",
+w AS (SELECT workspace_id, count(*) AS n, sum(usage_cost) AS c FROM priced
+      WHERE currency_code = 'USD' GROUP BY workspace_id)
+SELECT ws.cloud, ws.region, count(DISTINCT w.workspace_id) AS workspaces, sum(w.n) AS records,
+       {_r2('sum(w.c)')} AS cost
+FROM w LEFT JOIN workspaces ws ON w.workspace_id = ws.workspace_id
+GROUP BY ws.cloud, ws.region
+"""

@@ -4,7 +4,7 @@ late arrivals, and what the weekly schedule double counts or misses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import TOTAL_QUANTITY
@@ -151,3 +151,22 @@ def idle_workspaces(usage: DataFrame, workspaces: DataFrame, as_of=None,
     return joined.select("workspace_id", "workspace_name", "last_usage",
                          F.floor(micros / F.lit(86_400_000_000)).cast("int").alias("idle_days"))
 
+
+
+def unit_mismatch(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Usage billed in a different unit than its SKU's latest list price.
+
+    Such rows are priced per the wrong unit. The latest price rows are
+    ranked as for the cost report (ties kept, null starts last); one row per
+    (SKU, usage unit, latest price unit) that differ, with the usage rows
+    and quantity affected.
+    """
+    newest_first = Window.partitionBy("sku_name").orderBy(F.col("price_start_time").desc_nulls_last())
+    price_units = (prices.withColumn("_rank", F.rank().over(newest_first))
+                   .where(F.col("_rank") == 1)
+                   .select("sku_name", F.col("usage_unit").alias("price_unit")).distinct())
+    return (usage.join(price_units, on="sku_name")
+            .where(~F.col("usage_unit").eqNullSafe(F.col("price_unit")))
+            .groupBy("sku_name", "usage_unit", "price_unit")
+            .agg(F.count(F.lit(1)).alias("usage_rows"),
+                 F.sum("usage_quantity").cast(TOTAL_QUANTITY).alias("quantity")))

@@ -96,3 +96,15 @@ WHERE w.status = 'RUNNING'
                     AND u.usage_start_time >= TIMESTAMPTZ '2024-03-02 00:00:00+00'
                     AND u.usage_start_time < TIMESTAMPTZ '2024-04-01 00:00:00+00')
 """
+
+UNIT_MISMATCH_SQL = """
+WITH ranked AS (SELECT *, rank() OVER (PARTITION BY sku_name
+                                       ORDER BY price_start_time DESC NULLS LAST) AS rk
+                FROM list_prices),
+units AS (SELECT DISTINCT sku_name, usage_unit AS price_unit FROM ranked WHERE rk = 1)
+SELECT u.sku_name, u.usage_unit, n.price_unit, count(*) AS usage_rows,
+       CAST(sum(u.usage_quantity) AS DECIMAL(28,6)) AS quantity
+FROM usage_records u JOIN units n ON u.sku_name = n.sku_name
+WHERE u.usage_unit IS DISTINCT FROM n.price_unit
+GROUP BY 1, 2, 3
+"""

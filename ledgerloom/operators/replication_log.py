@@ -128,3 +128,18 @@ def copy_activity_by_day(events: DataFrame) -> DataFrame:
             .agg(F.count_distinct("run_id").alias("runs"), _count_type("copied").alias("copied"),
                  _count_type("failed").alias("failed"), _count_type("skipped").alias("skipped"),
                  _copied_rows().alias("rows_written")))
+
+
+def replication_lag_by_catalog(tables: DataFrame, events: DataFrame) -> DataFrame:
+    """Per source catalog: tables with a successful copy, how many changed
+    since their last copy, and the largest and mean lag in hours of those."""
+    last_copy = (events.where((F.col("event_type") == "copied") & F.col("table_id").isNotNull())
+                 .groupBy("table_id").agg(F.max("event_time").alias("_copied")))
+    lag = (F.unix_micros("last_altered") - F.unix_micros("_copied")).cast("double") / 3.6e9
+    stale = F.col("last_altered").isNotNull() & (F.col("last_altered") > F.col("_copied"))
+    return (tables.join(last_copy, on="table_id")
+            .withColumn("_lag", F.when(stale, lag))
+            .groupBy("table_catalog")
+            .agg(F.count(F.lit(1)).alias("copied_tables"),
+                 F.count("_lag").alias("stale_tables"),
+                 F.max("_lag").alias("max_lag_hours"), F.avg("_lag").alias("mean_lag_hours")))

@@ -172,3 +172,16 @@ SELECT table_id, column_name,
 FROM j
 WHERE target_type IS NULL OR source_type IS NULL OR source_type <> target_type
 """
+
+REPLICATION_LAG_BY_CATALOG_SQL = """
+WITH c AS (SELECT table_id, max(event_time) AS copied FROM copy_events
+           WHERE event_type = 'copied' AND table_id IS NOT NULL GROUP BY table_id),
+j AS (SELECT t.table_catalog,
+             CASE WHEN t.last_altered > c.copied
+                  THEN CAST(epoch_us(t.last_altered) - epoch_us(c.copied) AS DOUBLE) / 3600000000.0
+             END AS lag
+      FROM catalog_tables t JOIN c ON t.table_id = c.table_id)
+SELECT table_catalog, count(*) AS copied_tables, count(lag) AS stale_tables,
+       max(lag) AS max_lag_hours, avg(lag) AS mean_lag_hours
+FROM j GROUP BY table_catalog
+"""

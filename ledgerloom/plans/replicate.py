@@ -212,6 +212,31 @@ def copy_catalog(spark: SparkSession, source: CatalogBinding, target: CatalogBin
     return report.to_df(spark)
 
 
+def copy_foreign_table(spark: SparkSession, source: CatalogBinding, schema: str, table: str,
+                       target: CatalogBinding, split_column: str | None = None,
+                       num_partitions: int = 1, fmt: str = "parquet") -> DataFrame:
+    """Copy one table of a foreign catalog (for example a database mounted
+    with ``sources.foreign.jdbc_catalog_conf``) into the managed target,
+    renaming a backslash schema. With ``split_column`` the source is read
+    in ``num_partitions`` parallel range queries. Returns a one-row report.
+    """
+    from ..sources.foreign import split_read_options
+
+    ident = source.table_ident(schema, table)
+    target_schema = rename_schema(schema)
+    report = Report()
+    try:
+        options = (split_read_options(spark, ident, split_column, num_partitions)
+                   if split_column else None)
+        target.create_schema(spark, target_schema)
+        rows = copy_table(spark, ident, _target(target, target_schema, table), fmt, options)
+        report.add(Outcome(source.name, schema, table, target.name, target_schema, "copied", rows))
+    except Exception as exc:
+        report.add(Outcome(source.name, schema, table, target.name, target_schema, "failed", None,
+                           _error_text(exc)))
+    return report.to_df(spark)
+
+
 # ------------------------------------------------------------- manifests
 
 MANIFEST_REPORT_SCHEMA = T.StructType([T.StructField("entry_id", T.LongType()), *REPORT_SCHEMA])

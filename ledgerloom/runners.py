@@ -317,6 +317,16 @@ def ingest_usage_records(spark: SparkSession, folder: str) -> DataFrame:
     state = new_state_dir(spark, "usage-ingest")
     return jobs.ingest_usage_records(spark, table_path(folder, "usage_records"), state)
 
+
+cost_by_cloud_region = _billing_with_workspaces(breakdowns.cost_by_cloud_region)
+unit_mismatch = _billing(quality.unit_mismatch)
+
+
+def replication_lag_by_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy staleness per source catalog."""
+    t = _tables(spark, folder)
+    return replication_log.replication_lag_by_catalog(t["catalog_tables"], t["copy_events"])
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "dt", "DataFrame", "SparkSession", "F", "cost", "pricing", "TableFolder",
     "REPORT_AS_OF", "BACKFILL_FIRST_RUN", "BACKFILL_LAST_RUN", "annotations", "breakdowns",

@@ -42,6 +42,10 @@ CASES = {
     "usage_missed_by_weekly_reports": (runners.usage_missed_by_weekly_reports,
                                        q.USAGE_MISSED_BY_WEEKLY_REPORTS_SQL),
     "idle_workspaces": (runners.idle_workspaces, q.IDLE_WORKSPACES_SQL),
+    "unit_mismatch": (runners.unit_mismatch, q.UNIT_MISMATCH_SQL),
+    "cost_by_cloud_region": (runners.cost_by_cloud_region, b.COST_BY_CLOUD_REGION_SQL),
+    "replication_lag_by_catalog": (runners.replication_lag_by_catalog,
+                                   r.REPLICATION_LAG_BY_CATALOG_SQL),
     "overlapping_usage_records": (runners.overlapping_usage_records, a.OVERLAPPING_USAGE_RECORDS_SQL),
     "cluster_uptime_sessions": (runners.cluster_uptime_sessions, a.CLUSTER_UPTIME_SESSIONS_SQL),
     "approx_heavy_hitter_workspaces": (runners.approx_heavy_hitter_workspaces, a.APPROX_HEAVY_HITTER_WORKSPACES_SQL),

@@ -171,3 +171,25 @@ def test_verify_counts_multiset_differences(spark):
     assert result == {"source_rows": 3, "target_rows": 3, "missing_rows": 1, "extra_rows": 1,
                       "matches": False}
     assert replicate.compare_tables(a, a)["matches"]
+
+
+def test_copy_foreign_table_renames_backslash_schema(spark):
+    # Any catalog can stand in for the foreign one; the copy path is the same.
+    data = spark.createDataFrame([(1, "Zürich  "), (2, None), (2, None)], "id int, name string")
+    src = _source_with_tables(spark, "fsrc", {"dom\\ops": {"nation": data}})
+    dst = _binding("fdst")
+    report = replicate.copy_foreign_table(spark, src, "dom\\ops", "nation", dst,
+                                          split_column="id", num_partitions=2).collect()
+    assert [(r.target_schema, r.status, r.row_count) for r in report] == [("dom_ops", "copied", 3)]
+    assert _rows(spark, dst.table_ident("dom_ops", "nation")) == [(1, "Zürich  "), (2, None), (2, None)]
+
+
+def test_split_read_options_cover_the_column_range(spark):
+    from ledgerloom.sources.foreign import jdbc_catalog_conf, split_read_options
+    ns = f"sp_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE SCHEMA {ns}")
+    overwrite_table(spark.range(5, 105), TableName("spark_catalog", ns, "t"))
+    opts = split_read_options(spark, f"{ns}.t", "id", 4)
+    assert (opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == ("5", "104", "4")
+    conf = jdbc_catalog_conf("ext-db", "jdbc:postgresql://db/x", driver="org.postgresql.Driver")
+    assert conf["spark.sql.catalog.ext-db"].endswith("JDBCTableCatalog")
