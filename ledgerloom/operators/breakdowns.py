@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.money import COST, TOTAL_QUANTITY, round_money
 from ..functions.tags import team_values
 from ..functions.windows import global_running_sum
+from ..session import materialize
 from .pricing import price_usage, usd_priced_usage
 
 PRODUCT_COLUMNS = ("jobs", "sql", "interactive", "pipelines", "model_serving", "storage",
@@ -100,11 +101,13 @@ def cost_share_by_workspace(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """Each workspace's share of total USD cost and the cumulative share,
     largest first (ties by workspace id, null last).
 
-    The total is a scalar subquery; the cumulative share is a distributed
-    running sum, so no step gathers all workspaces into one task.
+    The per-workspace costs are checkpointed once, so usage is scanned a
+    single time; the total is a scalar subquery over them and the cumulative
+    share a distributed running sum, so no step gathers all workspaces into
+    one task.
     """
-    per_ws = (usd_priced_usage(usage, prices)
-              .groupBy("workspace_id").agg(_sum_cost().alias("_c")))
+    per_ws = materialize(usd_priced_usage(usage, prices)
+                         .groupBy("workspace_id").agg(_sum_cost().alias("_c")))
     total = per_ws.select(F.sum("_c")).scalar()
     shares = per_ws.withColumn("share", F.try_divide(F.col("_c").cast("double"), total.cast("double")))
     order = [F.col("_c").desc_nulls_last(), F.col("workspace_id").asc_nulls_last()]

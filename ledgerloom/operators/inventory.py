@@ -66,15 +66,14 @@ def target_key(catalog: Column, schema: Column, table: Column) -> Column:
 def target_name_collisions(tables: DataFrame) -> DataFrame:
     """Source tables a catalog copy would write to the same target table.
 
-    Keys are counted first; only keys held by more than one table travel
-    back to the listing rows, so the join side stays small.
+    One scan: rows are counted per target key with a window partitioned by
+    that key (keys are names, so each partition is one small group).
     """
     keyed = (tables.where(F.col("table_type") != "VIEW")
              .withColumn("target_key", target_key(F.col("table_catalog"), F.col("table_schema"),
                                                   F.col("table_name"))))
-    shared = (keyed.groupBy("target_key").agg(F.count(F.lit(1)).alias("sources"))
-              .where(F.col("sources") > 1))
-    return (keyed.join(shared, on="target_key")
+    sharing = keyed.withColumn("sources", F.count(F.lit(1)).over(Window.partitionBy("target_key")))
+    return (sharing.where(F.col("sources") > 1)
             .select("table_id", "table_catalog", "table_schema", "table_name", "target_key",
                     "sources"))
 
@@ -125,23 +124,27 @@ def schema_drift(columns: DataFrame) -> DataFrame:
     """Columns added, dropped or retyped in a source since its copy.
 
     Each side of a table is taken at its latest capture. Names match after
-    trimming and lower-casing; types compare lower-cased.
+    trimming and lower-casing; types compare lower-cased (the greatest type
+    when a side lists one name twice). One scan of the column listing: the
+    latest capture per side, then one aggregation per (table, column) that
+    holds both sides, then a per-table check that both sides were captured.
     """
     latest = Window.partitionBy("table_id", "side")
     snap = (columns.withColumn("_latest", F.max("captured_at").over(latest))
             .where(F.col("captured_at") == F.col("_latest"))
             .select("table_id", "side", F.lower(trimmed(F.col("column_name"))).alias("column_name"),
-                    F.lower(F.col("data_type")).alias("data_type"))
-            .distinct())
-    both = (snap.groupBy("table_id").agg(F.count_distinct("side").alias("_sides"))
-            .where(F.col("_sides") == 2).select("table_id"))
-    src = (snap.where(F.col("side") == "source").join(both, "table_id", "left_semi")
-           .select("table_id", "column_name", F.col("data_type").alias("source_type")))
-    tgt = (snap.where(F.col("side") == "target").join(both, "table_id", "left_semi")
-           .select("table_id", "column_name", F.col("data_type").alias("target_type")))
-    joined = src.join(tgt, on=["table_id", "column_name"], how="full_outer")
-    change = (F.when(F.col("target_type").isNull(), "added")
-              .when(F.col("source_type").isNull(), "dropped")
-              .when(F.col("source_type") != F.col("target_type"), "retyped"))
-    return (joined.withColumn("change", change).where(F.col("change").isNotNull())
+                    F.lower(F.col("data_type")).alias("data_type")))
+    is_src, is_tgt = F.col("side") == "source", F.col("side") == "target"
+    per_column = (snap.groupBy("table_id", "column_name")
+                  .agg(F.max(F.when(is_src, F.col("data_type"))).alias("source_type"),
+                       F.max(F.when(is_tgt, F.col("data_type"))).alias("target_type"),
+                       F.max(is_src).alias("_in_src"), F.max(is_tgt).alias("_in_tgt")))
+    table = Window.partitionBy("table_id")
+    both = (per_column.withColumn("_src_side", F.max("_in_src").over(table))
+            .withColumn("_tgt_side", F.max("_in_tgt").over(table))
+            .where(F.col("_src_side") & F.col("_tgt_side")))
+    change = (F.when(~F.col("_in_tgt"), "added")
+              .when(~F.col("_in_src"), "dropped")
+              .when(~F.col("source_type").eqNullSafe(F.col("target_type")), "retyped"))
+    return (both.withColumn("change", change).where(F.col("change").isNotNull())
             .select("table_id", "column_name", "change", "source_type", "target_type"))

@@ -133,19 +133,22 @@ def cost_anomalies(usage: DataFrame, prices: DataFrame, baseline_days: int = 28,
     deviations above the mean of the ``baseline_days`` days before.
 
     Each workspace's calendar between its first and last day with usage is
-    filled with zero-cost days, so the trailing window is a fixed number of
-    rows. The window is partitioned by workspace and holds one row per day,
-    so its size is bounded by the calendar, not by usage volume.
+    filled with zero-cost days in the same pass: every day with usage also
+    emits the empty days up to its next day with usage. The windows are
+    partitioned by workspace and hold one row per calendar day, so their
+    size is bounded by the calendar, not by usage volume, and both windows
+    share one shuffle.
     """
     daily = _usd_daily_cost(usage, prices)
-    span = daily.groupBy("workspace_id").agg(F.min("usage_date").alias("_first"),
-                                             F.max("usage_date").alias("_last"))
-    calendar = span.select("workspace_id", "_first",
-                           F.explode(F.sequence("_first", "_last")).alias("usage_date"))
-    filled = (calendar.join(daily, on=["workspace_id", "usage_date"], how="left")
-              .withColumn("cost", F.coalesce(F.col("cost"), F.lit(0.0))))
-    trailing = Window.partitionBy("workspace_id").orderBy("usage_date") \
-        .rowsBetween(-baseline_days, -1)
+    by_day = Window.partitionBy("workspace_id").orderBy("usage_date")
+    gaps = (daily.withColumn("_next", F.lead("usage_date").over(by_day))
+            .withColumn("_first", F.min("usage_date").over(Window.partitionBy("workspace_id"))))
+    last_day = F.coalesce(F.date_sub("_next", 1), F.col("usage_date"))
+    filled = (gaps.withColumn("_day", F.explode(F.sequence("usage_date", last_day)))
+              .select("workspace_id", "_first", F.col("_day").alias("usage_date"),
+                      F.when(F.col("_day") == F.col("usage_date"), F.col("cost"))
+                      .otherwise(F.lit(0.0)).alias("cost")))
+    trailing = by_day.rowsBetween(-baseline_days, -1)
     scored = (filled
               .withColumn("baseline_mean", F.avg("cost").over(trailing))
               .withColumn("baseline_std", F.stddev_pop("cost").over(trailing))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .quality import distinct_records
 
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -59,11 +60,11 @@ def approx_heavy_hitter_workspaces(usage: DataFrame, min_share: float = 0.01) ->
 
     One pass: rows are counted per workspace with map-side partial counts
     (memory bounded by the number of workspaces per task, which does not
-    grow with volume), and the grand total is the sum of those counts,
-    read back as a scalar subquery over the aggregated rows. The counts are
-    exact, which is within any error bound the report allows.
+    grow with volume). The per-workspace counts are checkpointed once, and
+    the grand total is their sum, so usage is scanned a single time. The
+    counts are exact, which is within any error bound the report allows.
     """
-    per_ws = usage.groupBy("workspace_id").agg(F.count(F.lit(1)).alias("records"))
+    per_ws = materialize(usage.groupBy("workspace_id").agg(F.count(F.lit(1)).alias("records")))
     total = per_ws.select(F.sum("records")).scalar()
     return (per_ws.where(F.col("workspace_id").isNotNull()
                          & (F.col("records") >= F.lit(min_share) * total))
