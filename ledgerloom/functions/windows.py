@@ -48,3 +48,25 @@ def global_running(df: DataFrame, value: str, order: list[Column], out: str, agg
 def global_running_sum(df: DataFrame, value: str, order: list[Column], out: str) -> DataFrame:
     """Add ``out`` = sum of ``value`` over all rows at or before each row."""
     return global_running(df, value, order, out, "sum", inclusive=True)
+
+
+def grouped_row_number(df: DataFrame, group: str, order: list[str], out: str) -> DataFrame:
+    """Add ``out`` = 1-based position of each row within its ``group`` by
+    ``order`` (which, with ``group``, must be a total order).
+
+    Equivalent to ``row_number()`` over a window partitioned by ``group``,
+    but a large group is spread over many tasks: rows are range-partitioned
+    by (group, order), numbered inside each partition, and shifted by the
+    number of rows of the same group in earlier partitions. The offsets
+    table holds one row per (partition, group) present in it.
+    """
+    keys = [F.col(group), *[F.col(c) for c in order]]
+    parted = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    local = parted.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)))
+    counts = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return (local.join(offsets.select("_part", group, "_offset"), on=["_part", group])
+            .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
+            .drop("_part", "_local", "_offset"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.windows import grouped_row_number
+
 _EDGE_SPACE = r"^\s+|\s+$"
 
 
@@ -48,11 +50,12 @@ def distinct_entries(manifest: DataFrame) -> DataFrame:
 
 def manifest_copy_plan(manifest: DataFrame) -> DataFrame:
     """Manifests expanded into ordered source/target pairs (``step`` is the
-    1-based order within a manifest by position, then entry id)."""
-    entries = distinct_entries(manifest)
-    order = Window.partitionBy("manifest_name").orderBy("position", "entry_id")
+    1-based order within a manifest by position, then entry id). A very
+    large manifest is numbered across many tasks, not sorted in one."""
+    entries = grouped_row_number(distinct_entries(manifest), "manifest_name",
+                                 ["position", "entry_id"], "step")
     return entries.select(
-        "entry_id", "manifest_name", F.row_number().over(order).cast("int").alias("step"),
+        "entry_id", "manifest_name", "step",
         "source_catalog", "source_schema", "table_name", "target_catalog",
         F.col("source_schema").alias("target_schema"), F.col("table_name").alias("target_table"),
         F.col("target_catalog").isNotNull().alias("mapped"))

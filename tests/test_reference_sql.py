@@ -72,3 +72,21 @@ def test_matches_reference_sql(spark, request, name, folder):
     job, sql = CASES[name]
     path = request.getfixturevalue(folder)
     assert_same(job(spark, path), path, sql)
+
+
+def test_grouped_row_number_matches_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ledgerloom.functions.windows import global_running, grouped_row_number
+    # A skewed grouping: one group holds most rows, spread over many partitions.
+    df = spark.range(0, 5000, numPartitions=7).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("g"), F.col("id") % 13))
+        .alias("g"), (F.col("id") * 7919 % 5003).alias("pos"), F.col("id"))
+    want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("pos", "id")))
+    got = grouped_row_number(df, "g", ["pos", "id"], "n")
+    assert sorted(want.collect()) == sorted(got.collect())
+    run = global_running(df, "pos", [F.col("pos"), F.col("id")], "m", agg="max", inclusive=False)
+    check = df.withColumn("m", F.max("pos").over(
+        Window.orderBy("pos", "id").rowsBetween(Window.unboundedPreceding, -1)))
+    assert sorted(run.collect(), key=lambda r: r.id) == sorted(check.collect(), key=lambda r: r.id)
