@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .operators import (breakdowns, cost, intervals, inventory, modeling, pricing, quality,
                         replication_log, sketches)
@@ -326,9 +325,3 @@ def replication_lag_by_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Copy staleness per source catalog."""
     t = _tables(spark, folder)
     return replication_log.replication_lag_by_catalog(t["catalog_tables"], t["copy_events"])
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "dt", "DataFrame", "SparkSession", "F", "cost", "pricing", "TableFolder",
-    "REPORT_AS_OF", "BACKFILL_FIRST_RUN", "BACKFILL_LAST_RUN", "annotations", "breakdowns",
-    "quality", "jobs", "new_state_dir", "table_path", "inventory", "intervals", "modeling", "sketches", "replication_log", "PLAN_SOURCE_CATALOG", "PLAN_TARGET_CATALOG",
-    "SCHEDULE_FIRST_RUN", "SCHEDULE_LAST_RUN", "IDLE_AS_OF"}]

@@ -21,8 +21,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
-from .catalog import qualified, quote, table_exists
+from .catalog import qualified, table_exists
 
 
 @dataclass(frozen=True)
@@ -54,8 +55,13 @@ def _resync_partitions(spark: SparkSession, name: TableName) -> None:
 
     A rename moves a managed table's files, but partition entries in the
     session catalog keep their old locations until they are synchronised.
+    Catalogs that track partitions themselves reject the repair command;
+    their tables need only the refresh.
     """
-    spark.sql(f"MSCK REPAIR TABLE {name.ident} SYNC PARTITIONS")
+    try:
+        spark.sql(f"MSCK REPAIR TABLE {name.ident} SYNC PARTITIONS")
+    except AnalysisException:
+        pass
     spark.sql(f"REFRESH TABLE {name.ident}")
 
 
@@ -152,5 +158,3 @@ def clone_table(spark: SparkSession, source_ident: str, target: TableName) -> in
                            partition_by=meta["partition_by"] or None, comment=meta["comment"],
                            properties=meta["properties"] or None)
 
-
-__all__ = ["TableName", "overwrite_table", "clone_table", "table_metadata", "quote"]

@@ -8,8 +8,6 @@ import tempfile
 import time
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from ledgerloom.sources.schemas import COPY_EVENTS, LIST_PRICES, USAGE_RECORDS, WORKSPACES
 from ledgerloom.streaming import usage_streams as us
 
