@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_SPACE = r"^\s+|\s+$"
+from .text import folded
 
 
 def clean(text: Column) -> Column:
     """Trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.regexp_replace(text, _EDGE_SPACE, ""))
+    return folded(text)
 
 
 def team_values(tags: Column, key: str = "team") -> Column:

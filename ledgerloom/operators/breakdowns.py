@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import COST, TOTAL_QUANTITY, round_money
 from ..functions.tags import team_values
+from ..functions.text import folded
 from ..functions.windows import global_running_sum
 from ..session import materialize
 from .pricing import price_usage, usd_priced_usage
@@ -159,7 +160,7 @@ def cost_by_job(usage: DataFrame, prices: DataFrame) -> DataFrame:
 
 def normalized_identity(col):
     """``run_as`` trimmed and lower-cased; case of identities does not matter."""
-    return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
+    return folded(col)
 
 
 def cost_by_user(usage: DataFrame, prices: DataFrame) -> DataFrame:

@@ -12,18 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import strip_space
 from ..functions.windows import grouped_row_number
 
-_EDGE_SPACE = r"^\s+|\s+$"
-
-
 def target_schema_name(schema: Column) -> Column:
     """Each backslash in a schema name becomes an underscore."""
     return F.replace(schema, F.lit("\\"), F.lit("_"))
 
 
 def trimmed(text: Column) -> Column:
-    return F.regexp_replace(text, _EDGE_SPACE, "")
+    return strip_space(text)
 
 
 def catalog_copy_plan(tables: DataFrame, source_catalog: str, target_catalog: str) -> DataFrame:

@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EDGE_SPACE = r"^\s+|\s+$"
-
+from ..functions.text import strip_space
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per ``event_id`` (repeated deliveries are exact copies)."""
@@ -95,7 +94,7 @@ def error_class(message: Column) -> Column:
     """Text before the first colon of the first line, trimmed; the whole
     first line when it has no colon; null for a null message."""
     first_line = F.substring_index(message, "\n", 1)
-    return F.regexp_replace(F.substring_index(first_line, ":", 1), _EDGE_SPACE, "")
+    return strip_space(F.substring_index(first_line, ":", 1))
 
 
 def copy_failure_summary(events: DataFrame) -> DataFrame:

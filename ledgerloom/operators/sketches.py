@@ -10,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import folded
 from ..session import materialize
 from .quality import distinct_records
 
-_EDGE_SPACE = r"^\s+|\s+$"
-
 # HLL sketch size (log2 of the register count): 2^14 registers give a
 # relative standard error of about 0.8%, and small sets stay in the sketch's
 # exact coupon mode.
@@ -30,7 +29,7 @@ def approx_distinct_users_per_workspace(usage: DataFrame, lg_k: int = HLL_LG_K)
     An HLL sketch per workspace is built map-side and merged after the
     shuffle; a hot workspace costs one fixed-size sketch per task.
     """
-    users = F.lower(F.regexp_replace(F.col("identity_metadata.run_as"), _EDGE_SPACE, ""))
+    users = folded(F.col("identity_metadata.run_as"))
     return (usage.where(F.col("workspace_id").isNotNull())
             .withColumn("_user", users)
             .groupBy("workspace_id")
