@@ -198,6 +198,7 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
 
 
 def read_hourly_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly cost result: the per-batch partial sums added up."""
     parts = spark.read.parquet(os.path.join(folder, "partials"))
     return (parts.groupBy("window_start", "billing_origin_product", "currency_code")
             .agg(F.sum("quantity").alias("_q"), F.sum("cost").alias("_c"))
@@ -206,6 +207,15 @@ def read_hourly_cost(spark: SparkSession, folder: str) -> DataFrame:
                     round_money("_q").alias("quantity"), round_money("_c").alias("cost")))
 
 
+def publish_hourly_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current hourly cost result to ``<folder>/hourly`` (replaced
+    whole; its size is one row per hour, product and currency) and return
+    it read back. Safe to run at any time, also while the stream runs."""
+    path = os.path.join(folder, "hourly")
+    read_hourly_cost(spark, folder).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -313,8 +323,17 @@ def start_copy_monitor(stream: DataFrame, folder: str, checkpoint: str,
 
 
 def read_copy_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's newest state, with its outcome."""
     updates = spark.read.parquet(os.path.join(folder, "runs"))
     newest = Window.partitionBy("run_id").orderBy(F.col("batch_id").desc())
     latest = (updates.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
               .drop("_n", "batch_id"))
     return with_outcome(latest)
+
+
+def publish_copy_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the current run status table to ``<folder>/status`` and return
+    it read back."""
+    path = os.path.join(folder, "status")
+    read_copy_monitor(spark, folder).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

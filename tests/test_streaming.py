@@ -152,3 +152,60 @@ def test_copy_monitor_counts_each_event_once(spark):
     assert (got[1].started, got[1].copied, got[1].rows_written, got[1].outcome) == (2, 1, 10, "stopped")
     assert got[1].started_at == T0 + dt.timedelta(minutes=1)
     assert got[2].outcome == "stopped" and got[2].rows_written == 0
+
+
+def _add_files(spark, landing, root, batches, schema, start_index):
+    base = time.time() - 500
+    for i, rows in enumerate(batches, start=start_index):
+        scratch = os.path.join(root, f"more-{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(scratch)
+        for part in glob.glob(os.path.join(scratch, "part-*.parquet")):
+            target = os.path.join(landing, f"arrival-{i:04d}.parquet")
+            os.rename(part, target)
+            os.utime(target, (base + 10 * i, base + 10 * i))
+
+
+def _feed_batches():
+    out = []
+    for b in range(4):
+        rows = []
+        for j in range(6):
+            start = T0 + dt.timedelta(hours=3 * b + j // 2, minutes=7 * j)
+            rows.append(_usage(f"b{b}r{j}", f"w{j % 2}", "S", start, start + dt.timedelta(hours=1),
+                               str(j + 1), T0 + dt.timedelta(hours=10 * b + 1)))
+        rows.append(rows[0])                                  # a re-delivered copy
+        out.append(rows)
+    return out
+
+
+def test_hourly_cost_restart_neither_loses_nor_repeats(spark):
+    batches = _feed_batches()
+    root, landing = _land(spark, batches, USAGE_RECORDS)
+    _run(us.start_hourly_cost(us.read_usage_stream(spark, landing), _prices(spark),
+                              f"{root}/once", f"{root}/ckpt-once"))
+    once = sorted(tuple(r) for r in us.publish_hourly_cost(spark, f"{root}/once").collect())
+
+    root2, landing2 = _land(spark, batches[:2], USAGE_RECORDS)
+    _run(us.start_hourly_cost(us.read_usage_stream(spark, landing2), _prices(spark),
+                              f"{root2}/out", f"{root2}/ckpt"))
+    _add_files(spark, landing2, root2, batches[2:], USAGE_RECORDS, 2)
+    _run(us.start_hourly_cost(us.read_usage_stream(spark, landing2), _prices(spark),
+                              f"{root2}/out", f"{root2}/ckpt"))
+    resumed = sorted(tuple(r) for r in us.publish_hourly_cost(spark, f"{root2}/out").collect())
+    assert resumed == once
+
+
+def test_budget_alerts_fire_once_across_a_restart(spark):
+    # 80% (8.00) is reached before the restart, 100% (10.00) after it.
+    ws = [("w0", "a", "zero", "AWS", "us", "RUNNING", T0, Decimal("10"), "USD")]
+    workspaces = spark.createDataFrame(ws, WORKSPACES)
+    batches = _feed_batches()
+    root, landing = _land(spark, batches[:2], USAGE_RECORDS)
+    out, ckpt = f"{root}/alerts", f"{root}/ckpt"
+    _run(us.start_budget_alerts(us.read_usage_stream(spark, landing), _prices(spark), workspaces,
+                                out, ckpt))
+    _add_files(spark, landing, root, batches[2:], USAGE_RECORDS, 2)
+    _run(us.start_budget_alerts(us.read_usage_stream(spark, landing), _prices(spark), workspaces,
+                                out, ckpt))
+    alerts = spark.read.schema(us.ALERT_SCHEMA).parquet(out).collect()
+    assert sorted(a.threshold for a in alerts) == [0.8, 1.0]
