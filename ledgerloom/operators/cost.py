@@ -78,7 +78,7 @@ def usage_totals(priced: DataFrame, extra_keys: Iterable[str] = ()) -> DataFrame
         F.sum("usage_cost").cast(COST).alias("total_cost"))
 
 
-def _report_rows(totals: DataFrame, extra_keys: Iterable[str] = ()) -> DataFrame:
+def report_rows(totals: DataFrame, extra_keys: Iterable[str] = ()) -> DataFrame:
     return totals.select(
         *extra_keys,
         "workspace_id", "sku_name", "billing_origin_product",
@@ -99,7 +99,7 @@ def cost_report(usage: DataFrame, prices: DataFrame, workspace_ids=None,
     Unpriced usage stays with null cost, currency and price and sorts last.
     """
     window = recent_usage(workspace_usage(usage, workspace_ids, keep_null=True), as_of, days)
-    rows = _report_rows(usage_totals(price_usage(window, prices)))
+    rows = report_rows(usage_totals(price_usage(window, prices)))
     return rows.orderBy(F.col("usage_cost").desc_nulls_last())
 
 
@@ -126,5 +126,5 @@ def cost_report_backfill(usage: DataFrame, prices: DataFrame, first_run, last_ru
     scoped = workspace_usage(usage, workspace_ids, keep_null=True)
     assigned = assign_weekly_runs(scoped, first_run, last_run, days)
     totals = usage_totals(price_usage(assigned, prices), extra_keys=("run_at",))
-    return (_report_rows(totals, extra_keys=("run_at",))
+    return (report_rows(totals, extra_keys=("run_at",))
             .orderBy("run_at", F.col("usage_cost").desc_nulls_last()))

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from ..functions.money import TOTAL_QUANTITY
 from ..functions.schedule import explode_report_runs, parse_datetime, weekly_runs
-from ..operators.cost import _report_rows, usage_totals, workspace_usage
+from ..operators.cost import report_rows, usage_totals, workspace_usage
 from ..operators.pricing import price_usage
 from ..session import ensure_checkpoint_dir
 from ..sources.schemas import USAGE_RECORDS
@@ -99,7 +99,7 @@ def weekly_cost_report_job(spark: SparkSession, usage: DataFrame, prices: DataFr
         scoped = workspace_usage(usage, workspace_ids, keep_null=True)
         assigned = (explode_report_runs(scoped, schedule[0], schedule[-1], days)
                     .where(F.col("run_at").isin(todo)))
-        rows = _report_rows(usage_totals(price_usage(assigned, prices), extra_keys=("run_at",)),
+        rows = report_rows(usage_totals(price_usage(assigned, prices), extra_keys=("run_at",)),
                             extra_keys=("run_at",))
         ordered = rows.select(*[f.name for f in REPORT_TABLE_SCHEMA.fields])
         _write_partitions(ordered, report_path, ["run_at"])
