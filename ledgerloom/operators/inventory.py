@@ -9,7 +9,7 @@ data moves, at the scale of the listing rather than of the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_space
@@ -67,14 +67,17 @@ def target_key(catalog: Column, schema: Column, table: Column) -> Column:
 def target_name_collisions(tables: DataFrame) -> DataFrame:
     """Source tables a catalog copy would write to the same target table.
 
-    One scan: rows are counted per target key with a window partitioned by
-    that key (keys are names, so each partition is one small group).
+    Keys are counted with a grouped aggregation (partial counts per task, so
+    a key shared by a huge number of tables still costs one row per task),
+    and only keys held more than once travel back to the listing rows; that
+    side is small and is normally broadcast.
     """
     keyed = (tables.where(F.col("table_type") != "VIEW")
              .withColumn("target_key", target_key(F.col("table_catalog"), F.col("table_schema"),
                                                   F.col("table_name"))))
-    sharing = keyed.withColumn("sources", F.count(F.lit(1)).over(Window.partitionBy("target_key")))
-    return (sharing.where(F.col("sources") > 1)
+    shared = (keyed.groupBy("target_key").agg(F.count(F.lit(1)).alias("sources"))
+              .where(F.col("sources") > 1))
+    return (keyed.join(shared, on="target_key")
             .select("table_id", "table_catalog", "table_schema", "table_name", "target_key",
                     "sources"))
 
@@ -101,11 +104,12 @@ def manifest_validation(manifest: DataFrame, tables: DataFrame) -> DataFrame:
     listed = (tables.groupBy(F.col("table_catalog").alias("source_catalog"),
                              F.col("table_schema").alias("source_schema"), "table_name")
               .agg(F.max(F.col("table_type") == "VIEW").alias("_is_view")))
-    same_source = Window.partitionBy("manifest_name", "source_catalog", "source_schema",
-                                     "table_name")
+    source = ["manifest_name", "source_catalog", "source_schema", "table_name"]
+    repeated = (entries.groupBy(*source).agg(F.count(F.lit(1)).alias("_copies"))
+                .where(F.col("_copies") > 1))
     checked = (entries.join(listed, on=["source_catalog", "source_schema", "table_name"],
                             how="left")
-               .withColumn("_copies", F.count(F.lit(1)).over(same_source)))
+               .join(repeated, on=source, how="left"))
     untrimmed = ((F.col("source_catalog") != trimmed(F.col("source_catalog")))
                  | (F.col("source_schema") != trimmed(F.col("source_schema")))
                  | (F.col("table_name") != trimmed(F.col("table_name"))))
@@ -126,13 +130,13 @@ def schema_drift(columns: DataFrame) -> DataFrame:
 
     Each side of a table is taken at its latest capture. Names match after
     trimming and lower-casing; types compare lower-cased (the greatest type
-    when a side lists one name twice). One scan of the column listing: the
-    latest capture per side, then one aggregation per (table, column) that
-    holds both sides, then a per-table check that both sides were captured.
+    when a side lists one name twice). Every step is a grouped aggregation
+    or a join to one, never a window over a table's rows, so a table with a
+    huge number of columns is combined map-side rather than held by one
+    task.
     """
-    latest = Window.partitionBy("table_id", "side")
-    snap = (columns.withColumn("_latest", F.max("captured_at").over(latest))
-            .where(F.col("captured_at") == F.col("_latest"))
+    latest = columns.groupBy("table_id", "side").agg(F.max("captured_at").alias("captured_at"))
+    snap = (columns.join(latest, on=["table_id", "side", "captured_at"], how="left_semi")
             .select("table_id", "side", F.lower(trimmed(F.col("column_name"))).alias("column_name"),
                     F.lower(F.col("data_type")).alias("data_type")))
     is_src, is_tgt = F.col("side") == "source", F.col("side") == "target"
@@ -140,12 +144,11 @@ def schema_drift(columns: DataFrame) -> DataFrame:
                   .agg(F.max(F.when(is_src, F.col("data_type"))).alias("source_type"),
                        F.max(F.when(is_tgt, F.col("data_type"))).alias("target_type"),
                        F.max(is_src).alias("_in_src"), F.max(is_tgt).alias("_in_tgt")))
-    table = Window.partitionBy("table_id")
-    both = (per_column.withColumn("_src_side", F.max("_in_src").over(table))
-            .withColumn("_tgt_side", F.max("_in_tgt").over(table))
-            .where(F.col("_src_side") & F.col("_tgt_side")))
+    both_sides = (latest.groupBy("table_id").agg(F.count_distinct("side").alias("_sides"))
+                  .where(F.col("_sides") == 2).select("table_id"))
     change = (F.when(~F.col("_in_tgt"), "added")
               .when(~F.col("_in_src"), "dropped")
               .when(~F.col("source_type").eqNullSafe(F.col("target_type")), "retyped"))
-    return (both.withColumn("change", change).where(F.col("change").isNotNull())
+    return (per_column.join(both_sides, on="table_id", how="left_semi")
+            .withColumn("change", change).where(F.col("change").isNotNull())
             .select("table_id", "column_name", "change", "source_type", "target_type"))
