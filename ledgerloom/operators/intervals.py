@@ -3,9 +3,8 @@ billing) and merged uptime sessions per cluster.
 
 Both avoid comparing all records of a cluster with each other. Overlaps use
 a time-bucketed equi-join, so candidate pairs are only records that share a
-bucket; sessions are merged in two levels, first inside (cluster, time
-chunk) groups and then across the far fewer chunk sessions, so a hot
-cluster is spread over many tasks.
+bucket; sessions are merged hierarchically (per cluster-minute, per
+cluster-day, per cluster), so a hot cluster is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -74,19 +73,29 @@ def _merge_intervals(df: DataFrame, keys: list[str]) -> DataFrame:
             .drop("_session"))
 
 
-def cluster_uptime_sessions(usage: DataFrame, chunk_us: int = HOUR_US) -> DataFrame:
+MERGE_LEVELS_US = (60 * 1_000_000, 24 * HOUR_US)
+
+
+def cluster_uptime_sessions(usage: DataFrame,
+                            levels_us: tuple[int, ...] = MERGE_LEVELS_US) -> DataFrame:
     """Each cluster's metered intervals merged into continuous sessions.
 
-    Level one merges intervals inside (cluster, chunk of start time); level
-    two merges the resulting chunk sessions per cluster. Each interval
-    belongs to one chunk, and a chunk session's hull equals the union of its
-    intervals, so the two levels give the same sessions as one global merge.
+    The merge is hierarchical: intervals are merged inside (cluster, minute
+    of start), the resulting sessions inside (cluster, day), and those per
+    cluster. A session's hull equals the union of its intervals, so merging
+    hulls level by level gives the same sessions as one global merge, while
+    each window group stays small: the rows of one cluster-minute, then the
+    minute sessions of a cluster-day, then a cluster's day sessions (their
+    counts follow the number of sessions, not the number of records). A hot
+    cluster is spread over many tasks at every level.
     """
-    recs = (metered_intervals(usage)
-            .select("cluster_id", "start", "end", F.lit(1).cast("long").alias("records"))
-            .withColumn("_chunk", F.floor(F.unix_micros("start") / F.lit(chunk_us)).cast("long")))
-    local = _merge_intervals(recs, ["cluster_id", "_chunk"]).drop("_chunk")
-    merged = _merge_intervals(local, ["cluster_id"])
+    current = metered_intervals(usage).select("cluster_id", "start", "end",
+                                              F.lit(1).cast("long").alias("records"))
+    for chunk_us in levels_us:
+        chunked = current.withColumn(
+            "_chunk", F.floor(F.unix_micros("start") / F.lit(chunk_us)).cast("long"))
+        current = _merge_intervals(chunked, ["cluster_id", "_chunk"]).drop("_chunk")
+    merged = _merge_intervals(current, ["cluster_id"])
     hours = (F.unix_micros("end") - F.unix_micros("start")).cast("double") / 3.6e9
     return merged.select("cluster_id", F.col("start").alias("session_start"),
                          F.col("end").alias("session_end"), "records", hours.alias("hours"))
