@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import (breakdowns, cost, intervals, inventory, modeling, pricing, quality,
                         replication_log, sketches)
 from .plans import jobs
-from .session import new_state_dir
+from .session import new_state_dir, use_utc
 from .sources.tables import TableFolder, table_path
 
 REPORT_AS_OF = dt.datetime(2024, 3, 29, 6, 0, 0)
@@ -32,7 +32,7 @@ PLAN_TARGET_CATALOG = "prd_core-managed"
 
 
 def _tables(spark: SparkSession, folder: str) -> TableFolder:
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    use_utc(spark)
     return TableFolder(spark, folder)
 
 

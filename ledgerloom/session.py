@@ -35,6 +35,13 @@ def build_session(master: str | None = None, app_name: str = "ledgerloom",
     return spark
 
 
+def use_utc(spark: SparkSession) -> SparkSession:
+    """Pin the session time zone to UTC: report windows, days and months
+    are defined in UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 

@@ -193,3 +193,30 @@ def test_split_read_options_cover_the_column_range(spark):
     assert (opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == ("5", "104", "4")
     conf = jdbc_catalog_conf("ext-db", "jdbc:postgresql://db/x", driver="org.postgresql.Driver")
     assert conf["spark.sql.catalog.ext-db"].endswith("JDBCTableCatalog")
+
+
+def test_copy_catalog_rerun_and_schema_change(spark):
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    src = _source_with_tables(spark, "rsrc", {"sales": {"orders": first}})
+    dst = _binding("rdst")
+    # A table that exists only in the target stays untouched.
+    dst.create_schema(spark, "sales")
+    overwrite_table(spark.createDataFrame([(9,)], "kept int"),
+                    TableName("spark_catalog", dst.namespace("sales"), "target_only"))
+    one = sorted(tuple(r) for r in replicate.copy_catalog(spark, src, dst).collect())
+    two = sorted(tuple(r) for r in replicate.copy_catalog(spark, src, dst).collect())
+    assert one == two
+    assert _rows(spark, dst.table_ident("sales", "orders")) == [(1, "a"), (2, "b")]
+    # The source drops a column, retypes one and adds one: the next copy follows.
+    changed = spark.createDataFrame([(1.5, True)], "id double, active boolean")
+    overwrite_table(changed, TableName("spark_catalog", src.namespace("sales"), "orders"))
+    replicate.copy_catalog(spark, src, dst)
+    target = spark.read.table(dst.table_ident("sales", "orders"))
+    assert target.schema.simpleString() == "struct<id:double,active:boolean>"
+    assert _rows(spark, dst.table_ident("sales", "target_only")) == [(9,)]
+
+
+def test_unknown_source_catalog_reports_a_failure(spark):
+    report = replicate.copy_catalog(spark, CatalogBinding("no_such_catalog"), _binding("x")).collect()
+    assert [(r.table_name, r.status) for r in report] == [(None, "failed")]
+    assert report[0].error
