@@ -142,3 +142,21 @@ def replication_lag_by_catalog(tables: DataFrame, events: DataFrame) -> DataFram
             .agg(F.count(F.lit(1)).alias("copied_tables"),
                  F.count("_lag").alias("stale_tables"),
                  F.max("_lag").alias("max_lag_hours"), F.avg("_lag").alias("mean_lag_hours")))
+
+
+def copy_duration_by_table(events: DataFrame) -> DataFrame:
+    """Per run and table that was copied: time from its first ``started``
+    event to its last ``copied`` event, with rows written, to find the
+    slowest tables to replicate. Clock skew between hosts can make a
+    duration negative; it is reported as logged."""
+    is_start, is_copy = F.col("event_type") == "started", F.col("event_type") == "copied"
+    pairs = (distinct_events(events).where(F.col("table_id").isNotNull())
+             .groupBy("run_id", "table_id")
+             .agg(F.min("job_name").alias("job_name"),
+                  F.min(F.when(is_start, F.col("event_time"))).alias("started_at"),
+                  F.max(F.when(is_copy, F.col("event_time"))).alias("copied_at"),
+                  F.sum(F.when(is_copy, F.col("rows_written"))).alias("rows_written")))
+    seconds = (F.unix_micros("copied_at") - F.unix_micros("started_at")).cast("double") / 1e6
+    return (pairs.where(F.col("started_at").isNotNull() & F.col("copied_at").isNotNull())
+            .select("run_id", "table_id", "job_name", "started_at", "copied_at",
+                    seconds.alias("seconds"), "rows_written"))

@@ -185,3 +185,17 @@ SELECT table_catalog, count(*) AS copied_tables, count(lag) AS stale_tables,
        max(lag) AS max_lag_hours, avg(lag) AS mean_lag_hours
 FROM j GROUP BY table_catalog
 """
+
+COPY_DURATION_BY_TABLE_SQL = "WITH " + _EVENTS + """
+SELECT run_id, table_id, min(job_name) AS job_name,
+       min(event_time) FILTER (WHERE event_type = 'started') AS started_at,
+       max(event_time) FILTER (WHERE event_type = 'copied') AS copied_at,
+       CAST(epoch_us(max(event_time) FILTER (WHERE event_type = 'copied'))
+            - epoch_us(min(event_time) FILTER (WHERE event_type = 'started')) AS DOUBLE) / 1000000.0
+         AS seconds,
+       sum(rows_written) FILTER (WHERE event_type = 'copied') AS rows_written
+FROM ev WHERE table_id IS NOT NULL
+GROUP BY run_id, table_id
+HAVING count(*) FILTER (WHERE event_type = 'started') > 0
+   AND count(*) FILTER (WHERE event_type = 'copied') > 0
+"""

@@ -325,3 +325,8 @@ def replication_lag_by_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Copy staleness per source catalog."""
     t = _tables(spark, folder)
     return replication_log.replication_lag_by_catalog(t["catalog_tables"], t["copy_events"])
+
+
+def copy_duration_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Time from start to copy per run and table."""
+    return replication_log.copy_duration_by_table(_tables(spark, folder)["copy_events"])
