@@ -2,7 +2,7 @@
 
 Streaming sources and raw-file ingestion need a schema up front (no
 inference on a live feed), and batch reads use them to fail fast when a
-delivered file drifts from the contract.
+delivered file drifts from the declared layout.
 """
 
 from __future__ import annotations
