@@ -162,11 +162,19 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
     marks_path, partials_path = os.path.join(folder, "marks"), os.path.join(folder, "partials")
     late_us = int(late_after.total_seconds() * 1_000_000)
 
+    # The latest start seen through the previous batch, carried between
+    # batches; after a restart (or a replayed batch) it is read back from the
+    # marks written per batch, so it never depends on this process's memory.
+    carried = {"through": None, "max_start": None}
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        if _path_exists(spark, marks_path):
+        if carried["through"] == batch_id - 1:
+            prior = carried["max_start"]
+        elif _path_exists(spark, marks_path):
             prior = (spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
                      .agg(F.max("max_start")).collect()[0][0])
+        else:
+            prior = None
         # The micro-batch feeds several branches (arrival bounds, sums,
         # mark); keep it in memory for the duration of this batch only.
         rows = batch.where(F.col("usage_start_time").isNotNull()).persist()
@@ -187,8 +195,11 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
                             F.sum((F.col("usage_quantity") * F.col("price")).cast(COST))
                             .alias("cost")))
             _write_batch(partial, partials_path, batch_id)
-            _write_batch(rows.agg(F.max("usage_start_time").alias("max_start")), marks_path,
-                         batch_id)
+            mark = rows.agg(F.max("usage_start_time").alias("max_start"))
+            _write_batch(mark, marks_path, batch_id)
+            batch_max = mark.collect()[0][0]
+            candidates = [v for v in (prior, batch_max) if v is not None]
+            carried.update(through=batch_id, max_start=max(candidates) if candidates else None)
         finally:
             rows.unpersist()
 
