@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,6 +150,10 @@ def incremental_usage_load(spark: SparkSession, usage: DataFrame, folder: str,
         batch = batch.where(F.col("ingestion_time") > F.lit(start))
     if through is not None:
         batch = batch.where(F.col("ingestion_time") <= F.lit(parse_datetime(through)))
+    # The arrival mark is observed on the rows read, during the append,
+    # so the source range is scanned once.
+    observation = Observation("usage_load_mark")
+    batch = batch.observe(observation, F.max("ingestion_time").alias("mark"))
     batch = batch.dropDuplicates(["record_id"])
     if _exists(spark, table_path):
         landed = spark.read.parquet(table_path).select("record_id", "ingestion_time")
@@ -157,7 +161,7 @@ def incremental_usage_load(spark: SparkSession, usage: DataFrame, folder: str,
             landed = landed.where(F.col("ingestion_time") > F.lit(start))
         batch = batch.join(landed.select("record_id"), on="record_id", how="left_anti")
     batch.write.mode("append").parquet(table_path)
-    mark = batch.agg(F.max("ingestion_time")).collect()[0][0] if through is None else None
+    mark = observation.get.get("mark") if through is None else None
     new_mark = parse_datetime(through) if through is not None else (mark or start)
     if new_mark is not None:
         (spark.createDataFrame([(new_mark,)], "loaded_through timestamp")
