@@ -1,0 +1 @@
+"""Structured Streaming jobs over the usage feed and the copy event log."""
