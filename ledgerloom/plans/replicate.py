@@ -85,7 +85,7 @@ def _error_text(exc: BaseException) -> str:
 
 def _target(binding: CatalogBinding, schema: str, table: str) -> TableName:
     ident_ns = binding.namespace(schema)
-    table_part = binding._part(table)
+    table_part = binding.stored_name(table)
     return TableName(binding.spark_catalog, ident_ns, table_part)
 
 

@@ -142,11 +142,12 @@ class CatalogBinding:
     def name(self) -> str:
         return self.label or self.prefix or (self.spark_catalog or "")
 
-    def _part(self, name: str) -> str:
+    def stored_name(self, name: str) -> str:
+        """How a schema or table name is stored in the Spark catalog."""
         return encode_name(name) if self.encode else name
 
     def namespace(self, schema: str) -> str:
-        part = self._part(schema)
+        part = self.stored_name(schema)
         return f"{self.prefix}{_SEP}{part}" if self.prefix else part
 
     def schema_of(self, namespace: str) -> str | None:
@@ -162,7 +163,7 @@ class CatalogBinding:
         return qualified(self.spark_catalog, self.namespace(schema))
 
     def table_ident(self, schema: str, table: str) -> str:
-        return qualified(self.spark_catalog, self.namespace(schema), self._part(table))
+        return qualified(self.spark_catalog, self.namespace(schema), self.stored_name(table))
 
     def table_of(self, listed: str) -> str:
         return decode_name(listed) if self.encode else listed

@@ -93,7 +93,7 @@ def _source_with_tables(spark, label, schemas):
     for schema, tables in schemas.items():
         b.create_schema(spark, schema)
         for table, df in tables.items():
-            overwrite_table(df, TableName("spark_catalog", b.namespace(schema), b._part(table)))
+            overwrite_table(df, TableName("spark_catalog", b.namespace(schema), b.stored_name(table)))
     return b
 
 
