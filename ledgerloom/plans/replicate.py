@@ -19,6 +19,7 @@ same result; tables that exist only in the target are left alone.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -279,14 +280,21 @@ def default_manifest(manifest: DataFrame) -> str | None:
 
 
 def copy_tables(spark: SparkSession, entries: list[ManifestEntry],
-                resolve: Callable[[str], CatalogBinding], fmt: str = "parquet") -> DataFrame:
+                resolve: Callable[[str], CatalogBinding], fmt: str = "parquet",
+                parallelism: int = 4) -> DataFrame:
     """Copy the tables a manifest names, in manifest order.
 
-    Entries are grouped by source catalog and schema; within a group, the
-    first failure marks every later entry ``skipped``. Each target is the
-    entry's target catalog with the same schema and table name. An entry
-    without a target catalog makes the job raise before any write. A
+    Entries are grouped by source catalog and schema. A group first creates
+    its target schema, then copies its entries one after another; the first
+    failure marks every later entry of the group ``skipped``. Each target is
+    the entry's target catalog with the same schema and table name. An
+    entry without a target catalog makes the job raise before any write. A
     source must exist exactly as written (no trimming or case folding).
+
+    Groups are independent, so up to ``parallelism`` of them run at once
+    (each copy is its own Spark job); if two groups would write the same
+    target table they all run one after another instead, keeping the
+    manifest's last-writer order.
     """
     unmapped = [e.entry_id for e in entries if e.target_catalog is None]
     if unmapped:
@@ -294,27 +302,49 @@ def copy_tables(spark: SparkSession, entries: list[ManifestEntry],
     groups: dict[tuple[str, str], list[ManifestEntry]] = {}
     for e in entries:
         groups.setdefault((e.source_catalog, e.source_schema), []).append(e)
-    rows = []
-    for (catalog, schema), group in groups.items():
+
+    schema_locks: dict[tuple[str, str], threading.Lock] = {}
+    guard = threading.Lock()
+
+    def create_target_schema(target: CatalogBinding, catalog: str, schema: str) -> None:
+        with guard:
+            lock = schema_locks.setdefault((catalog, schema), threading.Lock())
+        with lock:
+            target.create_schema(spark, schema)
+
+    def run_group(key: tuple[str, str]) -> list[tuple]:
+        catalog, schema = key
         source = resolve(catalog)
-        failed = False
-        for e in group:
-            target = resolve(e.target_catalog)
+        rows, failed = [], False
+        for e in groups[key]:
             base = (e.entry_id, e.source_catalog, e.source_schema, e.table_name, e.target_catalog,
                     e.source_schema)
             if failed:
                 rows.append(base + ("skipped", None, None))
                 continue
             try:
+                target = resolve(e.target_catalog)
+                create_target_schema(target, e.target_catalog, schema)
                 if not source.table_exists(spark, schema, e.table_name):
                     raise LookupError(f"table {catalog}.{schema}.{e.table_name} does not exist")
-                target.create_schema(spark, schema)
                 count = copy_table(spark, source.table_ident(schema, e.table_name),
                                    _target(target, schema, e.table_name), fmt)
                 rows.append(base + ("copied", count, None))
             except Exception as exc:
                 failed = True
                 rows.append(base + ("failed", None, _error_text(exc)))
+        return rows
+
+    targets: dict[tuple[str, str, str], tuple[str, str]] = {}
+    shared_target = False
+    for key, group in groups.items():
+        for e in group:
+            t = (e.target_catalog, e.source_schema.lower(), e.table_name.lower())
+            if targets.setdefault(t, key) != key:
+                shared_target = True
+    workers = 1 if shared_target else max(1, parallelism)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        rows = [row for group_rows in pool.map(run_group, list(groups)) for row in group_rows]
     return spark.createDataFrame(rows, MANIFEST_REPORT_SCHEMA)
 
 
