@@ -236,3 +236,60 @@ def cost_by_cloud_region(usage: DataFrame, prices: DataFrame, workspaces: DataFr
             .agg(F.count_distinct("workspace_id").alias("workspaces"),
                  F.sum("_rows").alias("records"), F.sum("_c").alias("_c"))
             .select("cloud", "region", "workspaces", "records", round_money("_c").alias("cost")))
+
+
+def cost_by_run_as_and_product(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """USD cost per identity that ran the work and billing product.
+
+    Shows which principals drive each product's spend. Identities are
+    matched like ``cost_by_user`` (trimmed, case-folded); one aggregation
+    with map-side partial sums, so a single busy identity stays one small
+    partial row per task.
+    """
+    priced = usd_priced_usage(usage, prices).withColumn(
+        "run_as", normalized_identity(F.col("identity_metadata.run_as")))
+    return (priced.groupBy("run_as", "billing_origin_product")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_distinct("workspace_id").alias("workspaces"),
+                 F.sum("usage_quantity").alias("_q"), _sum_cost().alias("_c"))
+            .select("run_as", "billing_origin_product", "records", "workspaces",
+                    round_money("_q").alias("quantity"), round_money("_c").alias("cost")))
+
+
+def budget_forecast_breach(usage: DataFrame, prices: DataFrame, workspaces: DataFrame,
+                           as_of, trend_days: int = 7) -> DataFrame:
+    """Budgeted workspaces whose projected month-end USD cost exceeds their
+    monthly USD budget, as seen at the end of day ``as_of`` (a date).
+
+    Month-to-date cost covers usage dates from the first of ``as_of``'s
+    month through ``as_of``. The daily rate is the USD cost of the
+    ``trend_days`` days ending at ``as_of`` divided by ``trend_days`` (days
+    without usage count as zero, and the span may reach into the previous
+    month). The projection adds the rate for every day left in the month
+    after ``as_of``. Usage is read once, restricted to the dates either sum
+    needs (a pushed-down range filter), and reduced to one row per
+    workspace before it meets the workspace list.
+    """
+    as_of = F.lit(as_of).cast("date")
+    month_start = F.trunc(as_of, "month")
+    trend_start = F.date_sub(as_of, trend_days - 1)
+    remaining = F.datediff(F.last_day(as_of), as_of)
+    day = F.col("usage_date")
+    sums = (usd_priced_usage(usage, prices)
+            .where(F.col("workspace_id").isNotNull()
+                   & day.between(F.least(month_start, trend_start), as_of))
+            .groupBy("workspace_id")
+            .agg(F.sum(F.when(day >= month_start, F.col("usage_cost"))).alias("_mtd"),
+                 F.sum(F.when(day >= trend_start, F.col("usage_cost"))).alias("_trend")))
+    budgeted = (workspaces.where(F.col("monthly_budget").isNotNull()
+                                 & (F.col("budget_currency") == "USD"))
+                .select("workspace_id", "monthly_budget"))
+    mtd = F.coalesce(F.col("_mtd").cast("double"), F.lit(0.0))
+    rate = F.coalesce(F.col("_trend").cast("double"), F.lit(0.0)) / F.lit(float(trend_days))
+    projected = mtd + rate * remaining
+    return (budgeted.join(sums, on="workspace_id", how="left")
+            .select("workspace_id", month_start.alias("month"), "monthly_budget",
+                    round_money(F.coalesce(F.col("_mtd"), F.lit(0))).alias("month_to_date_cost"),
+                    rate.alias("daily_rate"), projected.alias("projected_cost"),
+                    (projected / F.col("monthly_budget").cast("double")).alias("projected_used"))
+            .where(F.col("projected_cost") > F.col("monthly_budget").cast("double")))

@@ -195,3 +195,33 @@ SELECT ws.cloud, ws.region, count(DISTINCT w.workspace_id) AS workspaces, sum(w.
 FROM w LEFT JOIN workspaces ws ON w.workspace_id = ws.workspace_id
 GROUP BY ws.cloud, ws.region
 """
+
+COST_BY_RUN_AS_AND_PRODUCT_SQL = "WITH " + PRICED_CTE + f"""
+SELECT {_CLEAN.format(x='identity_metadata.run_as')} AS run_as, billing_origin_product,
+       count(*) AS records, count(DISTINCT workspace_id) AS workspaces,
+       {_r2('sum(usage_quantity)')} AS quantity, {_r2('sum(usage_cost)')} AS cost
+FROM priced WHERE currency_code = 'USD'
+GROUP BY 1, 2
+"""
+
+# Seen at the end of 2024-03-20 with a seven-day trend (2024-03-14 .. 2024-03-20);
+# eleven days of March remain after it.
+BUDGET_FORECAST_BREACH_SQL = "WITH " + PRICED_CTE + f""",
+b AS (SELECT workspace_id, monthly_budget FROM workspaces
+      WHERE monthly_budget IS NOT NULL AND budget_currency = 'USD'),
+s AS (SELECT workspace_id,
+             sum(usage_cost) FILTER (WHERE usage_date >= DATE '2024-03-01') AS mtd,
+             sum(usage_cost) FILTER (WHERE usage_date >= DATE '2024-03-14') AS trend
+      FROM priced WHERE currency_code = 'USD' AND workspace_id IS NOT NULL
+        AND usage_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-20'
+      GROUP BY workspace_id),
+p AS (SELECT b.workspace_id, b.monthly_budget, s.mtd,
+             coalesce(CAST(s.trend AS DOUBLE), 0) / 7 AS rate,
+             coalesce(CAST(s.mtd AS DOUBLE), 0) + coalesce(CAST(s.trend AS DOUBLE), 0) / 7 * 11
+               AS projected
+      FROM b LEFT JOIN s ON b.workspace_id = s.workspace_id)
+SELECT workspace_id, DATE '2024-03-01' AS month, monthly_budget,
+       {_r2('coalesce(mtd, 0)')} AS month_to_date_cost, rate AS daily_rate,
+       projected AS projected_cost, projected / CAST(monthly_budget AS DOUBLE) AS projected_used
+FROM p WHERE projected > CAST(monthly_budget AS DOUBLE)
+"""

@@ -27,6 +27,7 @@ BACKFILL_LAST_RUN = dt.datetime(2024, 3, 29, 6, 0, 0)
 SCHEDULE_FIRST_RUN = dt.datetime(2024, 1, 5, 6, 0, 0)
 SCHEDULE_LAST_RUN = dt.datetime(2024, 4, 5, 6, 0, 0)
 IDLE_AS_OF = dt.datetime(2024, 4, 1, 0, 0, 0)
+BUDGET_FORECAST_AS_OF = dt.date(2024, 3, 20)
 PLAN_SOURCE_CATALOG = "prd_core-fs"
 PLAN_TARGET_CATALOG = "prd_core-managed"
 
@@ -319,6 +320,15 @@ def ingest_usage_records(spark: SparkSession, folder: str) -> DataFrame:
 
 cost_by_cloud_region = _billing_with_workspaces(breakdowns.cost_by_cloud_region)
 unit_mismatch = _billing(quality.unit_mismatch)
+cost_by_run_as_and_product = _billing(breakdowns.cost_by_run_as_and_product)
+
+
+def budget_forecast_breach(spark: SparkSession, folder: str) -> DataFrame:
+    """Budgeted workspaces projected to end the month over budget, seen at
+    the end of the default day with a seven-day trend."""
+    t = _tables(spark, folder)
+    return breakdowns.budget_forecast_breach(t.usage, t.prices, t.workspaces,
+                                             BUDGET_FORECAST_AS_OF, trend_days=7)
 
 
 def replication_lag_by_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,9 @@ CASES = {
     "idle_workspaces": (runners.idle_workspaces, q.IDLE_WORKSPACES_SQL),
     "unit_mismatch": (runners.unit_mismatch, q.UNIT_MISMATCH_SQL),
     "cost_by_cloud_region": (runners.cost_by_cloud_region, b.COST_BY_CLOUD_REGION_SQL),
+    "cost_by_run_as_and_product": (runners.cost_by_run_as_and_product,
+                                   b.COST_BY_RUN_AS_AND_PRODUCT_SQL),
+    "budget_forecast_breach": (runners.budget_forecast_breach, b.BUDGET_FORECAST_BREACH_SQL),
     "replication_lag_by_catalog": (runners.replication_lag_by_catalog,
                                    r.REPLICATION_LAG_BY_CATALOG_SQL),
     "copy_duration_by_table": (runners.copy_duration_by_table, r.COPY_DURATION_BY_TABLE_SQL),

@@ -28,6 +28,8 @@ EXPECTED = {
         'struct<run_id:bigint,job_name:string,started_at:timestamp,ended_at:timestamp,started:bigint,copied:bigint,failed:bigint,skipped:bigint,rows_written:bigint,unfinished:bigint,outcome:string>',
     'cost_anomalies':
         'struct<workspace_id:string,usage_date:date,cost:double,baseline_mean:double,baseline_std:double,z:double>',
+    'budget_forecast_breach':
+        'struct<workspace_id:string,month:date,monthly_budget:decimal(18,6),month_to_date_cost:decimal(38,2),daily_rate:double,projected_cost:double,projected_used:double>',
     'cost_by_cloud_region':
         'struct<cloud:string,region:string,workspaces:bigint,records:bigint,cost:decimal(38,2)>',
     'cost_by_job':
@@ -36,6 +38,8 @@ EXPECTED = {
         'struct<currency_code:string,level:int,billing_origin_product:string,workspace_id:string,quantity:decimal(38,2),cost:decimal(38,2)>',
     'cost_by_tag':
         'struct<team:string,records:bigint,quantity:decimal(38,2),cost:decimal(38,2)>',
+    'cost_by_run_as_and_product':
+        'struct<run_as:string,billing_origin_product:string,records:bigint,workspaces:bigint,quantity:decimal(38,2),cost:decimal(38,2)>',
     'cost_by_user':
         'struct<run_as:string,records:bigint,workspaces:bigint,cost:decimal(38,2)>',
     'cost_report':
