@@ -143,9 +143,92 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+HOURLY_KEYS = ("window_start", "billing_origin_product", "currency_code")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers K of the ``<prefix>K`` folders directly under ``path`` (one
+    directory listing, names only)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names
+                  if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
+def _latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """Batch id of the newest complete compacted snapshot (one whose write
+    committed, leaving ``_SUCCESS``), optionally only those before a batch."""
+    root = os.path.join(folder, "compacted")
+    for k in reversed(_numbered_dirs(spark, root, "through=")):
+        if before is not None and k >= before:
+            continue
+        fs, p = _fs(spark, os.path.join(root, f"through={k}", "_SUCCESS"))
+        if fs.exists(p):
+            return k
+    return None
+
+
+def _hourly_sums(spark: SparkSession, folder: str, snapshot: int | None,
+                 batch_ids: list[int]) -> DataFrame:
+    """Unrounded hourly sums of a snapshot plus the partials of the given
+    batches (both as decimal(38, 6) quantity and cost)."""
+    partials = os.path.join(folder, "partials")
+    frames = []
+    if snapshot is not None:
+        frames.append(spark.read.parquet(os.path.join(folder, "compacted", f"through={snapshot}")))
+    if batch_ids:
+        paths = [os.path.join(partials, f"batch_id={k}") for k in batch_ids]
+        frames.append(spark.read.option("basePath", partials).parquet(*paths).drop("batch_id"))
+    if not frames:
+        return spark.createDataFrame([], HOURLY_SUMS)
+    cols = [*HOURLY_KEYS, F.col("quantity").cast("decimal(38,6)").alias("quantity"),
+            F.col("cost").cast(COST).alias("cost")]
+    union = frames[0].select(*cols)
+    for f in frames[1:]:
+        union = union.unionByName(f.select(*cols))
+    return union.groupBy(*HOURLY_KEYS).agg(F.sum("quantity").cast("decimal(38,6)").alias("quantity"),
+                                           F.sum("cost").cast(COST).alias("cost"))
+
+
+HOURLY_SUMS = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("billing_origin_product", T.StringType()),
+    T.StructField("currency_code", T.StringType()),
+    T.StructField("quantity", T.DecimalType(38, 6)),
+    T.StructField("cost", COST),
+])
+
+
+def compact_hourly_cost(spark: SparkSession, folder: str, through: int) -> None:
+    """Fold the partial sums of every batch up to ``through`` into one
+    snapshot ``<folder>/compacted/through=<through>``: the newest earlier
+    snapshot plus the partials written since it.
+
+    Readers then touch one snapshot (one row per hour, product and
+    currency) and the few partials after it, however long the stream has
+    run. Nothing is deleted: a snapshot whose write did not commit is
+    ignored, and rerunning for the same batch rewrites the same rows.
+    """
+    previous = _latest_snapshot(spark, folder, before=through)
+    partials = os.path.join(folder, "partials")
+    first = 0 if previous is None else previous + 1
+    ids = [k for k in range(first, through + 1)
+           if _path_exists(spark, os.path.join(partials, f"batch_id={k}"))]
+    (_hourly_sums(spark, folder, previous, ids)
+     .write.mode("overwrite").parquet(os.path.join(folder, "compacted", f"through={through}")))
+
+
 def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpoint: str,
                       late_after: dt.timedelta = dt.timedelta(days=40),
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
     """Hourly quantity and cost per product and currency, kept current as
     records arrive, with late records merged into earlier hours.
 
@@ -155,7 +238,9 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
     latest start of all earlier batches (kept per batch under
     ``<folder>/marks``) combined with a distributed running maximum over the
     batch in arrival order. The batch's hourly partial sums go to
-    ``<folder>/partials``; ``read_hourly_cost`` adds them up.
+    ``<folder>/partials``; every ``compact_every`` batches they are folded
+    into a snapshot (``compact_hourly_cost``), and ``read_hourly_cost`` adds
+    the newest snapshot and the partials after it.
     """
     spark = stream.sparkSession
     latest = latest_prices(prices).select("sku_name", "currency_code", "price")
@@ -202,6 +287,8 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
             carried.update(through=batch_id, max_start=max(candidates) if candidates else None)
         finally:
             rows.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_hourly_cost(spark, folder, batch_id)
 
     writer = (drop_redelivered(stream).writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))
@@ -209,10 +296,13 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
 
 
 def read_hourly_cost(spark: SparkSession, folder: str) -> DataFrame:
-    """The hourly cost result: the per-batch partial sums added up."""
-    parts = spark.read.parquet(os.path.join(folder, "partials"))
-    return (parts.groupBy("window_start", "billing_origin_product", "currency_code")
-            .agg(F.sum("quantity").alias("_q"), F.sum("cost").alias("_c"))
+    """The hourly cost result: the newest compacted snapshot plus the
+    per-batch partial sums written after it, added up."""
+    snapshot = _latest_snapshot(spark, folder)
+    ids = [k for k in _numbered_dirs(spark, os.path.join(folder, "partials"), "batch_id=")
+           if snapshot is None or k > snapshot]
+    sums = _hourly_sums(spark, folder, snapshot, ids)
+    return (sums.withColumnRenamed("quantity", "_q").withColumnRenamed("cost", "_c")
             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
                     .alias("window_end"), "billing_origin_product", "currency_code",
                     round_money("_q").alias("quantity"), round_money("_c").alias("cost")))
@@ -228,9 +318,8 @@ def publish_hourly_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
 
 
 # ----------------------------------------------------------- budget alerts

@@ -195,6 +195,33 @@ def test_hourly_cost_restart_neither_loses_nor_repeats(spark):
     assert resumed == once
 
 
+def test_hourly_cost_compaction_keeps_results(spark):
+    batches = _feed_batches()
+    root, landing = _land(spark, batches, USAGE_RECORDS)
+    _run(us.start_hourly_cost(us.read_usage_stream(spark, landing), _prices(spark),
+                              f"{root}/plain", f"{root}/ckpt-plain", compact_every=0))
+    plain = sorted(tuple(r) for r in us.read_hourly_cost(spark, f"{root}/plain").collect())
+    assert not os.path.exists(f"{root}/plain/compacted")
+
+    # Batches 0-2, then a restart with batch 3: snapshots after batches 1 and 3.
+    root2, landing2 = _land(spark, batches[:3], USAGE_RECORDS)
+    _run(us.start_hourly_cost(us.read_usage_stream(spark, landing2), _prices(spark),
+                              f"{root2}/out", f"{root2}/ckpt", compact_every=2))
+    assert os.path.exists(f"{root2}/out/compacted/through=1/_SUCCESS")
+    partial = sorted(tuple(r) for r in us.read_hourly_cost(spark, f"{root2}/out").collect())
+    _add_files(spark, landing2, root2, batches[3:], USAGE_RECORDS, 3)
+    _run(us.start_hourly_cost(us.read_usage_stream(spark, landing2), _prices(spark),
+                              f"{root2}/out", f"{root2}/ckpt", compact_every=2))
+    assert os.path.exists(f"{root2}/out/compacted/through=3/_SUCCESS")
+    # A snapshot whose write never committed (made up for the test: no
+    # _SUCCESS marker) is ignored.
+    os.makedirs(f"{root2}/out/compacted/through=9")
+    with open(f"{root2}/out/compacted/through=9/part-0.parquet", "w") as f:
+        f.write("not parquet")
+    assert sorted(tuple(r) for r in us.read_hourly_cost(spark, f"{root2}/out").collect()) == plain
+    assert set(partial) < set(plain)                       # batch 3 adds later hours
+
+
 def test_budget_alerts_fire_once_across_a_restart(spark):
     # 80% (8.00) is reached before the restart, 100% (10.00) after it.
     ws = [("w0", "a", "zero", "AWS", "us", "RUNNING", T0, Decimal("10"), "USD")]
