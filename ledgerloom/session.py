@@ -10,13 +10,21 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC so that dates and report windows are the
 # same everywhere, ANSI arithmetic so that decimal overflow raises instead of
 # returning null, and adaptive execution for runtime re-planning (coalescing
-# small shuffle partitions, splitting skewed join partitions).
+# small shuffle partitions, splitting skewed join partitions). Streaming
+# state (deduplication keys, window and session aggregates, budget state)
+# lives in RocksDB, off the JVM heap and spilled to local disk, with
+# changelog checkpoints so each micro-batch uploads only what changed to the
+# checkpoint folder; a state store provider is fixed per checkpoint, so it is
+# set before any stream starts.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
