@@ -78,13 +78,24 @@ def start_dedup_usage(stream: DataFrame, output: str, checkpoint: str,
 
 # ----------------------------------------------------------- sliding usage
 
+SLIDING_KEYS = ("workspace_id", "window_start")
+SLIDING_SCHEMA = T.StructType([
+    T.StructField("workspace_id", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("records", T.LongType()),
+    T.StructField("quantity", TOTAL_QUANTITY),
+])
+
+
 def start_sliding_usage(stream: DataFrame, output: str, checkpoint: str,
                         length: str = "24 hours", slide: str = "6 hours",
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
     """Rolling usage per workspace: windows of ``length`` starting every
     ``slide``. No record is too late: the aggregate state keeps every
-    window, and each micro-batch rewrites the result table whole (its size
-    is one row per workspace and window, bounded by the calendar)."""
+    window. Each micro-batch writes only the windows it changed (update
+    mode) as keyed updates under ``output``; ``read_sliding_usage`` keeps
+    the newest row of each workspace and window."""
     rows = (drop_redelivered(stream)
             .where(F.col("usage_start_time").isNotNull() & F.col("workspace_id").isNotNull()))
     agg = (rows.groupBy("workspace_id", F.window("usage_start_time", length, slide).alias("w"))
@@ -94,13 +105,26 @@ def start_sliding_usage(stream: DataFrame, output: str, checkpoint: str,
                    F.col("w.end").alias("window_end"), "records", "quantity"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        write_keyed_updates(batch, output, batch_id, SLIDING_KEYS, compact_every)
 
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (agg.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
+def read_sliding_usage(spark: SparkSession, output: str) -> DataFrame:
+    """The current rolling usage: the newest row per workspace and window."""
+    return read_keyed_updates(spark, output, SLIDING_KEYS, SLIDING_SCHEMA)
+
+
+def publish_sliding_usage(spark: SparkSession, output: str) -> DataFrame:
+    """Write the current rolling usage to ``<output>/current`` (replaced
+    whole) and return it read back."""
+    path = os.path.join(output, "current")
+    read_sliding_usage(spark, output).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- sessions
 
 SESSION_GAP = dt.timedelta(minutes=30)
@@ -143,6 +167,59 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def write_keyed_updates(batch: DataFrame, folder: str, batch_id: int, keys,
+                        compact_every: int = 50) -> None:
+    """Sink for an update-mode stream whose rows replace earlier rows of the
+    same ``keys``: the batch's rows go to ``<folder>/updates/batch_id=N``
+    (idempotent on replay), and every ``compact_every`` batches the newest
+    row per key so far is folded into a snapshot
+    ``<folder>/compacted/through=N``."""
+    spark = batch.sparkSession
+    _write_batch(batch, os.path.join(folder, "updates"), batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        previous = _latest_snapshot(spark, folder, before=batch_id)
+        first = 0 if previous is None else previous + 1
+        ids = [k for k in range(first, batch_id + 1)
+               if _path_exists(spark, os.path.join(folder, "updates", f"batch_id={k}"))]
+        newest = _newest_per_key(spark, folder, keys, previous, ids)
+        if newest is not None:
+            (newest.write.mode("overwrite")
+             .parquet(os.path.join(folder, "compacted", f"through={batch_id}")))
+
+
+def _newest_per_key(spark: SparkSession, folder: str, keys, snapshot: int | None,
+                    batch_ids: list[int]) -> DataFrame | None:
+    """Newest row per key (largest ``batch_id``) of a snapshot plus the
+    updates of the given batches; a key's rows are few (one per batch that
+    changed it), so the window partitions stay small."""
+    updates = os.path.join(folder, "updates")
+    frames = []
+    if snapshot is not None:
+        frames.append(spark.read.parquet(os.path.join(folder, "compacted", f"through={snapshot}")))
+    if batch_ids:
+        paths = [os.path.join(updates, f"batch_id={k}") for k in batch_ids]
+        frames.append(spark.read.option("basePath", updates).parquet(*paths))
+    if not frames:
+        return None
+    union = frames[0].withColumn("batch_id", F.col("batch_id").cast("long"))
+    for f in frames[1:]:
+        union = union.unionByName(f.withColumn("batch_id", F.col("batch_id").cast("long")))
+    newest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return union.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n")
+
+
+def read_keyed_updates(spark: SparkSession, folder: str, keys, schema: T.StructType) -> DataFrame:
+    """Current rows of a ``write_keyed_updates`` sink: the newest committed
+    snapshot and the updates after it, newest row per key."""
+    snapshot = _latest_snapshot(spark, folder)
+    ids = [k for k in _numbered_dirs(spark, os.path.join(folder, "updates"), "batch_id=")
+           if snapshot is None or k > snapshot]
+    newest = _newest_per_key(spark, folder, keys, snapshot, ids)
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return newest.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 HOURLY_KEYS = ("window_start", "billing_origin_product", "currency_code")
 
 
@@ -397,13 +474,24 @@ def start_budget_alerts(stream: DataFrame, prices: DataFrame, workspaces: DataFr
 
 # ------------------------------------------------------------ copy monitor
 
+RUN_STATE_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("job_name", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()),
+    *[T.StructField(k, T.LongType()) for k in ("started", "copied", "failed", "skipped",
+                                                  "rows_written")],
+])
+
+
 def start_copy_monitor(stream: DataFrame, folder: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
     """Live status per replication run from the copy event stream.
 
     Repeated events count once. Run totals are streaming aggregation state;
-    each micro-batch writes the runs it changed into a partition named by
-    its batch id, and ``read_copy_monitor`` keeps each run's newest row.
+    each micro-batch writes the runs it changed as keyed updates
+    (``write_keyed_updates``), and ``read_copy_monitor`` keeps each run's
+    newest row.
     """
     runs = (stream.dropDuplicates(["event_id"])
             .groupBy("run_id")
@@ -415,7 +503,7 @@ def start_copy_monitor(stream: DataFrame, folder: str, checkpoint: str,
                             F.lit(0)).cast("long").alias("rows_written")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, os.path.join(folder, "runs"), batch_id)
+        write_keyed_updates(batch, folder, batch_id, ["run_id"], compact_every)
 
     writer = (runs.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -424,11 +512,7 @@ def start_copy_monitor(stream: DataFrame, folder: str, checkpoint: str,
 
 def read_copy_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's newest state, with its outcome."""
-    updates = spark.read.parquet(os.path.join(folder, "runs"))
-    newest = Window.partitionBy("run_id").orderBy(F.col("batch_id").desc())
-    latest = (updates.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1)
-              .drop("_n", "batch_id"))
-    return with_outcome(latest)
+    return with_outcome(read_keyed_updates(spark, folder, ["run_id"], RUN_STATE_SCHEMA))
 
 
 def publish_copy_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,8 @@ import tempfile
 import time
 from decimal import Decimal
 
+import pytest
+
 from ledgerloom.sources.schemas import COPY_EVENTS, LIST_PRICES, USAGE_RECORDS, WORKSPACES
 from ledgerloom.streaming import usage_streams as us
 
@@ -66,14 +68,16 @@ def test_sessions_close_after_thirty_minutes(spark):
                    (starts[3], starts[3] + half, 1)]
 
 
-def test_sliding_windows_cover_each_start_four_times(spark):
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_sliding_windows_cover_each_start_four_times(spark, compact_every):
     start = dt.datetime(2024, 3, 1, 7, 30)
     rows = [_usage("a", "w1", "S", start, start, "2", start),
             _usage("b", "w1", "S", start, start, None, start + dt.timedelta(hours=1))]
     root, landing = _land(spark, [rows[:1], rows[1:]], USAGE_RECORDS)
-    _run(us.start_sliding_usage(us.read_usage_stream(spark, landing), f"{root}/out", f"{root}/ckpt"))
+    _run(us.start_sliding_usage(us.read_usage_stream(spark, landing), f"{root}/out", f"{root}/ckpt",
+                                compact_every=compact_every))
     got = sorted((r.window_start, r.records, r.quantity)
-                 for r in spark.read.parquet(f"{root}/out").collect())
+                 for r in us.read_sliding_usage(spark, f"{root}/out").collect())
     expect_starts = [dt.datetime(2024, 2, 29, 12), dt.datetime(2024, 2, 29, 18),
                      dt.datetime(2024, 3, 1, 0), dt.datetime(2024, 3, 1, 6)]
     assert got == [(s, 2, Decimal("2")) for s in expect_starts]
@@ -140,14 +144,16 @@ def test_budget_alerts_fire_once_per_threshold(spark):
     assert got == [(0.8, t[2], Decimal("8.00")), (1.0, t[5], Decimal("10.00"))]
 
 
-def test_copy_monitor_counts_each_event_once(spark):
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_copy_monitor_counts_each_event_once(spark, compact_every):
     def ev(eid, run, kind, minute, rows=None):
         return (eid, run, "copy_catalog", eid, "c", "s", kind, T0 + dt.timedelta(minutes=minute),
                 rows, None)
     batches = [[ev(1, 1, "started", 5), ev(2, 1, "copied", 1, 10), ev(2, 1, "copied", 1, 10)],
                [ev(3, 1, "started", 7), ev(4, 2, "started", 3)]]
     root, landing = _land(spark, batches, COPY_EVENTS)
-    _run(us.start_copy_monitor(us.read_event_stream(spark, landing), f"{root}/out", f"{root}/ckpt"))
+    _run(us.start_copy_monitor(us.read_event_stream(spark, landing), f"{root}/out", f"{root}/ckpt",
+                               compact_every=compact_every))
     got = {r.run_id: r for r in us.read_copy_monitor(spark, f"{root}/out").collect()}
     assert (got[1].started, got[1].copied, got[1].rows_written, got[1].outcome) == (2, 1, 10, "stopped")
     assert got[1].started_at == T0 + dt.timedelta(minutes=1)
