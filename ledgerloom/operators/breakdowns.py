@@ -19,7 +19,7 @@ from ..functions.tags import team_values
 from ..functions.text import folded
 from ..functions.windows import global_running_sum
 from ..session import materialize
-from .pricing import price_usage, usd_priced_usage
+from .pricing import price_usage, usage_cost_at_time_of_use, usd_priced_usage
 
 PRODUCT_COLUMNS = ("jobs", "sql", "interactive", "pipelines", "model_serving", "storage",
                    "networking")
@@ -293,3 +293,31 @@ def budget_forecast_breach(usage: DataFrame, prices: DataFrame, workspaces: Data
                     rate.alias("daily_rate"), projected.alias("projected_cost"),
                     (projected / F.col("monthly_budget").cast("double")).alias("projected_used"))
             .where(F.col("projected_cost") > F.col("monthly_budget").cast("double")))
+
+
+def sku_cost_week_over_week(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Weekly quantity and USD cost per SKU next to the previous calendar
+    week's, priced at the price in force when each record started.
+
+    Because each week is priced with the prices of that week, a change in
+    cost with unchanged quantity is a price-list effect, and a change in
+    quantity is a usage shift. Copies of a record count once; records with
+    no USD price in force add quantity but no cost (a week with none priced
+    has a null cost). Weeks start on Monday; ``prev_*`` are null when the
+    SKU has no usage in the week just before. The window runs over one row
+    per SKU and week, so its partitions are bounded by the calendar.
+    """
+    weekly = (usage_cost_at_time_of_use(usage, prices)
+              .withColumn("week_start", F.date_trunc("week", "usage_start_time").cast("date"))
+              .groupBy("sku_name", "week_start")
+              .agg(F.count(F.lit(1)).alias("records"),
+                   round_money(F.sum("usage_quantity")).alias("quantity"),
+                   round_money(F.sum("cost")).alias("cost")))
+    by_week = Window.partitionBy("sku_name").orderBy("week_start")
+    adjacent = F.lag("week_start").over(by_week) == F.date_sub(F.col("week_start"), 7)
+    prev_quantity = F.when(adjacent, F.lag("quantity").over(by_week))
+    prev_cost = F.when(adjacent, F.lag("cost").over(by_week))
+    return (weekly.withColumn("prev_quantity", prev_quantity).withColumn("prev_cost", prev_cost)
+            .select("sku_name", "week_start", "records", "quantity", "cost", "prev_quantity",
+                    "prev_cost",
+                    (F.col("cost") - F.col("prev_cost")).cast("decimal(38,2)").alias("cost_change")))

@@ -225,3 +225,14 @@ SELECT workspace_id, DATE '2024-03-01' AS month, monthly_budget,
        projected AS projected_cost, projected / CAST(monthly_budget AS DOUBLE) AS projected_used
 FROM p WHERE projected > CAST(monthly_budget AS DOUBLE)
 """
+
+SKU_COST_WEEK_OVER_WEEK_SQL = "WITH t AS (" + USAGE_COST_AT_TIME_OF_USE_SQL + f"""),
+w AS (SELECT sku_name, CAST(date_trunc('week', usage_start_time) AS DATE) AS week_start,
+             count(*) AS records, {_r2('sum(usage_quantity)')} AS quantity,
+             {_r2('sum(cost)')} AS cost
+      FROM t GROUP BY 1, 2)
+SELECT a.sku_name, a.week_start, a.records, a.quantity, a.cost, b.quantity AS prev_quantity,
+       b.cost AS prev_cost, CAST(a.cost - b.cost AS DECIMAL(38,2)) AS cost_change
+FROM w a LEFT JOIN w b
+  ON a.sku_name = b.sku_name AND b.week_start = CAST(a.week_start - INTERVAL 7 DAY AS DATE)
+"""

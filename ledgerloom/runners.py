@@ -321,6 +321,7 @@ def ingest_usage_records(spark: SparkSession, folder: str) -> DataFrame:
 cost_by_cloud_region = _billing_with_workspaces(breakdowns.cost_by_cloud_region)
 unit_mismatch = _billing(quality.unit_mismatch)
 cost_by_run_as_and_product = _billing(breakdowns.cost_by_run_as_and_product)
+sku_cost_week_over_week = _billing(breakdowns.sku_cost_week_over_week)
 
 
 def budget_forecast_breach(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,6 +98,8 @@ EXPECTED = {
         'struct<record_id:string,account_id:string,workspace_id:string,sku_name:string,cloud:string,usage_start_time:timestamp,usage_end_time:timestamp,usage_date:date,usage_unit:string,usage_quantity:decimal(18,6),billing_origin_product:string,record_type:string,ingestion_time:timestamp,usage_metadata:struct<cluster_id:string,job_id:bigint,job_run_id:bigint,warehouse_id:string,notebook_id:bigint>,identity_metadata:struct<run_as:string>,custom_tags:array<string>>',
     'target_name_collisions':
         'struct<table_id:bigint,table_catalog:string,table_schema:string,table_name:string,target_key:string,sources:bigint>',
+    'sku_cost_week_over_week':
+        'struct<sku_name:string,week_start:date,records:bigint,quantity:decimal(38,2),cost:decimal(38,2),prev_quantity:decimal(38,2),prev_cost:decimal(38,2),cost_change:decimal(38,2)>',
     'top_skus_per_workspace':
         'struct<workspace_id:string,sku_name:string,rank:int,cost:decimal(38,2)>',
     'unit_mismatch':
