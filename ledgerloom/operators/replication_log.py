@@ -160,3 +160,38 @@ def copy_duration_by_table(events: DataFrame) -> DataFrame:
     return (pairs.where(F.col("started_at").isNotNull() & F.col("copied_at").isNotNull())
             .select("run_id", "table_id", "job_name", "started_at", "copied_at",
                     seconds.alias("seconds"), "rows_written"))
+
+
+def size_class(rows: Column) -> Column:
+    """Lower bound of a row count's power-of-ten class (0 for 0, 1 for
+    1-9, 10 for 10-99, ...), from its digit count so exact powers of ten
+    never misround; null for an unknown or negative count."""
+    digits = F.length(rows.cast("string"))
+    return (F.when(rows == 0, F.lit(0).cast("long"))
+            .when(rows > 0, F.pow(F.lit(10), digits - 1).cast("long")))
+
+
+def copy_throughput_by_table_size(events: DataFrame, tables: DataFrame) -> DataFrame:
+    """Copy throughput per power-of-ten class of the source table's
+    estimated row count, to size the copy cluster and its parallelism.
+
+    Each copy is one run and table with both a started and a copied event
+    (as in ``copy_duration_by_table``); its size class comes from the
+    catalog listing, null when the table is not listed or has no estimate.
+    ``rows_per_second`` is rows written over seconds taken by the copies
+    whose duration is positive; copies logged with a zero or negative
+    duration (host clock skew) are counted in ``untimed_copies``. The copy
+    rows are reduced per run and table before they meet the listing.
+    """
+    copies = copy_duration_by_table(events).join(
+        tables.select("table_id", "estimated_rows"), on="table_id", how="left")
+    timed = F.col("seconds") > 0
+    return (copies.withColumn("size_from", size_class(F.col("estimated_rows")))
+            .groupBy("size_from")
+            .agg(F.count(F.lit(1)).alias("copies"),
+                 F.count_distinct("table_id").alias("tables"),
+                 F.count(F.when(~timed, True)).alias("untimed_copies"),
+                 F.sum(F.when(timed, F.col("rows_written"))).alias("rows_written"),
+                 F.sum(F.when(timed, F.col("seconds"))).alias("seconds"))
+            .withColumn("rows_per_second",
+                        F.try_divide(F.col("rows_written").cast("double"), F.col("seconds"))))

@@ -199,3 +199,28 @@ GROUP BY run_id, table_id
 HAVING count(*) FILTER (WHERE event_type = 'started') > 0
    AND count(*) FILTER (WHERE event_type = 'copied') > 0
 """
+
+COPY_THROUGHPUT_BY_TABLE_SIZE_SQL = "WITH " + _EVENTS + """,
+c AS (SELECT run_id, table_id,
+             CAST(epoch_us(max(event_time) FILTER (WHERE event_type = 'copied'))
+                  - epoch_us(min(event_time) FILTER (WHERE event_type = 'started')) AS DOUBLE)
+               / 1000000.0 AS seconds,
+             sum(rows_written) FILTER (WHERE event_type = 'copied') AS rows_written
+      FROM ev WHERE table_id IS NOT NULL
+      GROUP BY run_id, table_id
+      HAVING count(*) FILTER (WHERE event_type = 'started') > 0
+         AND count(*) FILTER (WHERE event_type = 'copied') > 0),
+s AS (SELECT c.*,
+             CASE WHEN t.estimated_rows = 0 THEN 0
+                  WHEN t.estimated_rows > 0
+                    THEN CAST(10 ** (length(CAST(t.estimated_rows AS VARCHAR)) - 1) AS BIGINT)
+             END AS size_from
+      FROM c LEFT JOIN catalog_tables t ON c.table_id = t.table_id)
+SELECT size_from, count(*) AS copies, count(DISTINCT table_id) AS tables,
+       count(*) FILTER (WHERE NOT seconds > 0) AS untimed_copies,
+       sum(rows_written) FILTER (WHERE seconds > 0) AS rows_written,
+       sum(seconds) FILTER (WHERE seconds > 0) AS seconds,
+       CAST(sum(rows_written) FILTER (WHERE seconds > 0) AS DOUBLE)
+         / sum(seconds) FILTER (WHERE seconds > 0) AS rows_per_second
+FROM s GROUP BY size_from
+"""

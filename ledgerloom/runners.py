@@ -341,3 +341,9 @@ def replication_lag_by_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def copy_duration_by_table(spark: SparkSession, folder: str) -> DataFrame:
     """Time from start to copy per run and table."""
     return replication_log.copy_duration_by_table(_tables(spark, folder)["copy_events"])
+
+
+def copy_throughput_by_table_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy throughput per power-of-ten class of table size."""
+    t = _tables(spark, folder)
+    return replication_log.copy_throughput_by_table_size(t["copy_events"], t["catalog_tables"])

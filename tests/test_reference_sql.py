@@ -51,6 +51,8 @@ CASES = {
     "replication_lag_by_catalog": (runners.replication_lag_by_catalog,
                                    r.REPLICATION_LAG_BY_CATALOG_SQL),
     "copy_duration_by_table": (runners.copy_duration_by_table, r.COPY_DURATION_BY_TABLE_SQL),
+    "copy_throughput_by_table_size": (runners.copy_throughput_by_table_size,
+                                      r.COPY_THROUGHPUT_BY_TABLE_SIZE_SQL),
     "overlapping_usage_records": (runners.overlapping_usage_records, a.OVERLAPPING_USAGE_RECORDS_SQL),
     "cluster_uptime_sessions": (runners.cluster_uptime_sessions, a.CLUSTER_UPTIME_SESSIONS_SQL),
     "approx_heavy_hitter_workspaces": (runners.approx_heavy_hitter_workspaces, a.APPROX_HEAVY_HITTER_WORKSPACES_SQL),

@@ -22,6 +22,8 @@ EXPECTED = {
         'struct<day:date,job_name:string,runs:bigint,copied:bigint,failed:bigint,skipped:bigint,rows_written:bigint>',
     'copy_duration_by_table':
         'struct<run_id:bigint,table_id:bigint,job_name:string,started_at:timestamp,copied_at:timestamp,seconds:double,rows_written:bigint>',
+    'copy_throughput_by_table_size':
+        'struct<size_from:bigint,copies:bigint,tables:bigint,untimed_copies:bigint,rows_written:bigint,seconds:double,rows_per_second:double>',
     'copy_failure_summary':
         'struct<job_name:string,error_class:string,failures:bigint,tables:bigint,runs:bigint,first_seen:timestamp,last_seen:timestamp>',
     'copy_run_status':
