@@ -68,6 +68,23 @@ def test_sessions_close_after_thirty_minutes(spark):
                    (starts[3], starts[3] + half, 1)]
 
 
+def test_late_record_merges_sessions(spark):
+    # Two sessions in the first batch; a record between them in the second
+    # batch joins both into one, and the later session disappears.
+    def rec(rid, minutes):
+        s = T0 + dt.timedelta(minutes=minutes)
+        return _usage(rid, "w", "S", s, s + dt.timedelta(minutes=5), "1", T0, cluster="c1")
+    other = _usage("o", "w", "S", T0, T0 + dt.timedelta(minutes=5), "1", T0, cluster="c2")
+    root, landing = _land(spark, [[rec("a", 0), rec("b", 40), other], [rec("c", 20)]],
+                          USAGE_RECORDS)
+    _run(us.start_cluster_sessions(us.read_usage_stream(spark, landing), f"{root}/out",
+                                   f"{root}/ckpt"))
+    got = sorted((r.cluster_id, r.session_start, r.session_end, r.records)
+                 for r in spark.read.parquet(f"{root}/out").collect())
+    half = dt.timedelta(minutes=30)
+    assert got == [("c1", T0, T0 + dt.timedelta(minutes=40) + half, 3), ("c2", T0, T0 + half, 1)]
+
+
 @pytest.mark.parametrize("compact_every", [0, 1])
 def test_sliding_windows_cover_each_start_four_times(spark, compact_every):
     start = dt.datetime(2024, 3, 1, 7, 30)
