@@ -321,3 +321,30 @@ def sku_cost_week_over_week(usage: DataFrame, prices: DataFrame) -> DataFrame:
             .select("sku_name", "week_start", "records", "quantity", "cost", "prev_quantity",
                     "prev_cost",
                     (F.col("cost") - F.col("prev_cost")).cast("decimal(38,2)").alias("cost_change")))
+
+
+def cost_report_repricing_gap(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per workspace and week (Monday of the usage start), the USD cost as
+    the weekly report prices it against the cost at the prices in force.
+
+    ``report_cost`` follows the report: every delivered row at its SKU's
+    latest USD price row(s). ``time_of_use_cost`` counts each record once at
+    the USD price in force when it started. ``gap`` = report minus time of
+    use, so it shows how far the report misstates spend after price changes
+    (and through re-delivered copies). A side with no priced rows counts as
+    0; weeks with no USD-priced usage on either side have no row. Both sides
+    are reduced to one row per workspace and week before they are joined.
+    """
+    week = F.date_trunc("week", "usage_start_time").cast("date").alias("week_start")
+    keys = ["workspace_id", "week_start"]
+    report = (usd_priced_usage(usage, prices)
+              .where(F.col("workspace_id").isNotNull() & F.col("usage_start_time").isNotNull())
+              .groupBy("workspace_id", week).agg(_sum_cost().alias("_r")))
+    at_use = (usage_cost_at_time_of_use(usage, prices, keep=("workspace_id",))
+              .where(F.col("workspace_id").isNotNull() & F.col("cost").isNotNull())
+              .groupBy("workspace_id", week).agg(F.sum("cost").cast(COST).alias("_t")))
+    zero = F.lit(0).cast(COST)
+    r, t = F.coalesce(F.col("_r"), zero), F.coalesce(F.col("_t"), zero)
+    return (report.join(at_use, on=keys, how="full_outer")
+            .select(*keys, round_money(r).alias("report_cost"),
+                    round_money(t).alias("time_of_use_cost"), round_money(r - t).alias("gap")))

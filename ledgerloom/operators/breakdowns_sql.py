@@ -236,3 +236,32 @@ SELECT a.sku_name, a.week_start, a.records, a.quantity, a.cost, b.quantity AS pr
 FROM w a LEFT JOIN w b
   ON a.sku_name = b.sku_name AND b.week_start = CAST(a.week_start - INTERVAL 7 DAY AS DATE)
 """
+
+COST_REPORT_REPRICING_GAP_SQL = "WITH " + PRICED_CTE + f""",
+r AS (SELECT workspace_id, CAST(date_trunc('week', usage_start_time) AS DATE) AS week_start,
+             sum(usage_cost) AS c
+      FROM priced
+      WHERE currency_code = 'USD' AND workspace_id IS NOT NULL AND usage_start_time IS NOT NULL
+      GROUP BY 1, 2),
+d AS (SELECT record_id, any_value(sku_name) AS sku_name, any_value(workspace_id) AS workspace_id,
+             any_value(usage_start_time) AS s, any_value(usage_quantity) AS q
+      FROM usage_records GROUP BY record_id),
+cand AS (SELECT d.record_id, p.price_start_time, p.pricing."default" AS price
+         FROM d JOIN list_prices p
+           ON p.sku_name = d.sku_name AND p.currency_code = 'USD'
+          AND p.price_start_time IS NOT NULL AND p.price_start_time <= d.s),
+best AS (SELECT record_id, max(price_start_time) AS ps FROM cand GROUP BY record_id),
+bp AS (SELECT c.record_id, max(c.price) AS price
+       FROM cand c JOIN best b ON c.record_id = b.record_id AND c.price_start_time = b.ps
+       GROUP BY 1),
+t AS (SELECT d.workspace_id, CAST(date_trunc('week', d.s) AS DATE) AS week_start,
+             sum(CAST(CAST(d.q AS DECIMAL(38,6)) * bp.price AS DECIMAL(38,12))) AS c
+      FROM d JOIN bp ON d.record_id = bp.record_id
+      WHERE d.workspace_id IS NOT NULL AND d.q IS NOT NULL
+      GROUP BY 1, 2)
+SELECT coalesce(r.workspace_id, t.workspace_id) AS workspace_id,
+       coalesce(r.week_start, t.week_start) AS week_start,
+       {_r2('coalesce(r.c, 0)')} AS report_cost, {_r2('coalesce(t.c, 0)')} AS time_of_use_cost,
+       {_r2('coalesce(r.c, 0) - coalesce(t.c, 0)')} AS gap
+FROM r FULL OUTER JOIN t ON r.workspace_id = t.workspace_id AND r.week_start = t.week_start
+"""

@@ -108,17 +108,17 @@ def usd_prices_in_force(prices: DataFrame) -> DataFrame:
     return versions.withColumn("valid_to", F.lead("price_start_time").over(by_start))
 
 
-def usage_cost_at_time_of_use(usage: DataFrame, prices: DataFrame) -> DataFrame:
+def usage_cost_at_time_of_use(usage: DataFrame, prices: DataFrame, keep=()) -> DataFrame:
     """Price each distinct record at the USD price in force when it started.
 
     An as-of join expressed as an equi-join on ``sku_name`` plus a range
     condition on the validity interval: every usage row matches at most one
     interval, so no per-row aggregation (and no shuffle of usage by record)
     is needed after the join. Records without a price in force keep null
-    price and cost.
+    price and cost. ``keep`` names further usage columns to carry along.
     """
     records = (usage.where(F.col("usage_start_time").isNotNull())
-               .select("record_id", "sku_name", "usage_start_time", "usage_quantity")
+               .select("record_id", "sku_name", "usage_start_time", "usage_quantity", *keep)
                .dropDuplicates(["record_id"]))
     intervals = usd_prices_in_force(prices).alias("p")
     u = records.alias("u")
@@ -135,4 +135,5 @@ def usage_cost_at_time_of_use(usage: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("u.usage_quantity").alias("usage_quantity"),
         F.col("p.price_start_time").alias("price_start_time"),
         F.col("p.price").alias("price"),
-        cost_of(F.col("u.usage_quantity"), F.col("p.price")).alias("cost"))
+        cost_of(F.col("u.usage_quantity"), F.col("p.price")).alias("cost"),
+        *[F.col(f"u.{c}").alias(c) for c in keep])

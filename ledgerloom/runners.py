@@ -322,6 +322,7 @@ cost_by_cloud_region = _billing_with_workspaces(breakdowns.cost_by_cloud_region)
 unit_mismatch = _billing(quality.unit_mismatch)
 cost_by_run_as_and_product = _billing(breakdowns.cost_by_run_as_and_product)
 sku_cost_week_over_week = _billing(breakdowns.sku_cost_week_over_week)
+cost_report_repricing_gap = _billing(breakdowns.cost_report_repricing_gap)
 
 
 def budget_forecast_breach(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,8 @@ CASES = {
                                    b.COST_BY_RUN_AS_AND_PRODUCT_SQL),
     "budget_forecast_breach": (runners.budget_forecast_breach, b.BUDGET_FORECAST_BREACH_SQL),
     "sku_cost_week_over_week": (runners.sku_cost_week_over_week, b.SKU_COST_WEEK_OVER_WEEK_SQL),
+    "cost_report_repricing_gap": (runners.cost_report_repricing_gap,
+                                  b.COST_REPORT_REPRICING_GAP_SQL),
     "replication_lag_by_catalog": (runners.replication_lag_by_catalog,
                                    r.REPLICATION_LAG_BY_CATALOG_SQL),
     "copy_duration_by_table": (runners.copy_duration_by_table, r.COPY_DURATION_BY_TABLE_SQL),

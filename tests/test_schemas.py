@@ -48,6 +48,8 @@ EXPECTED = {
         'struct<workspace_id:string,sku_name:string,billing_origin_product:string,usage_quantity:decimal(38,2),usage_unit:string,usage_cost:decimal(38,2),currency_code:string,cost_per_dbu:decimal(38,2)>',
     'cost_report_backfill':
         'struct<run_at:timestamp,workspace_id:string,sku_name:string,billing_origin_product:string,usage_quantity:decimal(38,2),usage_unit:string,usage_cost:decimal(38,2),currency_code:string,cost_per_dbu:decimal(38,2)>',
+    'cost_report_repricing_gap':
+        'struct<workspace_id:string,week_start:date,report_cost:decimal(38,2),time_of_use_cost:decimal(38,2),gap:decimal(38,2)>',
     'cost_share_by_workspace':
         'struct<workspace_id:string,cost:decimal(38,2),share:double,cumulative_share:double>',
     'cost_week_over_week':

@@ -47,3 +47,18 @@ def test_price_effect_and_gaps(spark):
         ("A", dt.date(2024, 1, 29), 1, d("5.00"), d("10.00"), None, None, None),
         ("N", dt.date(2024, 1, 8), 1, d("3.00"), None, None, None, None),
     ], key=str)
+
+
+def test_report_repricing_gap(spark):
+    # The report prices every delivered row at A's newest price (2.00); time of
+    # use prices each record once at the price of its week. SKU N has no price.
+    usage = spark.createDataFrame(USAGE, USAGE_RECORDS)
+    prices = spark.createDataFrame(PRICES, LIST_PRICES)
+    got = sorted(tuple(r) for r in breakdowns.cost_report_repricing_gap(usage, prices).collect())
+    d = Decimal
+    assert got == [
+        ("w1", dt.date(2023, 12, 25), d("8.00"), d("0.00"), d("8.00")),     # before any price
+        ("w1", dt.date(2024, 1, 8), d("40.00"), d("10.00"), d("30.00")),    # copy and old price
+        ("w1", dt.date(2024, 1, 15), d("20.00"), d("20.00"), d("0.00")),
+        ("w1", dt.date(2024, 1, 29), d("10.00"), d("10.00"), d("0.00")),
+    ]
