@@ -195,3 +195,30 @@ def copy_throughput_by_table_size(events: DataFrame, tables: DataFrame) -> DataF
                  F.sum(F.when(timed, F.col("seconds"))).alias("seconds"))
             .withColumn("rows_per_second",
                         F.try_divide(F.col("rows_written").cast("double"), F.col("seconds"))))
+
+
+def copy_retry_outcomes(events: DataFrame) -> DataFrame:
+    """Per job and table that failed at least once: how many runs failed
+    it, its first and last failure, and the first ``copied`` event after the
+    last failure (null when none yet), to tell transient copy errors
+    (``recovered``) from persistent ones.
+
+    Failures are reduced to one row per job and table first; copied events
+    then meet that row by an equi-join, so a table copied very often is
+    never gathered into one window partition.
+    """
+    ev = distinct_events(events).where(F.col("table_id").isNotNull())
+    failed = (ev.where(F.col("event_type") == "failed")
+              .groupBy("job_name", "table_id")
+              .agg(F.count_distinct("run_id").alias("failed_runs"),
+                   F.min("event_time").alias("first_failed_at"),
+                   F.max("event_time").alias("last_failed_at")))
+    copied = ev.where(F.col("event_type") == "copied").select(
+        "job_name", "table_id", F.col("event_time").alias("_copied_at"))
+    after = (copied.join(failed.select("job_name", "table_id", "last_failed_at"),
+                         on=["job_name", "table_id"])
+             .where(F.col("_copied_at") > F.col("last_failed_at"))
+             .groupBy("job_name", "table_id").agg(F.min("_copied_at").alias("copied_after_at")))
+    return (failed.join(after, on=["job_name", "table_id"], how="left")
+            .select("job_name", "table_id", "failed_runs", "first_failed_at", "last_failed_at",
+                    "copied_after_at", F.col("copied_after_at").isNotNull().alias("recovered")))

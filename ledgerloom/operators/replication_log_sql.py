@@ -224,3 +224,18 @@ SELECT size_from, count(*) AS copies, count(DISTINCT table_id) AS tables,
          / sum(seconds) FILTER (WHERE seconds > 0) AS rows_per_second
 FROM s GROUP BY size_from
 """
+
+COPY_RETRY_OUTCOMES_SQL = "WITH " + _EVENTS + """,
+f AS (SELECT job_name, table_id, count(DISTINCT run_id) AS failed_runs,
+             min(event_time) AS first_failed_at, max(event_time) AS last_failed_at
+      FROM ev WHERE table_id IS NOT NULL AND event_type = 'failed'
+      GROUP BY job_name, table_id)
+SELECT f.*,
+       (SELECT min(e.event_time) FROM ev e
+        WHERE e.job_name = f.job_name AND e.table_id = f.table_id AND e.event_type = 'copied'
+          AND e.event_time > f.last_failed_at) AS copied_after_at,
+       (SELECT count(*) FROM ev e
+        WHERE e.job_name = f.job_name AND e.table_id = f.table_id AND e.event_type = 'copied'
+          AND e.event_time > f.last_failed_at) > 0 AS recovered
+FROM f
+"""

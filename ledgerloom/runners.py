@@ -348,3 +348,8 @@ def copy_throughput_by_table_size(spark: SparkSession, folder: str) -> DataFrame
     """Copy throughput per power-of-ten class of table size."""
     t = _tables(spark, folder)
     return replication_log.copy_throughput_by_table_size(t["copy_events"], t["catalog_tables"])
+
+
+def copy_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed copies per job and table, and whether a later copy succeeded."""
+    return replication_log.copy_retry_outcomes(_tables(spark, folder)["copy_events"])

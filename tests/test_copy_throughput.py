@@ -53,3 +53,22 @@ def test_throughput_per_class(spark):
                                                                            rows)
         assert r.seconds == pytest.approx(seconds)
         assert r.rows_per_second == pytest.approx(rate)
+
+
+def test_retry_outcomes(spark):
+    events = spark.createDataFrame([
+        _event(1, 1, 1, "failed", 0), _event(2, 2, 1, "copied", 100, 5),     # recovered
+        _event(3, 1, 2, "copied", 0, 5), _event(4, 2, 2, "failed", 50),
+        _event(5, 3, 2, "failed", 80), _event(5, 3, 2, "failed", 80),        # repeated delivery
+        _event(6, 1, 3, "copied", 5, 5), _event(7, 1, 3, "failed", 10),      # copy came first
+        _event(8, 1, 4, "copied", 5, 5),                                     # never failed
+        _event(9, 1, None, "failed", 5),                                     # no table
+    ], COPY_EVENTS)
+    got = {r.table_id: r for r in replication_log.copy_retry_outcomes(events).collect()}
+    assert set(got) == {1, 2, 3}
+    def at(seconds):
+        return T0 + dt.timedelta(seconds=seconds)
+    assert (got[1].failed_runs, got[1].copied_after_at, got[1].recovered) == (1, at(100), True)
+    assert (got[2].failed_runs, got[2].first_failed_at, got[2].last_failed_at,
+            got[2].recovered) == (2, at(50), at(80), False)
+    assert (got[3].copied_after_at, got[3].recovered) == (None, False)

@@ -23,7 +23,7 @@ BATCH = [
     "approx_heavy_hitter_workspaces", "overlapping_usage_records", "cluster_uptime_sessions",
     "daily_cost_forecast", "cost_anomalies", "cost_by_cloud_region", "unit_mismatch", "cost_by_run_as_and_product",
     "budget_forecast_breach", "sku_cost_week_over_week",
-    "copy_throughput_by_table_size", "cost_report_repricing_gap",
+    "copy_throughput_by_table_size", "cost_report_repricing_gap", "copy_retry_outcomes",
     "copy_duration_by_table",
     "replication_lag_by_catalog",
 ]

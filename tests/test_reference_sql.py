@@ -53,6 +53,7 @@ CASES = {
     "replication_lag_by_catalog": (runners.replication_lag_by_catalog,
                                    r.REPLICATION_LAG_BY_CATALOG_SQL),
     "copy_duration_by_table": (runners.copy_duration_by_table, r.COPY_DURATION_BY_TABLE_SQL),
+    "copy_retry_outcomes": (runners.copy_retry_outcomes, r.COPY_RETRY_OUTCOMES_SQL),
     "copy_throughput_by_table_size": (runners.copy_throughput_by_table_size,
                                       r.COPY_THROUGHPUT_BY_TABLE_SIZE_SQL),
     "overlapping_usage_records": (runners.overlapping_usage_records, a.OVERLAPPING_USAGE_RECORDS_SQL),

@@ -26,6 +26,8 @@ EXPECTED = {
         'struct<size_from:bigint,copies:bigint,tables:bigint,untimed_copies:bigint,rows_written:bigint,seconds:double,rows_per_second:double>',
     'copy_failure_summary':
         'struct<job_name:string,error_class:string,failures:bigint,tables:bigint,runs:bigint,first_seen:timestamp,last_seen:timestamp>',
+    'copy_retry_outcomes':
+        'struct<job_name:string,table_id:bigint,failed_runs:bigint,first_failed_at:timestamp,last_failed_at:timestamp,copied_after_at:timestamp,recovered:boolean>',
     'copy_run_status':
         'struct<run_id:bigint,job_name:string,started_at:timestamp,ended_at:timestamp,started:bigint,copied:bigint,failed:bigint,skipped:bigint,rows_written:bigint,unfinished:bigint,outcome:string>',
     'cost_anomalies':
