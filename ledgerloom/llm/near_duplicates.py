@@ -4,9 +4,10 @@
    of each set are kept: band keys (hashes of a few MinHash samples each) and
    an odd sketch, the samples folded into a bitmap of parities. The number of
    bits in which two odd sketches differ tells how many samples differ, most
-   precisely for very similar sets. Documents with equal sets are one set
-   from here on.
-2. Under each band key, every set is compared with the smallest one only.
+   precisely for very similar sets. A second bitmap folds the shingles
+   themselves; for short texts that is sharper still. Documents with equal
+   sets are one set from here on.
+2. Under each band key, every set is compared with one central set only.
    Pairs whose sketches are close enough are confirmed on the full texts, and
    confirmed links make groups. Thousands of near copies thus cost a few
    comparisons per copy, not one per pair.
@@ -32,7 +33,7 @@ from .storage import staged
 SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 40, 5
 SAMPLES = BANDS * BAND_ROWS
-SKETCH_BITS = 512
+SKETCH_BITS, FOLDED_BITS = 512, 1024
 
 
 def near_duplicate_components(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -54,22 +55,22 @@ def near_duplicate_components(documents: DataFrame, percent: int = 75) -> DataFr
     """
     signatures = staged(documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
                         .mapInArrow(_signatures, "doc_id long, text_hash long, n_shingles long, set_hash long, "
-                                                 "bands array<long>, sketch array<long>"), "signatures")
+                                                 "bands array<long>, sketch array<long>, folded array<long>"), "signatures")
     linkable = signatures.where("n_shingles > 0 and doc_id is not null")
     digests = staged(linkable.dropDuplicates(["set_hash"]), "shingle-sets")
     keys = digests.select("set_hash", F.explode("bands").alias("band"))
-    centres = keys.groupBy("band").agg(F.min("set_hash").alias("centre"), F.max("set_hash").alias("last"))
-    shared = staged(keys.join(centres.where("centre < last").drop("last"), "band"), "shared-bands")
+    several = keys.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = staged(_with_centres(staged(keys.join(several, "band"), "shared-bands")), "centred-bands")
     texts = staged(_texts_of(documents, digests.join(shared.select("set_hash").distinct(), "set_hash")), "texts")
 
     stars = shared.where("set_hash <> centre").select(F.col("set_hash").alias("a"), F.col("centre").alias("b")).distinct()
-    small = digests.select("set_hash", "n_shingles", "sketch")
+    small = digests.select("set_hash", "n_shingles", "sketch", "folded")
     close = (stars.join(_named(small, "a"), "a").join(_named(small, "b"), "b")
              .where(_may_link(percent)).select("a", "b"))
     groups = staged(connected_components(_confirmed(close, texts, percent)), "groups")
     rest = staged(_confirmed(_pairs_between_groups(shared, groups, digests, percent), texts, percent), "links")
     if not rest.isEmpty():
-        groups = connected_components(rest.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        groups = connected_components(rest.unionByName(_as_edges(groups)))
     return _per_document(signatures, linkable, groups)
 
 
@@ -84,7 +85,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = counts > 0
             starts = pointers[:-1][full]
             samples = np.empty((SAMPLES, len(starts)), np.uint32)
-            set_hash = np.zeros(hi - lo, U64)
+            set_hash, row = np.zeros(hi - lo, U64), np.repeat(np.arange(len(starts)), counts[full])
             if len(starts):
                 short, scratch = (shingles >> U64(32)).astype(np.uint32), np.empty(len(shingles), np.uint32)
                 for k in range(SAMPLES):
@@ -95,7 +96,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id")[lo:hi], batch.column("text_hash")[lo:hi], pa.array(counts, pa.int64()),
                 pa.array(set_hash.view(np.int64)), _lists(_band_keys(samples), full), _lists(_odd_sketches(samples), full),
-            ], ["doc_id", "text_hash", "n_shingles", "set_hash", "bands", "sketch"])
+                _lists(_parities(row, mix(~shingles), len(starts), FOLDED_BITS), full),
+            ], ["doc_id", "text_hash", "n_shingles", "set_hash", "bands", "sketch", "folded"])
 
 
 def _band_keys(samples: np.ndarray) -> np.ndarray:
@@ -110,10 +112,15 @@ def _band_keys(samples: np.ndarray) -> np.ndarray:
 def _odd_sketches(samples: np.ndarray) -> np.ndarray:
     """A bitmap per document in which every sample flips one bit."""
     number = np.arange(SAMPLES, dtype=U64)[:, None] << U64(32)
-    bits = (mix(samples.astype(U64) + number) % U64(SKETCH_BITS)).astype(np.int64)
     n = samples.shape[1]
-    flips = np.bincount((bits + np.arange(n) * SKETCH_BITS).ravel(), minlength=n * SKETCH_BITS)
-    return np.packbits((flips & 1).astype(np.uint8)).view(U64).reshape(n, SKETCH_BITS // 64)
+    row = np.broadcast_to(np.arange(n), samples.shape).ravel()
+    return _parities(row, mix(samples.astype(U64) + number).ravel(), n, SKETCH_BITS)
+
+
+def _parities(row: np.ndarray, values: np.ndarray, n: int, bits: int) -> np.ndarray:
+    """``n`` bitmaps; each value flips one bit of its row's."""
+    flips = np.bincount(row * bits + (values % U64(bits)).astype(np.int64), minlength=n * bits)
+    return np.packbits((flips & 1).astype(np.uint8)).view(U64).reshape(n, bits // 64)
 
 
 def _lists(rows: np.ndarray, full: np.ndarray) -> pa.Array:
@@ -130,18 +137,25 @@ def _named(digests: DataFrame, side: str) -> DataFrame:
 
 
 def _may_link(percent: int) -> Column:
-    """Whether two sets can be similar enough by size and by odd sketch.
+    """Whether two sets can be similar enough by size and by their bitmaps.
 
-    The bound on differing bits is what a pair at the threshold has on
-    average when four standard deviations more of its samples differ.
+    Each bitmap may differ in as many bits as a pair at the threshold reaches
+    with four standard deviations to spare.
     """
     share = percent / 100
     differing = SAMPLES * (1 - share) + 4 * math.sqrt(SAMPLES * share * (1 - share))
-    bits = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differing))
-    difference = sum((F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i]))
-                      for i in range(SKETCH_BITS // 64)), F.lit(0))
     smaller, larger = F.least("a_n_shingles", "b_n_shingles"), F.greatest("a_n_shingles", "b_n_shingles")
-    return (smaller * 100 >= larger * percent) & (difference <= math.ceil(bits))
+    apart = (smaller + larger) * (1 - share) / (1 + share)
+    mean = FOLDED_BITS / 2 * (1 - F.pow(F.lit(1 - 2 / FOLDED_BITS), apart))
+    both_even = F.pow(F.lit(1 - 4 / FOLDED_BITS), apart) - F.pow(F.lit(1 - 2 / FOLDED_BITS), 2 * apart)
+    variance = FOLDED_BITS / 4 * (1 - F.pow(F.lit(1 - 2 / FOLDED_BITS), 2 * apart)) + FOLDED_BITS * (FOLDED_BITS - 1) / 4 * both_even
+    return ((smaller * 100 >= larger * percent)
+            & (_difference("sketch", SKETCH_BITS) <= SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differing)))
+            & (_difference("folded", FOLDED_BITS) <= mean + 4 * F.sqrt(F.greatest(variance, F.lit(0.0))) + 1))
+
+
+def _difference(bitmap: str, bits: int) -> Column:
+    return sum((F.bit_count(F.col(f"a_{bitmap}")[i].bitwiseXOR(F.col(f"b_{bitmap}")[i])) for i in range(bits // 64)), F.lit(0))
 
 
 def _texts_of(documents: DataFrame, digests: DataFrame) -> DataFrame:
@@ -172,15 +186,34 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return full.select("a", "b", "a_text", "b_text").mapInArrow(similar, "a long, b long")
 
 
+def _with_centres(shared: DataFrame) -> DataFrame:
+    """Add to every (band, set) the set that meets the most others over all
+    bands. Near copies differ least from what they were made of, so it tends to
+    be the one that most of them are linked with."""
+    met = shared.groupBy("set_hash").agg(F.sum("n").alias("met"))
+    ranked = shared.join(met, "set_hash")
+    centres = ranked.groupBy("band").agg(F.max(F.struct("met", "set_hash"))["set_hash"].alias("centre"))
+    return ranked.join(centres, "band").select("band", "set_hash", "centre")
+
+
+def _as_edges(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _mixed_bands(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Sets with their group, for band keys that more than one group has."""
+    labelled = shared.join(groups.withColumnRenamed("node", "set_hash"), "set_hash", "left").select(
+        "band", "set_hash", "centre", F.coalesce("component", "set_hash").alias("component"))
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return labelled.join(mixed.select("band"), "band")
+
+
 def _pairs_between_groups(shared: DataFrame, groups: DataFrame, digests: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a band key, lie in different groups, were not compared
     yet and may be similar enough. Each pair comes once, under the first band
     key that it shares."""
-    labelled = shared.join(groups.withColumnRenamed("node", "set_hash"), "set_hash", "left").select(
-        "band", "set_hash", "centre", F.coalesce("component", "set_hash").alias("component"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = staged(labelled.where("set_hash <> centre").join(mixed.select("band"), "band").drop("centre")
-                     .join(digests.select("set_hash", "n_shingles", "sketch", "bands"), "set_hash"), "mixed-bands")
+    members = staged(_mixed_bands(shared, groups).where("set_hash <> centre").drop("centre")
+                     .join(digests.select("set_hash", "n_shingles", "sketch", "folded", "bands"), "set_hash"), "mixed-bands")
     a = members.select("band", F.col("set_hash").alias("a"), *[F.col(c).alias(f"a_{c}") for c in members.columns[2:]])
     b = members.select("band", F.col("set_hash").alias("b"), *[F.col(c).alias(f"b_{c}") for c in members.columns[2:]])
     same = F.zip_with("a_bands", "b_bands", lambda x, y: x == y)
