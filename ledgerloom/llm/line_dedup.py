@@ -26,35 +26,42 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     and ``text``. A null text has no lines and stays null. A row without
     ``doc_id`` is kept whole and removes nothing.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), "text", F.split("text", "\n", -1).alias("lines"))
-    rows = rows.withColumn("ends", _chunk_ends(F.transform("lines", lambda line: F.xxhash64(line))))
-    chunks = rows.where("doc_id is not null").select("doc_id", "lines", F.posexplode("ends").alias("chunk", "end"), "ends").select(
-        "doc_id", "chunk", _chunk(F.col("chunk"), F.col("end")).alias("content")).where(F.size("content") > 1)
-    hashed = chunks.withColumn("hash", F.xxhash64("content"))
-    shared = staged(hashed.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                    .where("first < last").select("hash"), "shared-chunks")
-    repeated = staged(hashed.join(shared, "hash").select(
-        "doc_id", "chunk", "hash", F.array_join("content", "\n").alias("content")), "repeated-chunks")
-    first = repeated.groupBy("hash", "content").agg(F.min("doc_id").alias("first"))
-    removed = repeated.join(first, ["hash", "content"]).where("doc_id > first").groupBy("doc_id").agg(
-        F.collect_set("chunk").alias("removed"))
+    rows = documents.select(F.col("doc_id").cast("long"), "text")
+    chunks = staged(_with_chunks(rows.where("doc_id is not null")).select("doc_id", F.explode(F.filter(F.transform(
+        "ends", lambda end, i: F.struct(i.alias("chunk"), F.xxhash64(_chunk(i, end)).alias("hash"), (end > _start(i)).alias("long"))),
+        lambda chunk: chunk["long"])).alias("own")).select("doc_id", "own.chunk", "own.hash"), "line-chunks")
+    shared = chunks.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    places = chunks.join(shared.select("hash"), "hash").groupBy("doc_id").agg(F.collect_set("chunk").alias("places"))
+    contents = _with_chunks(rows.join(places, "doc_id")).select("doc_id", F.explode(F.transform(
+        "places", lambda i: F.struct(i.alias("chunk"), F.array_join(_chunk(i, F.get("ends", i)), "\n").alias("content")))).alias("own"))
+    repeated = staged(contents.select("doc_id", "own.chunk", "own.content"), "repeated-chunks")
+    first = repeated.groupBy("content").agg(F.min("doc_id").alias("first"))
+    removed = repeated.join(first, "content").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("chunk").alias("removed"))
     kept = F.flatten(F.transform("ends", lambda end, i: F.when(
         F.array_contains("removed", i), F.array().cast("array<string>")).otherwise(_chunk(i, end))))
-    n_lines = F.coalesce(F.size("lines"), F.lit(0))
-    some = F.col("removed").isNotNull()
-    return rows.join(removed, "doc_id", "left").withColumn("kept", F.when(some, kept)).select(
-        "doc_id", F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
-        F.when(some, n_lines - F.size("kept")).otherwise(0).cast("long").alias("n_removed"),
-        F.when(some, F.array_join("kept", "\n")).otherwise(F.col("text")).alias("text"))
+    judged = rows.join(removed, "doc_id", "left")
+    cut = _with_chunks(judged.where("removed is not null")).select("doc_id", F.size("lines").alias("all"), kept.alias("kept")).select(
+        "doc_id", F.col("all").cast("long").alias("n_lines"), (F.col("all") - F.size("kept")).cast("long").alias("n_removed"),
+        F.array_join("kept", "\n").alias("text"))
+    n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1
+    whole = judged.where("removed is null").select(
+        "doc_id", F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_removed"), "text")
+    return cut.unionByName(whole)
 
 
-def _chunk_ends(hashes: Column) -> Column:
-    """Indexes of the lines that end a chunk; the last line always does."""
-    ends = F.transform(hashes, lambda line, i: F.when(
-        (i == F.size(hashes) - 1) | (F.pmod(F.xxhash64(F.get(hashes, i - 1), line), F.lit(CHUNK_LINES)) == 0), i))
-    return F.array_compact(ends)
+def _with_chunks(rows: DataFrame) -> DataFrame:
+    """Add the ``lines`` of each text and ``ends``, the indexes of those that
+    end a chunk; the last line always does."""
+    hashed = rows.withColumn("lines", F.split("text", "\n", -1)).withColumn(
+        "hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+    ends = F.transform("hashes", lambda line, i: F.when(
+        (i == F.size("hashes") - 1) | (F.pmod(F.xxhash64(F.get("hashes", i - 1), line), F.lit(CHUNK_LINES)) == 0), i))
+    return hashed.withColumn("ends", F.array_compact(ends))
+
+
+def _start(number: Column) -> Column:
+    return F.coalesce(F.get("ends", number - 1), F.lit(-1)) + 1
 
 
 def _chunk(number: Column, end: Column) -> Column:
-    start = F.coalesce(F.get("ends", number - 1), F.lit(-1)) + 1
-    return F.slice("lines", start + 1, end - start + 1)
+    return F.slice("lines", _start(number) + 1, end - _start(number) + 1)
