@@ -30,7 +30,8 @@ def fit_random_strings(documents: DataFrame, sample: int = 4000) -> list[float]:
     identifiers in their texts outside known secrets are ordinary. Entry
     ``128 * a + b`` is for ``b`` after ``a``; unseen pairs count once in both.
     """
-    rows = documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    picked = documents.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    rows = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     digest = F.sha2(F.col("doc_id").cast("string"), 256)
     ordinary = F.regexp_replace(F.regexp_replace("text", ASSIGNED, " "), f"{ACCESS_KEY}|{HEX}", " ")
     labelled = rows.select(F.lit(True).alias("random"), F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("string")).unionByName(
