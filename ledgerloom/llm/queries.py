@@ -14,6 +14,8 @@ from ledgerloom.sources.tables import read_parquet_table
 
 from . import (decontamination, language_id, line_dedup, mixing, near_duplicates, repeated_passages, secret_scan,
                sharding, vector_search, warc)
+from .storage import staged
+from .storage import staged
 
 SHARDS = 24
 
@@ -65,7 +67,7 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from each document, next to its source's target."""
     documents = read_parquet_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count().alias("words"))
-    return mixing.mix_sources(documents, F.col("words")).select("row.doc_id", "size", "source_size", "target", "taken")
+    return mixing.mix_sources(staged(documents, "word-counts"), F.col("words")).select("row.doc_id", "size", "source_size", "target", "taken")
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
