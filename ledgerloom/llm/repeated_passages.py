@@ -147,7 +147,7 @@ def _repeated_cells(rows: DataFrame, cell_bits: int) -> np.ndarray:
     width = (1 << stripe_bits) >> 3
     stripes = (rows.mapInArrow(touched, "stripe int, cells binary").repartition("stripe").sortWithinPartitions("stripe")
                .mapInArrow(merged, "stripe int, bits binary"))
-    for stripe, part in stripes.toLocalIterator():
+    for stripe, part in stripes.collect():
         bits[stripe * width:(stripe + 1) * width] = np.frombuffer(part, np.uint8)
     return bits.reshape(SKETCH_ROWS, -1)
 
