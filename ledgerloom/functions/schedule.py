@@ -27,9 +27,14 @@ def as_timestamp(value) -> Column:
         return F.current_timestamp()
     if isinstance(value, Column):
         return value
-    if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp")
-    return F.lit(str(value)).cast("timestamp")
+    return F.lit(utc_text(value)).cast("timestamp")
+
+
+def utc_text(value) -> str:
+    """A datetime or ISO string as text with its zone. Without a zone it is
+    UTC, whatever the zone of the machine."""
+    value = parse_datetime(value)
+    return (value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)).isoformat()
 
 
 def window_start(run_at: Column, days: int) -> Column:
@@ -74,7 +79,7 @@ def _candidate_bounds(start: Column, end: Column, first: dt.datetime, n_runs: in
     """
     week_us = WEEK_SECONDS * 1_000_000
     day_us = 86_400 * 1_000_000
-    first_us = F.unix_micros(F.lit(first).cast("timestamp"))
+    first_us = F.unix_micros(as_timestamp(first))
     start_us, end_us = F.unix_micros(start), F.unix_micros(end)
     lo = F.greatest(F.floor((end_us - first_us) / F.lit(week_us)).cast("long"), F.lit(0).cast("long"))
     hi = F.least(F.ceil((start_us + F.lit((days + 1) * day_us) - first_us) / F.lit(week_us)).cast("long"),
@@ -88,7 +93,7 @@ def _schedule_arrays(first: dt.datetime, n_runs: int, days: int):
     Both are constant expressions (the schedule is a handful of weeks), so
     Catalyst folds them once per query and each row only indexes into them.
     """
-    runs = [F.lit(first + k * WEEK).cast("timestamp") for k in range(n_runs)]
+    runs = [as_timestamp(first + k * WEEK) for k in range(n_runs)]
     return F.array(*runs), F.array(*[window_start(r, days) for r in runs])
 
 
@@ -110,7 +115,9 @@ def explode_report_runs(df: DataFrame, first_run, last_run, days: int = 7,
     s, e = F.col(start), F.col(end)
     lo, hi, _, _ = _candidate_bounds(s, e, first, n_runs, days)
     run_times, window_starts = _schedule_arrays(first, n_runs, days)
-    candidates = (df.where(s.isNotNull() & e.isNotNull())
+    # Constant bounds of the whole schedule, which reach the scan.
+    scheduled = (s > window_start(as_timestamp(first), days)) & (e < as_timestamp(first + (n_runs - 1) * WEEK))
+    candidates = (df.where(scheduled)
                   .withColumn("_lo", lo).withColumn("_hi", hi)
                   .where(F.col("_lo") <= F.col("_hi"))
                   .withColumn("_k", F.explode(F.sequence(F.col("_lo"), F.col("_hi")).cast("array<int>")))

@@ -12,9 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 _COMBINE = {"sum": (F.sum, lambda a, b: a + b), "max": (F.max, F.greatest)}
 
 
+def _in_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Range-partition by ``order`` and number the ranges in ``_part``.
+
+    The numbers are stored with the rows. Left to each use they could differ:
+    ranges are drawn from a sample, and adaptive execution merges partitions
+    differently from one branch of a plan to the next.
+    """
+    return materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+
+
 def global_running(df: DataFrame, value: str, order: list[Column], out: str, agg: str = "sum",
                    inclusive: bool = True) -> DataFrame:
     """Add ``out`` = ``agg`` (sum or max) of ``value`` over all rows before
@@ -25,7 +37,7 @@ def global_running(df: DataFrame, value: str, order: list[Column], out: str, agg
     combined globally, and that small table is broadcast back.
     """
     fn, combine = _COMBINE[agg]
-    sorted_df = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    sorted_df = _in_ranges(df, order)
     upto = 0 if inclusive else -1
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, upto)
     local = sorted_df.withColumn("_local", fn(value).over(within))
@@ -61,7 +73,7 @@ def grouped_row_number(df: DataFrame, group: str, order: list[str], out: str) ->
     table holds one row per (partition, group) present in it.
     """
     keys = [F.col(group), *[F.col(c) for c in order]]
-    parted = df.repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    parted = _in_ranges(df, keys)
     local = parted.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", group).orderBy(*order)))
     counts = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))

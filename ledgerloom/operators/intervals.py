@@ -19,13 +19,11 @@ HOUR_US = 3_600 * 1_000_000
 
 def metered_intervals(usage: DataFrame) -> DataFrame:
     """Distinct records with a cluster, a start, and an end after the start."""
-    return (distinct_records(usage, "sku_name", "usage_start_time", "usage_end_time",
-                             "usage_metadata")
-            .select("record_id", F.col("usage_metadata.cluster_id").alias("cluster_id"),
-                    "sku_name", F.col("usage_start_time").alias("start"),
-                    F.col("usage_end_time").alias("end"))
-            .where(F.col("cluster_id").isNotNull() & F.col("start").isNotNull()
-                   & F.col("end").isNotNull() & (F.col("end") > F.col("start"))))
+    metered = (usage.select("record_id", F.col("usage_metadata.cluster_id").alias("cluster_id"),
+                            "sku_name", F.col("usage_start_time").alias("start"),
+                            F.col("usage_end_time").alias("end"))
+               .where(F.col("cluster_id").isNotNull() & (F.col("end") > F.col("start"))))
+    return distinct_records(metered)
 
 
 def overlapping_usage_records(usage: DataFrame, bucket_us: int = HOUR_US) -> DataFrame:

@@ -72,12 +72,14 @@ def target_name_collisions(tables: DataFrame) -> DataFrame:
     and only keys held more than once travel back to the listing rows; that
     side is small and is normally broadcast.
     """
+    names = (F.col("table_catalog"), F.col("table_schema"), F.col("table_name"))
+    # Names can hold dots, so the parts are compared, not the dotted name.
+    parts = {"_catalog": F.lower(names[0]), "_schema": F.lower(target_schema_name(names[1])), "_table": F.lower(names[2])}
     keyed = (tables.where(F.col("table_type") != "VIEW")
-             .withColumn("target_key", target_key(F.col("table_catalog"), F.col("table_schema"),
-                                                  F.col("table_name"))))
-    shared = (keyed.groupBy("target_key").agg(F.count(F.lit(1)).alias("sources"))
+             .withColumns({"target_key": target_key(*names), **parts}))
+    shared = (keyed.groupBy(*parts).agg(F.count(F.lit(1)).alias("sources"))
               .where(F.col("sources") > 1))
-    return (keyed.join(shared, on="target_key")
+    return (keyed.join(shared, on=list(parts))
             .select("table_id", "table_catalog", "table_schema", "table_name", "target_key",
                     "sources"))
 

@@ -89,6 +89,8 @@ def workspace_usage_clusters(usage: DataFrame, k: int = 5, seed: int = 7,
         centers = new_centers
         if shift <= 1e-12:
             break
+    else:
+        raise RuntimeError(f"the clusters still move after {max_iter} rounds")
     return _assign(features, centers, cols).select("workspace_id", "cluster", "distance")
 
 

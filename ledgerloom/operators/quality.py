@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import TOTAL_QUANTITY
-from ..functions.schedule import as_timestamp, report_runs
+from ..functions.schedule import as_timestamp, report_runs, window_start
 
 USAGE_UNITS = ("DBU", "GB", "GB_MONTH")
 
@@ -16,20 +16,19 @@ USAGE_UNITS = ("DBU", "GB", "GB_MONTH")
 def distinct_records(usage: DataFrame, *columns: str) -> DataFrame:
     """One row per ``record_id``; re-delivered copies are identical.
 
-    ``dropDuplicates`` is planned as a hash aggregate with a map-side
-    partial step, so copies inside a partition collapse before the shuffle.
+    Grouping by all columns is planned as a hash aggregate with a map-side
+    partial step, which keeping the first of each column would not be.
     """
     selected = usage.select("record_id", *[c for c in columns if c != "record_id"]) \
         if columns else usage
-    return selected.dropDuplicates(["record_id"])
+    return selected.distinct()
 
 
 def dedup_usage_records(usage: DataFrame) -> DataFrame:
     """Each record once, with the number of delivered copies."""
     cols = ["workspace_id", "sku_name", "usage_start_time", "usage_end_time", "usage_quantity",
             "ingestion_time"]
-    return (usage.groupBy("record_id")
-            .agg(*[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies")))
+    return usage.groupBy("record_id", *cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def unpriced_usage(usage: DataFrame, prices: DataFrame) -> DataFrame:
@@ -106,10 +105,12 @@ def late_usage_report(usage: DataFrame, first_run, last_run, days: int = 7) -> D
     per row, no join); it is late when it arrived at or after that run.
     """
     runs = report_runs(F.col("usage_start_time"), F.col("usage_end_time"), first_run, last_run, days)
-    late = (distinct_records(usage, "workspace_id", "usage_quantity", "usage_start_time",
-                             "usage_end_time", "ingestion_time")
-            .withColumn("run_at", F.try_element_at(runs, F.lit(1)))
+    # Constant bounds of the whole schedule, which reach the scan.
+    scheduled = usage.where((F.col("usage_start_time") > window_start(as_timestamp(first_run), days))
+                            & (F.col("usage_end_time") < as_timestamp(last_run)))
+    late = (scheduled.withColumn("run_at", F.try_element_at(runs, F.lit(1)))
             .where(F.col("run_at").isNotNull() & (F.col("ingestion_time") >= F.col("run_at"))))
+    late = distinct_records(late, "run_at", "workspace_id", "usage_quantity")
     return (late.groupBy("run_at")
             .agg(F.count(F.lit(1)).alias("late_records"),
                  F.sum("usage_quantity").cast(TOTAL_QUANTITY).alias("late_quantity"),

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.money import TOTAL_QUANTITY
-from ..functions.schedule import explode_report_runs, parse_datetime, weekly_runs
+from ..functions.schedule import as_timestamp, explode_report_runs, parse_datetime, utc_text, weekly_runs
 from ..operators.cost import report_rows, usage_totals, workspace_usage
 from ..operators.pricing import price_usage
 from ..session import ensure_checkpoint_dir
@@ -87,29 +87,34 @@ def weekly_cost_report_job(spark: SparkSession, usage: DataFrame, prices: DataFr
     schedule = weekly_runs(first_run, last_run)
     done: set[dt.datetime] = set()
     if _exists(spark, log_path):
-        done = {r["run_at"] for r in spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
-                .where(F.col("status") == "done").select("run_at").distinct().collect()}
+        done = {_naive_utc(r["at"]) for r in spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
+                .where(F.col("status") == "done").select(F.unix_micros("run_at").alias("at")).distinct().collect()}
     wanted = {parse_datetime(r) for r in rerun}
     todo = [r for r in schedule if r not in done or r in wanted]
     if todo:
-        log = spark.createDataFrame([(r,) for r in todo], "run_at timestamp")
+        log = spark.createDataFrame([(utc_text(r),) for r in todo], "run_at string").select(
+            F.col("run_at").cast("timestamp"))
         _write_partitions(log.select(F.lit("pending").alias("status"),
                                      F.current_timestamp().alias("logged_at"), "run_at"),
                           log_path, ["run_at"])
         scoped = workspace_usage(usage, workspace_ids, keep_null=True)
-        assigned = (explode_report_runs(scoped, schedule[0], schedule[-1], days)
-                    .where(F.col("run_at").isin(todo)))
+        assigned = explode_report_runs(scoped, todo[0], todo[-1], days).where(
+            F.array_contains(F.array(*[as_timestamp(r) for r in todo]), F.col("run_at")))
         rows = report_rows(usage_totals(price_usage(assigned, prices), extra_keys=("run_at",)),
                             extra_keys=("run_at",))
-        ordered = rows.select(*[f.name for f in REPORT_TABLE_SCHEMA.fields])
-        _write_partitions(ordered, report_path, ["run_at"])
+        # A mark per run makes sure that a run without rows replaces its old partition too.
+        marked = rows.withColumn("is_mark", F.lit(False)).unionByName(
+            log.withColumn("is_mark", F.lit(True)), allowMissingColumns=True)
+        _write_partitions(marked.select("is_mark", *[f.name for f in REPORT_TABLE_SCHEMA.fields]),
+                          report_path, ["run_at"])
         _write_partitions(log.select(F.lit("done").alias("status"),
                                      F.current_timestamp().alias("logged_at"), "run_at"),
                           log_path, ["run_at"])
     if not _exists(spark, report_path):
         return spark.createDataFrame([], REPORT_TABLE_SCHEMA).select(
             "run_at", *[f.name for f in REPORT_TABLE_SCHEMA.fields if f.name != "run_at"])
-    table = spark.read.schema(REPORT_TABLE_SCHEMA).parquet(report_path)
+    stored = T.StructType([T.StructField("is_mark", T.BooleanType()), *REPORT_TABLE_SCHEMA.fields])
+    table = spark.read.schema(stored).parquet(report_path).where(~F.coalesce("is_mark", F.lit(False)))
     return table.select("run_at", *[f.name for f in REPORT_TABLE_SCHEMA.fields
                                     if f.name != "run_at"])
 
@@ -122,13 +127,17 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("loaded_through", T.TimestampType(
                                 T.StructField("committed_at", T.TimestampType())])
 
 
+def _naive_utc(micros: int) -> dt.datetime:
+    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+
+
 def loaded_through(spark: SparkSession, folder: str) -> dt.datetime | None:
     """The arrival time up to which usage has been loaded, if any."""
     path = os.path.join(folder, "progress")
     if not _exists(spark, path):
         return None
-    row = spark.read.schema(PROGRESS_SCHEMA).parquet(path).agg(F.max("loaded_through")).collect()
-    return row[0][0]
+    row = spark.read.schema(PROGRESS_SCHEMA).parquet(path).agg(F.unix_micros(F.max("loaded_through"))).collect()
+    return None if row[0][0] is None else _naive_utc(row[0][0])
 
 
 def incremental_usage_load(spark: SparkSession, usage: DataFrame, folder: str,
@@ -147,24 +156,24 @@ def incremental_usage_load(spark: SparkSession, usage: DataFrame, folder: str,
     start = loaded_through(spark, folder)
     batch = usage.select(*LOAD_COLUMNS)
     if start is not None:
-        batch = batch.where(F.col("ingestion_time") > F.lit(start))
+        batch = batch.where(F.col("ingestion_time") > as_timestamp(start))
     if through is not None:
-        batch = batch.where(F.col("ingestion_time") <= F.lit(parse_datetime(through)))
+        batch = batch.where(F.col("ingestion_time") <= as_timestamp(through))
     # The arrival mark is observed on the rows read, during the append,
     # so the source range is scanned once.
     observation = Observation("usage_load_mark")
-    batch = batch.observe(observation, F.max("ingestion_time").alias("mark"))
+    batch = batch.observe(observation, F.unix_micros(F.max("ingestion_time")).alias("mark"))
     batch = batch.dropDuplicates(["record_id"])
     if _exists(spark, table_path):
         landed = spark.read.parquet(table_path).select("record_id", "ingestion_time")
         if start is not None:
-            landed = landed.where(F.col("ingestion_time") > F.lit(start))
+            landed = landed.where(F.col("ingestion_time") > as_timestamp(start))
         batch = batch.join(landed.select("record_id"), on="record_id", how="left_anti")
     batch.write.mode("append").parquet(table_path)
-    mark = observation.get.get("mark") if through is None else None
-    new_mark = parse_datetime(through) if through is not None else (mark or start)
-    if new_mark is not None:
-        (spark.createDataFrame([(new_mark,)], "loaded_through timestamp")
+    # Progress is what was read, not what was asked for: rows up to ``through`` may still arrive.
+    mark = observation.get.get("mark")
+    if mark is not None:
+        (spark.createDataFrame([(mark,)], "mark long").select(F.timestamp_micros("mark").alias("loaded_through"))
          .withColumn("committed_at", F.current_timestamp())
          .write.mode("append").parquet(os.path.join(folder, "progress")))
     if not _exists(spark, table_path):

@@ -80,8 +80,8 @@ class Report:
 
 
 def _error_text(exc: BaseException) -> str:
-    text = str(exc).strip()
-    return text.splitlines()[0][:2000] if text else type(exc).__name__
+    """The whole message: the cause of a Spark failure stands in its last lines."""
+    return str(exc).strip() or type(exc).__name__
 
 
 def _target(binding: CatalogBinding, schema: str, table: str) -> TableName:
@@ -99,7 +99,8 @@ def _listed_tables(spark: SparkSession, source: CatalogBinding, report: Report,
                    target: CatalogBinding, rename: Callable[[str], str],
                    exclude: Iterable[str]) -> list[tuple[str, list[str]]] | None:
     """Schemas and their tables; a failed schema listing ends the job with
-    one failed row, a failed table listing counts as an empty schema."""
+    one failed row, a schema whose tables cannot be listed gets one of its
+    own and the others go on."""
     try:
         schemas = source.list_schemas(spark)
     except Exception as exc:  # the catalog itself is unreadable
@@ -113,7 +114,9 @@ def _listed_tables(spark: SparkSession, source: CatalogBinding, report: Report,
             continue
         try:
             tables = source.list_tables(spark, schema)
-        except Exception:
+        except Exception as exc:
+            report.add(Outcome(source.name, schema, None, target.name, rename(schema), "failed", None,
+                               _error_text(exc)))
             tables = []
         plan.append((schema, tables))
     return plan
@@ -298,7 +301,7 @@ def copy_tables(spark: SparkSession, entries: list[ManifestEntry],
     """
     unmapped = [e.entry_id for e in entries if e.target_catalog is None]
     if unmapped:
-        raise ReplicationError(f"entries without a target catalog: {unmapped[:10]}")
+        raise ReplicationError(f"entries without a target catalog: {unmapped}")
     groups: dict[tuple[str, str], list[ManifestEntry]] = {}
     for e in entries:
         groups.setdefault((e.source_catalog, e.source_schema), []).append(e)
@@ -386,7 +389,7 @@ def compare_tables(source: DataFrame, target: DataFrame) -> dict:
         s_fields == t_fields)
     names = list(s_fields)
     aligned = target.select(*[
-        (F.col(n).cast(s_fields[n]) if n in t_fields else F.lit(None).cast(s_fields[n])).alias(n)
+        (F.col(n).try_cast(s_fields[n]) if n in t_fields else F.lit(None).cast(s_fields[n])).alias(n)
         for n in names])
     both = (_comparable(source).withColumn("_side", F.lit(1))
             .unionByName(_comparable(aligned).withColumn("_side", F.lit(-1))))

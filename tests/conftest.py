@@ -33,7 +33,7 @@ def spark(scratch_dir):
     # Tests own their session, so they name a checkpoint folder only when the
     # environment has not already pointed Spark at one.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch_dir, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch_dir, "checkpoints"))
     yield session
     session.stop()
 
