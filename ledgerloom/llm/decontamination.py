@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .hashing import U64, byte_table, chain, find_words, mix, starts_within, text_slices
+from .hashing import U64, byte_table, chain, find_words, mix, power_tables, starts_within, text_slices
 from .storage import staged
 
 SEED_WORDS = 5
@@ -165,7 +165,6 @@ def greedy_tiles(a: np.ndarray, b: np.ndarray, least: int) -> list[tuple[int, in
 
 def _window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Karp-Rabin hashes of all windows: each follows from the sums before it."""
-    base = 0x9E3779B97F4A7C15
-    up = np.concatenate([[U64(1)], np.full(len(words), base, U64)]).cumprod(dtype=U64)
-    sums = np.concatenate([[U64(0)], np.cumsum(words * up[:-1], dtype=U64)])
-    return (sums[length:] - sums[:-length]) * up[len(words) - length::-1][:len(words) - length + 1]
+    up, down = power_tables(len(words))
+    sums = np.concatenate([[U64(0)], np.cumsum(words * up[:len(words)], dtype=U64)])
+    return (sums[length:] - sums[:-length]) * down[:len(words) - length + 1]

@@ -42,7 +42,7 @@ def byte_table(fold_case: bool = False, separators: bytes = WHITE_SPACE) -> np.n
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, U64), np.ones(1, U64))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
@@ -108,7 +108,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Word
     while lo < len(start):
         hi = max(lo + 1, int(np.searchsorted(end, start[lo] + HASH_BYTES, "right")))
         a, b, at = start[lo], end[hi - 1], start[lo:hi] - start[lo]
-        up, down = _power_tables(int(b - a))
+        up, down = power_tables(int(b - a))
         hashes[lo:hi] = np.add.reduceat(table[data[a:b]] * up[:b - a], at) * down[at]
         lo = hi
     return Words(data, np.searchsorted(start, offsets), start, end, mix(hashes))

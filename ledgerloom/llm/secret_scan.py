@@ -8,6 +8,7 @@ identifiers, are compared by log-likelihood ratio.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ IDENTIFIER = r"[A-Za-z0-9+/_=-]{6,}"
 # Spans at one place are listed in this order.
 KINDS = ["assign", "access", "hex", "random"]
 CODES = 128
+MOST = 2.0
 
 
 def fit_random_strings(documents: DataFrame, sample: int = 4000) -> list[float]:
@@ -28,7 +30,9 @@ def fit_random_strings(documents: DataFrame, sample: int = 4000) -> list[float]:
     Up to ``sample`` documents, picked by a hash, give labelled samples:
     digests of their ids, as hexadecimal and as Base64, are random; the
     identifiers in their texts outside known secrets are ordinary. Entry
-    ``128 * a + b`` is for ``b`` after ``a``; unseen pairs count once in both.
+    ``128 * a + b`` is for ``b`` after ``a``. Where ``a`` is rare, the share of
+    ``b`` overall counts instead, so that a secret in the texts doesn't make
+    itself ordinary. No ratio exceeds ``MOST``, so that one pair can't decide.
     """
     picked = documents.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
@@ -41,13 +45,17 @@ def fit_random_strings(documents: DataFrame, sample: int = 4000) -> list[float]:
         F.slice("codes", 1, F.size("codes") - 1).alias("a"), F.slice("codes", 2, F.size("codes") - 1).alias("b"))).alias("pair"))
     seen = {(r.random, r.a, r.b): r.n for r in pairs.groupBy("random", "pair.a", "pair.b").agg(F.count("*").alias("n")).collect()}
 
-    def log_share(random: bool, a: int, b: int, after: dict) -> float:
-        return math.log((seen.get((random, a, b), 0) + 1) / (after.get((random, a), 0) + CODES))
+    after, overall, total = Counter(), Counter(), Counter()
+    for (random, a, b), n in seen.items():
+        after[random, a] += n
+        overall[random, b] += n
+        total[random] += n
 
-    after: dict[tuple[bool, int], int] = {}
-    for (random, a, _), n in seen.items():
-        after[random, a] = after.get((random, a), 0) + n
-    return [log_share(True, a, b, after) - log_share(False, a, b, after) for a in range(CODES) for b in range(CODES)]
+    def log_share(random: bool, a: int, b: int) -> float:
+        alone = (overall[random, b] + 1) / (total[random] + CODES)
+        return math.log((seen.get((random, a, b), 0) + CODES * alone) / (after[random, a] + CODES))
+
+    return [max(-MOST, min(MOST, log_share(True, a, b) - log_share(False, a, b))) for a in range(CODES) for b in range(CODES)]
 
 
 def find_secrets(documents: DataFrame, ratios: list[float], threshold: float = 12.0) -> DataFrame:

@@ -45,9 +45,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
                                                      "radius double, norm double"), "vector-cells")
     summary = cells.groupBy("cell").agg(F.count("*").alias("n"), F.max("radius").alias("radius"), F.max("norm").alias("norm"),
                                         F.max(F.when(F.col("query"), F.col("radius"))).alias("query_radius")).toPandas()
+    largest = max(summary["n"], default=0)
     needed = vectors.sparkSession.createDataFrame(_needed(summary, pivots, k), "cell int, reach int")
-    data = _blocks(cells, DATA_BLOCK, summary["n"].max()).join(F.broadcast(needed), "cell").select("reach", "ids", "vectors")
-    queries = _blocks(cells.where("query"), QUERY_BLOCK, summary["n"].max()).select(
+    data = _blocks(cells, DATA_BLOCK, largest).join(F.broadcast(needed), "cell").select("reach", "ids", "vectors")
+    queries = _blocks(cells.where("query"), QUERY_BLOCK, largest).select(
         F.col("cell").alias("reach"), F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
     found = data.join(queries, "reach").mapInArrow(_best(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
