@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .numbering import with_start
+from .storage import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -114,7 +115,13 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     the first copy holds the words taken at least once, the second those taken
     at least twice, and so on; a document of which nothing is taken goes.
     """
-    mixed = mix_sources(documents, **settings).where("taken > 0").withColumn(
+    # Only sizes take part in the mixing; the texts then move once, to their shares.
+    packed = documents.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row"))
+    sizes = staged(packed.select("key", "row.doc_id", "row.source", word_count("row.text").alias("words")), "word-counts")
+    shares = mix_sources(sizes, F.col("words"), **settings).where("taken > 0").groupBy("row.key").agg(
+        F.collect_list(F.struct("size", "parts")).alias("shares"))
+    mixed = packed.join(shares, "key").dropDuplicates(["key"]).select("row", F.explode("shares").alias("share")).select(
+        "row", "share.size", "share.parts").withColumn(
         "copy", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max("parts.times"))))
     parts = F.filter("parts", lambda p: p["times"] >= F.col("copy"))
     words = F.split(F.regexp_replace("row.text", f"^{WHITE_SPACE}", ""), WHITE_SPACE)
