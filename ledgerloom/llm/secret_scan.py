@@ -17,7 +17,8 @@ ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 LONG_STRING = r"[A-Za-z0-9+/_=-]{20,}"
-IDENTIFIER = r"[A-Za-z0-9+/_=-]{6,}"
+# Shorter than what is judged, so that an unknown secret doesn't count as ordinary.
+IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,19}(?![A-Za-z0-9+/_=-])"
 # Spans at one place are listed in this order.
 KINDS = ["assign", "access", "hex", "random"]
 CODES = 128
@@ -28,32 +29,28 @@ def fit_random_strings(documents: DataFrame, sample: int = 4000) -> list[float]:
     """Log-likelihood ratio (random to ordinary) of each pair of ASCII characters.
 
     Up to ``sample`` documents, picked by a hash, give labelled samples:
-    digests of their ids, as hexadecimal and as Base64, are random; the
-    identifiers in their texts outside known secrets are ordinary. Entry
-    ``128 * a + b`` is for ``b`` after ``a``. Where ``a`` is rare, the share of
-    ``b`` overall counts instead, so that a secret in the texts doesn't make
-    itself ordinary. No ratio exceeds ``MOST``, so that one pair can't decide.
+    digests of their ids, in Base64, are random; the
+    short identifiers in their texts outside known secrets are ordinary. Entry
+    ``128 * a + b`` is for ``b`` after ``a``. Every pair counts once more than it
+    was seen, and no ratio exceeds ``MOST``, so that one pair can't decide.
     """
     picked = documents.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    digest = F.sha2(F.col("doc_id").cast("string"), 256)
+    digests = F.split(F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 512))), r"\s+")
     ordinary = F.regexp_replace(F.regexp_replace("text", ASSIGNED, " "), f"{ACCESS_KEY}|{HEX}", " ")
-    labelled = rows.select(F.lit(True).alias("random"), F.explode(F.array(digest, F.base64(F.unhex(digest)))).alias("string")).unionByName(
+    labelled = rows.select(F.lit(True).alias("random"), F.explode(digests).alias("string")).unionByName(
         rows.select(F.lit(False).alias("random"), F.explode(F.regexp_extract_all(ordinary, F.lit(IDENTIFIER), F.lit(0))).alias("string")))
     codes = F.transform(F.split("string", ""), lambda c: F.ascii(c))
     pairs = labelled.where("string is not null").select("random", codes.alias("codes")).select("random", F.explode(F.arrays_zip(
         F.slice("codes", 1, F.size("codes") - 1).alias("a"), F.slice("codes", 2, F.size("codes") - 1).alias("b"))).alias("pair"))
     seen = {(r.random, r.a, r.b): r.n for r in pairs.groupBy("random", "pair.a", "pair.b").agg(F.count("*").alias("n")).collect()}
 
-    after, overall, total = Counter(), Counter(), Counter()
-    for (random, a, b), n in seen.items():
+    after = Counter()
+    for (random, a, _), n in seen.items():
         after[random, a] += n
-        overall[random, b] += n
-        total[random] += n
 
     def log_share(random: bool, a: int, b: int) -> float:
-        alone = (overall[random, b] + 1) / (total[random] + CODES)
-        return math.log((seen.get((random, a, b), 0) + CODES * alone) / (after[random, a] + CODES))
+        return math.log((seen.get((random, a, b), 0) + 1) / (after[random, a] + CODES))
 
     return [max(-MOST, min(MOST, log_share(True, a, b) - log_share(False, a, b))) for a in range(CODES) for b in range(CODES)]
 
