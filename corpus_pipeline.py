@@ -26,17 +26,21 @@ def identify_language(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each
-    ``doc_id``. Documents without ``doc_id`` are not judged and stay."""
-    kept = near_duplicates.near_duplicate_components(documents).where("kept and doc_id is not null").select("doc_id").distinct()
-    judged = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return judged.unionByName(documents.where("doc_id is null"))
+    """Keep one document of each group of near duplicates. Documents without
+    ``doc_id`` are not judged and stay; of rows that repeat id and text one stays."""
+    found = near_duplicates.near_duplicate_components(documents).where("kept and doc_id is not null")
+    kept = found.groupBy("doc_id", F.coalesce("group", "text_hash")).agg(F.min("text_hash").alias("text_hash")).select("doc_id", "text_hash")
+    rows = documents.where("doc_id is not null").select(
+        F.struct("*").alias("row"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"))
+    judged = rows.join(kept, ["doc_id", "text_hash"], "left_semi").dropDuplicates(["doc_id", "text_hash"])
+    return judged.select("row.*").unionByName(documents.where("doc_id is null"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     leaks = decontamination.benchmark_overlaps(documents, read_parquet_table(spark, folder, "benchmark"))
-    return documents.join(staged(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("document"))
+    return rows.join(staged(leaks.select("document").distinct(), "leaks"), "document", "left_anti").select("row.*")
 
 
 def mix_to_targets(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

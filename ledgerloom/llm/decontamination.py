@@ -30,9 +30,10 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, coverage: flo
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored. Case and punctuation do not count.
     Returns ``doc_id``, ``item_id``, ``item_words``, ``covered_words`` (words of
-    the item in common runs of at least five words), ``n_tiles`` and
-    ``coverage``, for pairs that reach ``coverage``; a pair comes once even if
-    rows repeat. Null or empty texts match nothing, nor do items of fewer than
+    the item in common runs of at least five words), ``n_tiles``, ``coverage``
+    and ``document`` (``xxhash64`` of ``doc_id`` and ``text``, which tells
+    documents apart that share an id), for pairs that reach ``coverage``; a pair
+    comes once even if rows repeat. Null or empty texts match nothing, nor do items of fewer than
     five words. A null id stays null in the result.
     """
     items = staged(benchmark.select(F.col("item_id").cast("long"), F.xxhash64("item_id", "text").alias("item"), "text")
@@ -46,11 +47,12 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, coverage: flo
         F.col("places") * SEED_WORDS >= F.col("n") * coverage).select("document", "item")
     both = (pairs.join(passages.select("document", "doc_id", F.col("words").alias("doc_words")), "document")
             .join(items.select("item", "item_id", F.col("words").alias("item_words")), "item"))
-    tiles = both.select("doc_id", "item_id", "doc_words", "item_words").mapInArrow(
-        _tiles, "doc_id long, item_id long, item_words long, covered_words long, n_tiles long")
+    tiles = both.select("document", "doc_id", "item_id", "doc_words", "item_words").mapInArrow(
+        _tiles, "document long, doc_id long, item_id long, item_words long, covered_words long, n_tiles long")
     share = F.col("covered_words") / F.col("item_words")
-    return (tiles.where(share >= coverage).groupBy("doc_id", "item_id")
-            .agg(*[F.max(c).alias(c) for c in ("item_words", "covered_words", "n_tiles")]).withColumn("coverage", share))
+    return (tiles.where(share >= coverage).groupBy("document", "doc_id", "item_id")
+            .agg(*[F.max(c).alias(c) for c in ("item_words", "covered_words", "n_tiles")])
+            .select("doc_id", "item_id", "item_words", "covered_words", "n_tiles", share.alias("coverage"), "document"))
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +119,9 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [greedy_tiles(a.values.to_numpy().view(U64), b.values.to_numpy().view(U64), SEED_WORDS)
                  for a, b in zip(batch.column("item_words"), batch.column("doc_words"))]
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), batch.column("item_id"), pa.array([len(x) for x in batch.column("item_words")], pa.int64()),
+            batch.column("document"), batch.column("doc_id"), batch.column("item_id"), pa.array([len(x) for x in batch.column("item_words")], pa.int64()),
             pa.array([sum(t[2] for t in tiles) for tiles in found], pa.int64()), pa.array([len(t) for t in found], pa.int64()),
-        ], ["doc_id", "item_id", "item_words", "covered_words", "n_tiles"])
+        ], ["document", "doc_id", "item_id", "item_words", "covered_words", "n_tiles"])
 
 
 def greedy_tiles(a: np.ndarray, b: np.ndarray, least: int) -> list[tuple[int, int, int]]:

@@ -48,7 +48,9 @@ def near_duplicate_components(documents: DataFrame, percent: int = 75) -> DataFr
 
     Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id``
     (the smallest ``doc_id`` reachable, its own included) and ``kept``, true
-    where that is the document itself. A text that is null or has no words
+    where that is the document itself; then ``text_hash`` (``xxhash64`` of the
+    text) and ``group`` (a number per component, null for empty sets), which
+    tell rows apart that repeat a ``doc_id``. A text that is null or has no words
     has an empty set and is linked with nothing. Rows that repeat a
     ``doc_id`` are judged each by its own text. A row without ``doc_id`` is
     linked with nothing, has no component and is kept.
@@ -227,9 +229,9 @@ def _per_document(signatures: DataFrame, linkable: DataFrame, groups: DataFrame)
         groups.withColumnRenamed("node", "set_hash"), "set_hash", "left").select(
         "set_hash", "least_id", F.coalesce("component", "set_hash").alias("component"))
     names = sets.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    rows = signatures.select("doc_id", "n_shingles", F.when(
+    rows = signatures.select("doc_id", "n_shingles", "text_hash", F.when(
         (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("set_hash")).alias("set_hash"))
-    named = rows.join(sets.join(names, "component").select("set_hash", "component_id"), "set_hash", "left")
+    named = rows.join(sets.join(names, "component").select("set_hash", "component_id", F.col("component").alias("group")), "set_hash", "left")
     component = F.coalesce("component_id", "doc_id")
     return named.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+                        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"), "text_hash", "group")

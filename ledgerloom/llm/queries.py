@@ -15,7 +15,6 @@ from ledgerloom.sources.tables import read_parquet_table
 from . import (decontamination, language_id, line_dedup, mixing, near_duplicates, repeated_passages, secret_scan,
                sharding, vector_search, warc)
 from .storage import staged
-from .storage import staged
 
 SHARDS = 24
 
@@ -23,7 +22,7 @@ SHARDS = 24
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and its coverage."""
     return decontamination.benchmark_overlaps(read_parquet_table(spark, folder, "documents"),
-                                              read_parquet_table(spark, folder, "benchmark"))
+                                              read_parquet_table(spark, folder, "benchmark")).drop("document")
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +49,7 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates of each document, and whether it is kept."""
-    return near_duplicates.near_duplicate_components(read_parquet_table(spark, folder, "documents"))
+    return near_duplicates.near_duplicate_components(read_parquet_table(spark, folder, "documents")).drop("text_hash", "group")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

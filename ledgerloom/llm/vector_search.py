@@ -34,7 +34,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
     Vectors that are null or hold a null or non-finite component, and rows
     without ``vec_id``, take no part. A shorter vector counts as padded with
     zeros. Rows that repeat a ``vec_id`` are candidates of their own, but never
-    for that id. The product of two vectors must stay below 2**53.
+    for that id; queries that repeat an id count once if their vectors are equal,
+    else each gets its own ranks. The product of two vectors must stay below 2**53.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) < float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False))).select(
@@ -48,10 +49,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
     largest = max(summary["n"], default=0)
     needed = vectors.sparkSession.createDataFrame(_needed(summary, pivots, k), "cell int, reach int")
     data = _blocks(cells, DATA_BLOCK, largest).join(F.broadcast(needed), "cell").select("reach", "ids", "vectors")
-    queries = _blocks(cells.where("query"), QUERY_BLOCK, largest).select(
-        F.col("cell").alias("reach"), F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-    found = data.join(queries, "reach").mapInArrow(_best(k), "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    queries = _blocks(cells.where("query").dropDuplicates(["vec_id", "vector"]), QUERY_BLOCK, largest).select(
+        F.col("cell").alias("reach"), F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), "marks", F.col("vectors").alias("query_vectors"))
+    found = data.join(queries, "reach").mapInArrow(_best(k), "query_id long, mark long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -107,13 +108,13 @@ def _blocks(cells: DataFrame, size: int, largest: int) -> DataFrame:
     """Rows of each cell packed into blocks of about ``size``."""
     block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(int(largest) // size + 1)).cast("int").alias("block")
     return cells.groupBy("cell", block).agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows")).select(
-        "cell", "block", F.col("rows.vec_id").alias("ids"), F.col("rows.vector").alias("vectors"))
+        "cell", "block", F.transform("rows", lambda r: F.xxhash64(r["vector"])).alias("marks"), F.col("rows.vec_id").alias("ids"), F.col("rows.vector").alias("vectors"))
 
 
 def _best(k: int):
     """Keep the best ``k`` of every query over all data blocks of a task."""
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[tuple, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        kept: dict[tuple, tuple[np.ndarray, ...]] = {}
         for batch in batches:
             for row in range(len(batch)):
                 key = batch.column("reach")[row].as_py(), batch.column("query_block")[row].as_py()
@@ -123,13 +124,14 @@ def _best(k: int):
                 scores[query_ids[:, None] == ids] = -np.inf
                 ids = np.broadcast_to(ids, scores.shape)
                 if key in kept:
-                    ids, scores = np.hstack([kept[key][1], ids]), np.hstack([kept[key][2], scores])
+                    ids, scores = np.hstack([kept[key][2], ids]), np.hstack([kept[key][3], scores])
                 order = _order(scores, ids, k)
-                kept[key] = query_ids, np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
-        for query_ids, ids, scores in kept.values():
+                kept[key] = query_ids, batch.column("marks")[row].values.to_numpy(), np.take_along_axis(
+                    ids, order, 1), np.take_along_axis(scores, order, 1)
+        for query_ids, marks, ids, scores in kept.values():
             real = np.isfinite(scores)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, real.sum(1))), pa.array(ids[real]),
-                                              pa.array(scores[real].astype(np.int64))], ["query_id", "vec_id", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, real.sum(1))), pa.array(np.repeat(marks, real.sum(1))), pa.array(ids[real]),
+                                              pa.array(scores[real].astype(np.int64))], ["query_id", "mark", "vec_id", "score"])
 
     return best
 
