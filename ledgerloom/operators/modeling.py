@@ -49,6 +49,18 @@ def _assign(features: DataFrame, centers: list[list[float]], cols) -> DataFrame:
     return features.withColumn("cluster", cluster.cast("int")).withColumn("distance", best)
 
 
+def _split_equal(assigned: DataFrame, empty: list[int]) -> DataFrame:
+    """Move one workspace into each empty cluster, where every workspace
+    equals its centroid; no cluster gives away its first workspace."""
+    first = [r[1] for r in assigned.groupBy("cluster").agg(F.min("workspace_id")).collect()]
+    moved = (assigned.where(~F.col("workspace_id").isin(first))
+             .orderBy("workspace_id").limit(len(empty)).collect())
+    cluster = F.col("cluster")
+    for j, row in zip(empty, moved):
+        cluster = F.when(F.col("workspace_id") == row["workspace_id"], F.lit(j)).otherwise(cluster)
+    return assigned.withColumn("cluster", cluster.cast("int"))
+
+
 def workspace_usage_clusters(usage: DataFrame, k: int = 5, seed: int = 7,
                              max_iter: int = 200) -> DataFrame:
     """Partition workspaces into ``k`` usage profiles by product mix.
@@ -57,7 +69,9 @@ def workspace_usage_clusters(usage: DataFrame, k: int = 5, seed: int = 7,
     finds the clustering; exact Lloyd iterations then run until the
     centroids are the means of their members and every workspace sits with
     its nearest centroid - a k-means fixed point - reseeding any empty
-    cluster with the point farthest from its centroid. Only the ``k``
+    cluster with the point farthest from its centroid. With fewer distinct
+    mixes than ``k``, workspaces of equal mix are split, so that no cluster
+    is empty as long as there are ``k`` workspaces. Only the ``k``
     centroids ever reach the driver. The feature table is checkpointed to
     the shared folder so the iterations do not re-read usage.
     """
@@ -71,6 +85,8 @@ def workspace_usage_clusters(usage: DataFrame, k: int = 5, seed: int = 7,
     vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(vectors)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
+    # Spark may find fewer; a repeated centroid gets no members and is reseeded.
+    centers += [centers[0]] * (k - len(centers))
 
     for _ in range(max_iter):
         assigned = _assign(features, centers, cols)
@@ -80,7 +96,10 @@ def workspace_usage_clusters(usage: DataFrame, k: int = 5, seed: int = 7,
         new_centers = [[float(stats[j][c]) for c in cols] if j in stats else centers[j]
                        for j in range(len(centers))]
         if empty:
-            far = assigned.orderBy(F.col("distance").desc(), "workspace_id").limit(len(empty)).collect()
+            far = (assigned.where(F.col("distance") > 1e-18)
+                   .orderBy(F.col("distance").desc(), "workspace_id").limit(len(empty)).collect())
+            if not far:
+                return _split_equal(assigned, empty).select("workspace_id", "cluster", "distance")
             for j, row in zip(empty, far):
                 new_centers[j] = [float(row[c]) for c in cols]
             centers = new_centers

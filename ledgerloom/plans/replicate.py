@@ -182,7 +182,8 @@ def check_targets(pairs: list[tuple[str, str, str, str]], source: CatalogBinding
 
 def copy_catalog(spark: SparkSession, source: CatalogBinding, target: CatalogBinding,
                  exclude_schemas: Iterable[str] = EXCLUDED_SCHEMAS, fmt: str = "parquet",
-                 parallelism: int = 4, read_options: dict | None = None) -> DataFrame:
+                 parallelism: int = 4,
+                 read_options: dict | Callable[[str, str], dict | None] | None = None) -> DataFrame:
     """Copy every table of a foreign or shared catalog into a managed one.
 
     Target schema names replace backslashes with ``_``; ``information_schema``
@@ -190,6 +191,10 @@ def copy_catalog(spark: SparkSession, source: CatalogBinding, target: CatalogBin
     source, raise before anything is written. A table that fails is
     reported with its error and the others are still copied. Up to
     ``parallelism`` tables are copied at once (each is its own Spark job).
+
+    ``read_options`` go to the reader of every table, or are a function of
+    the source schema and table that gives each table its own, for example
+    the split column that lets a large foreign table be read in parallel.
     """
     report = Report()
     plan = _listed_tables(spark, source, report, target, rename_schema, exclude_schemas)
@@ -203,8 +208,9 @@ def copy_catalog(spark: SparkSession, source: CatalogBinding, target: CatalogBin
     def run(pair):
         s_schema, table, t_schema, _ = pair
         try:
+            options = read_options(s_schema, table) if callable(read_options) else read_options
             rows = copy_table(spark, source.table_ident(s_schema, table),
-                              _target(target, t_schema, table), fmt, read_options)
+                              _target(target, t_schema, table), fmt, options)
             return Outcome(source.name, s_schema, table, target.name, t_schema, "copied", rows)
         except Exception as exc:
             return Outcome(source.name, s_schema, table, target.name, t_schema, "failed", None,

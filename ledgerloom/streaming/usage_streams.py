@@ -311,10 +311,10 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
 
     A record is too late, and left out, when its start lies more than
     ``late_after`` before the latest start of every record that arrived
-    strictly before it. Each micro-batch computes that bound exactly: the
-    latest start of all earlier batches (kept per batch under
-    ``<folder>/marks``) combined with a distributed running maximum over the
-    batch in arrival order. The batch's hourly partial sums go to
+    strictly before it. Each micro-batch computes that bound exactly: what
+    earlier batches leave behind (kept per batch under ``<folder>/marks``)
+    combined with a distributed running maximum over the batch in arrival
+    order. Records of one arrival time may lie in several batches. The batch's hourly partial sums go to
     ``<folder>/partials``; every ``compact_every`` batches they are folded
     into a snapshot (``compact_hourly_cost``), and ``read_hourly_cost`` adds
     the newest snapshot and the partials after it.
@@ -324,32 +324,40 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
     marks_path, partials_path = os.path.join(folder, "marks"), os.path.join(folder, "partials")
     late_us = int(late_after.total_seconds() * 1_000_000)
 
-    # The latest start seen through the previous batch, carried between
-    # batches; after a restart (or a replayed batch) it is read back from the
-    # marks written per batch, so it never depends on this process's memory.
-    carried = {"through": None, "max_start": None}
+    # The last arrival time so far with the latest start before it and at it,
+    # carried between batches; after a restart (or a replayed batch) it is read
+    # back from the marks written per batch, so it never depends on this
+    # process's memory.
+    carried = {"through": None, "mark": None}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if carried["through"] == batch_id - 1:
-            prior = carried["max_start"]
+            mark = carried["mark"]
         elif _path_exists(spark, marks_path):
-            prior = (spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id)
-                     .agg(F.max("max_start")).collect()[0][0])
+            mark = (spark.read.parquet(marks_path)
+                    .where((F.col("batch_id") < batch_id) & F.col("last_arrival").isNotNull())
+                    .orderBy(F.col("batch_id").desc()).first())
         else:
-            prior = None
+            mark = None
         # The micro-batch feeds several branches (arrival bounds, sums,
         # mark); keep it in memory for the duration of this batch only.
         rows = batch.where(F.col("usage_start_time").isNotNull()).persist()
         try:
-            per_arrival = rows.groupBy("ingestion_time").agg(F.max("usage_start_time").alias("_m"))
+            per_arrival = (rows.groupBy("ingestion_time")
+                           .agg(F.max(F.unix_micros("usage_start_time")).alias("_m")))
             bounds = global_running(per_arrival, "_m", [F.col("ingestion_time")], "_before",
                                     agg="max", inclusive=False)
-            if prior is not None:
-                bounds = bounds.withColumn("_before", F.greatest(F.col("_before"), F.lit(prior)))
+            if mark is not None:
+                start_before = F.lit(mark["start_before"]).cast("long")
+                goes_on = F.unix_micros("ingestion_time") <= F.lit(mark["last_arrival"])
+                bounds = bounds.withColumns({
+                    "_before": F.greatest("_before", start_before,
+                                          F.when(~goes_on, F.lit(mark["start_at"]))),
+                    "_m": F.greatest("_m", F.when(goes_on, F.lit(mark["start_at"])))})
             kept = (rows.join(bounds.select("ingestion_time", "_before"), on="ingestion_time")
                     .where(F.col("_before").isNull()
                            | (F.unix_micros("usage_start_time")
-                              >= F.unix_micros("_before") - F.lit(late_us))))
+                              >= F.col("_before") - F.lit(late_us))))
             priced = kept.join(latest, on="sku_name", how="left")
             partial = (priced.groupBy(F.date_trunc("hour", "usage_start_time").alias("window_start"),
                                       "billing_origin_product", "currency_code")
@@ -357,11 +365,14 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
                             F.sum((F.col("usage_quantity") * F.col("price")).cast(COST))
                             .alias("cost")))
             _write_batch(partial, partials_path, batch_id)
-            mark = rows.agg(F.max("usage_start_time").alias("max_start"))
-            _write_batch(mark, marks_path, batch_id)
-            batch_max = mark.collect()[0][0]
-            candidates = [v for v in (prior, batch_max) if v is not None]
-            carried.update(through=batch_id, max_start=max(candidates) if candidates else None)
+            latest_mark = bounds.agg(
+                F.max(F.unix_micros("ingestion_time")).alias("last_arrival"),
+                F.max_by("_before", "ingestion_time").alias("start_before"),
+                F.max_by("_m", "ingestion_time").alias("start_at"))
+            _write_batch(latest_mark, marks_path, batch_id)
+            found = latest_mark.first()
+            carried.update(through=batch_id,
+                           mark=mark if found["last_arrival"] is None else found)
         finally:
             rows.unpersist()
         if compact_every and (batch_id + 1) % compact_every == 0:

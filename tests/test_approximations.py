@@ -66,3 +66,15 @@ def test_clusters_are_a_kmeans_fixed_point(spark, sf01):
         d = {k: sum((feats[w][i] - centers[k][i]) ** 2 for i in range(dims)) for k in clusters}
         assert d[c] <= min(d.values()) + 1e-9, w
         assert abs(d[c] - dist) <= 1e-9, w
+
+
+def test_no_cluster_is_empty_when_mixes_repeat(spark, monkeypatch):
+    columns = list(modeling.PRODUCT_COLUMNS)
+    rows = [(f"w{i:02d}", *[float(c == i % 3) for c in range(len(columns))]) for i in range(12)]
+    mixes = spark.createDataFrame(rows, ["workspace_id", *columns])
+    monkeypatch.setattr(modeling, "usage_mix_features", lambda usage: usage)
+    found = modeling.workspace_usage_clusters(mixes).collect()
+    assert len(found) == 12 and {r.cluster for r in found} == {0, 1, 2, 3, 4}
+    assert all(r.distance < 1e-12 for r in found)
+    of = {r.workspace_id: r.cluster for r in found}
+    assert all(of[a] != of[b] for a in of for b in of if int(a[1:]) % 3 != int(b[1:]) % 3)

@@ -117,6 +117,23 @@ def test_copy_catalog_renames_skips_and_reports(spark):
     assert _rows(spark, dst.table_ident("dom_ops", "nation")) == [(None,), (1,), (1,)]
 
 
+def test_copy_catalog_gives_each_table_its_own_read_options(spark, monkeypatch):
+    one = spark.range(2)
+    src = _source_with_tables(spark, "src", {"sales": {"orders": one, "customer": one}})
+    used, copy = {}, replicate.copy_table
+
+    def recorded(spark, ident, target, fmt, read_options):
+        used[ident] = read_options
+        return copy(spark, ident, target, fmt, read_options)
+
+    monkeypatch.setattr(replicate, "copy_table", recorded)
+    report = replicate.copy_catalog(spark, src, _binding("dst"), read_options=lambda schema, table: (
+        {"partitionColumn": "id"} if table == "orders" else None))
+    assert {r.status for r in report.collect()} == {"copied"}
+    assert used == {src.table_ident("sales", "orders"): {"partitionColumn": "id"},
+                    src.table_ident("sales", "customer"): None}
+
+
 def test_copy_catalog_rejects_colliding_targets_before_writing(spark):
     one = spark.createDataFrame([(1,)], "id int")
     src = _source_with_tables(spark, "col", {"a\\b": {"t": one}, "a_b": {"t": one}})

@@ -142,6 +142,29 @@ def test_hourly_cost_late_rule_within_one_batch(spark):
     assert got[(T0, "USD")] == Decimal("1.00")
 
 
+@pytest.mark.parametrize("restart", [False, True])
+def test_hourly_cost_late_rule_when_one_arrival_time_spans_batches(spark, restart):
+    arrival, early = T0 + dt.timedelta(hours=1), T0 + dt.timedelta(days=50)
+    batches = [[_usage("x", "w", "S", early, early, "1", arrival)],
+               # Arrives together with x, so x doesn't make it late.
+               [_usage("y", "w", "S", T0, T0, "2", arrival)],
+               # Arrives after x: too late.
+               [_usage("z", "w", "S", T0, T0, "4", arrival + dt.timedelta(minutes=1))]]
+    root, landing = _land(spark, batches[:1] if restart else batches, USAGE_RECORDS)
+
+    def run():
+        _run(us.start_hourly_cost(us.read_usage_stream(spark, landing), _prices(spark),
+                                  f"{root}/out", f"{root}/ckpt"))
+
+    run()
+    if restart:
+        _add_files(spark, landing, root, batches[1:], USAGE_RECORDS, 1)
+        run()
+    got = {(r.window_start, r.currency_code): r.quantity
+           for r in us.read_hourly_cost(spark, f"{root}/out").collect()}
+    assert got[(T0, "USD")] == Decimal("2.00") and got[(early, "USD")] == Decimal("1.00")
+
+
 def test_budget_alerts_fire_once_per_threshold(spark):
     ws = [("w1", "a", "one", "AWS", "us", "RUNNING", T0, Decimal("10"), "USD"),
           ("w2", "a", "two", "AWS", "us", "RUNNING", T0, None, None)]
