@@ -13,13 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .hashing import text_slices
 
 GRAM_BYTES = 4
 CELL_BITS = 21
+MOST_LANGUAGES = 64
 PROBES = (0x9E3779B1, 0x85EBCA77)
 # ASCII letters in lower case; every other ASCII byte counts as a space.
 _FOLDED = np.array([b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256)], np.uint8)
@@ -38,23 +39,25 @@ class LanguageFilter:
 def fit_languages(labelled: DataFrame, texts_per_language: int = 2000) -> LanguageFilter:
     """Learn which n-grams each language of ``labelled`` (``text``, ``lang``) has.
 
-    At most ``texts_per_language`` texts of each language are read, picked by
-    a hash of the text. An n-gram is a language's own if it makes up at least
-    half as large a share of its n-grams as in any other language; that keeps
-    foreign words and names from counting for all. Rows with a null text or
-    label teach nothing. More than 64 languages are refused.
+    About ``texts_per_language`` different texts of each language are read (all,
+    if it has fewer), picked by a hash of the text. An n-gram is a language's own
+    if it makes up at least half as large a share of its n-grams as in any other
+    language; that keeps foreign words and names from counting for all. Rows with
+    a null text or label teach nothing. More than 64 languages are refused.
     """
     rows = labelled.where("text is not null and lang is not null").withColumn("_pick", F.xxhash64("text"))
-    by_pick = Window.partitionBy("lang").orderBy("_pick")
-    picked = rows.select("lang", "_pick").withColumn("_n", F.row_number().over(by_pick)).where(
-        F.col("_n") <= texts_per_language).select("lang", "_pick").distinct()
-    counts = (rows.join(F.broadcast(picked), ["lang", "_pick"]).select("lang", "text")
-              .mapInArrow(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    sizes = rows.select("lang", "_pick").distinct().groupBy("lang").agg(F.count("*").alias("_of")).limit(MOST_LANGUAGES + 1).collect()
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} languages were found; a filter has no room for more")
+    per_language = labelled.sparkSession.createDataFrame(sizes, "lang string, _of long")
+    place = F.col("_pick") / 2.0 ** 64 + 0.5
+    picked = (rows.select("lang", "text", "_pick").join(F.broadcast(per_language), "lang")
+              .where(place * F.col("_of") <= texts_per_language).groupBy("lang", "_pick").agg(F.min("text").alias("text")))
+    counts = (picked.select("lang", "text").mapInArrow(_gram_counts, "lang string, gram long, n long")
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     table = counts.toPandas()
     totals = table.groupby("lang")["n"].sum().sort_values(ascending=False)
     languages = list(totals.index)
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages were found; 64 fit into one filter")
     share = table["n"] / table["lang"].map(totals)
     own = table[share >= share.groupby(table["gram"]).transform("max") / 2]
     cells = np.zeros(1 << CELL_BITS, np.uint8 if len(languages) <= 8 else np.uint64)
