@@ -32,7 +32,6 @@ from ..functions.money import TOTAL_QUANTITY
 from ..functions.schedule import as_timestamp, explode_report_runs, parse_datetime, utc_text, weekly_runs
 from ..operators.cost import report_rows, usage_totals, workspace_usage
 from ..operators.pricing import price_usage
-from ..session import ensure_checkpoint_dir
 from ..sources.schemas import USAGE_RECORDS
 
 REPORT_TABLE_SCHEMA = T.StructType([
@@ -189,8 +188,8 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("workspace_id", T.StringType()),
     T.StructField("sku_name", T.StringType()),
     T.StructField("usage_quantity", T.DecimalType(18, 6)),
-    T.StructField("batch_date", T.DateType()),
     T.StructField("usage_date", T.DateType()),
+    T.StructField("batch_date", T.DateType()),
 ])
 DAILY_SCHEMA = T.StructType([
     T.StructField("workspace_id", T.StringType()),
@@ -198,56 +197,51 @@ DAILY_SCHEMA = T.StructType([
     T.StructField("records", T.LongType()),
     T.StructField("quantity", TOTAL_QUANTITY),
     T.StructField("usage_date", T.DateType()),
+    T.StructField("batch_date", T.DateType()),
 ])
 
 
 def upsert_daily_usage(spark: SparkSession, usage: DataFrame, folder: str,
                        first_day: dt.date, last_day: dt.date) -> None:
     """Merge the arrival batches of days ``first_day``..``last_day`` (UTC
-    date of ``ingestion_time``) into the daily usage table at
-    ``<folder>/daily``, keyed by (usage_date, workspace_id, sku_name).
-
-    The ledger (``<folder>/ledger``, partitioned by usage date) records each
-    merged record once with the day of the batch that first merged it. A
-    merge takes the batch's records not merged by an earlier day, rewrites
-    the ledger partitions of the usage dates they touch, and recomputes
-    only those dates of the daily table from the ledger. Replaying any
-    batch, or resuming after a stop at any step, gives the same tables.
+    date of ``ingestion_time``) into the daily usage kept under ``folder``.
+
+    The ledger (``<folder>/ledger``) records each merged record once, and
+    ``<folder>/daily`` holds the sums of each batch. Both have one partition
+    per batch day, and a merge replaces those of its own days only, so a stop
+    while it writes harms no other batch and merging the days again repairs
+    them. Records that the ledger has under other days are not counted again.
     Several consecutive days can be merged in one pass (catching up).
     """
-    ensure_checkpoint_dir(spark)
     ledger_path, daily_path = os.path.join(folder, "ledger"), os.path.join(folder, "daily")
-    arrivals = (usage.withColumn("batch_date", F.to_date("ingestion_time"))
-                .where(F.col("batch_date").between(F.lit(first_day), F.lit(last_day))
-                       & F.col("usage_date").isNotNull())
-                .groupBy("record_id")
-                .agg(F.min("batch_date").alias("batch_date"),
-                     *[F.first(c).alias(c) for c in ("workspace_id", "sku_name", "usage_quantity",
-                                                     "usage_date")]))
-    has_ledger = _exists(spark, ledger_path)
-    ledger = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) if has_ledger
-              else spark.createDataFrame([], LEDGER_SCHEMA))
-    earlier = ledger.where(F.col("batch_date") < F.lit(first_day))
-    new = arrivals.join(earlier.select("usage_date", "record_id"),
-                        on=["usage_date", "record_id"], how="left_anti")
-    touched = new.select("usage_date").distinct()
-    kept = (ledger.join(touched, on="usage_date", how="left_semi")
-            .where(~F.col("batch_date").between(F.lit(first_day), F.lit(last_day))))
-    rewritten = (kept.unionByName(new.select(*[f.name for f in LEDGER_SCHEMA.fields]))
-                 .checkpoint(eager=True))
-    _write_partitions(rewritten, ledger_path, ["usage_date"])
-    daily = (rewritten.groupBy(*DAILY_KEYS)
-             .agg(F.count(F.lit(1)).alias("records"),
-                  F.sum("usage_quantity").cast(TOTAL_QUANTITY).alias("quantity")))
-    _write_partitions(daily.select(*[f.name for f in DAILY_SCHEMA.fields]), daily_path,
-                      ["usage_date"])
+    own_days = F.col("batch_date").between(F.lit(first_day), F.lit(last_day))
+    arrivals = usage.withColumn("batch_date", F.to_date("ingestion_time")).where(
+        own_days & F.col("usage_date").isNotNull())
+    new = arrivals.groupBy("record_id").agg(
+        F.min("batch_date").alias("batch_date"),
+        *[F.first(c).alias(c) for c in ("workspace_id", "sku_name", "usage_quantity", "usage_date")])
+    if _exists(spark, ledger_path):
+        # Only the ledger's row groups of the usage dates at hand are read.
+        oldest, newest = arrivals.agg(F.min("usage_date"), F.max("usage_date")).first()
+        merged = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(
+            ~own_days & F.col("usage_date").between(F.lit(oldest), F.lit(newest)))
+        new = new.join(merged.select("usage_date", "record_id"), on=["usage_date", "record_id"], how="left_anti")
+    # A mark per day (no usage date) makes sure that a day without new records is replaced too.
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("batch_date"))
+    _write_partitions(new.unionByName(days, allowMissingColumns=True), ledger_path, ["batch_date"])
+    written = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(own_days)
+    sums = written.groupBy("batch_date", *DAILY_KEYS).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("usage_quantity").cast(TOTAL_QUANTITY).alias("quantity"))
+    _write_partitions(sums, daily_path, ["batch_date"])
 
 
 def read_daily_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and quantity per usage date, workspace and SKU over all merged batches."""
     path = os.path.join(folder, "daily")
-    frame = (spark.read.schema(DAILY_SCHEMA).parquet(path) if _exists(spark, path)
-             else spark.createDataFrame([], DAILY_SCHEMA))
-    return frame.select("usage_date", "workspace_id", "sku_name", "records", "quantity")
+    sums = (spark.read.schema(DAILY_SCHEMA).parquet(path) if _exists(spark, path)
+            else spark.createDataFrame([], DAILY_SCHEMA))
+    return sums.where(F.col("usage_date").isNotNull()).groupBy(*DAILY_KEYS).agg(
+        F.sum("records").alias("records"), F.sum("quantity").cast(TOTAL_QUANTITY).alias("quantity"))
 
 
 def arrival_months(usage: DataFrame) -> list[tuple[dt.date, dt.date]]:

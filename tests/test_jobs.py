@@ -103,6 +103,30 @@ def test_daily_merge_day_by_day_equals_catch_up(spark, sf001):
     _same(jobs.read_daily_usage(spark, state), _daily_truth(t.usage))
 
 
+def test_daily_merge_writes_only_its_own_batches(spark):
+    monday, tuesday, wednesday = (dt.date(2024, 3, day) for day in (4, 5, 6))
+    usage = spark.sql("""
+        SELECT record_id, 'w' AS workspace_id, 's' AS sku_name, CAST(quantity AS DECIMAL(18, 6)) AS usage_quantity,
+               DATE'2024-03-04' AS usage_date, CAST(arrived AS TIMESTAMP) AS ingestion_time
+        FROM VALUES ('a', 1, '2024-03-04 12:00:00'), ('b', 2, '2024-03-05 12:00:00'), ('a', 1, '2024-03-06 12:00:00')
+             AS t(record_id, quantity, arrived)""")
+    state = _state()
+
+    def files(day):
+        return [sorted(os.listdir(os.path.join(state, table, f"batch_date={day}"))) for table in ("ledger", "daily")]
+
+    # The record that arrives twice is merged from its later batch first.
+    jobs.upsert_daily_usage(spark, usage, state, wednesday, wednesday)
+    before = files(wednesday)
+    jobs.upsert_daily_usage(spark, usage, state, monday, tuesday)
+    assert files(wednesday) == before
+    expected = [(monday, "w", "s", 2, 3)]
+    assert [tuple(r) for r in jobs.read_daily_usage(spark, state).collect()] == expected
+    # Merged again together, it moves to its first day and still counts once.
+    jobs.upsert_daily_usage(spark, usage, state, monday, wednesday)
+    assert [tuple(r) for r in jobs.read_daily_usage(spark, state).collect()] == expected
+
+
 def test_ingest_splits_clean_and_quarantine(spark, odd_dir):
     state = _state()
     raw = table_path(odd_dir, "usage_records")
