@@ -116,7 +116,8 @@ def _repeated_cells(rows: DataFrame, cell_bits: int) -> np.ndarray:
             found = [np.zeros(0, U64)]
             for _, words in _word_slices(batch):
                 _, row, least = _windows(words)
-                new = np.flatnonzero(np.diff(least, prepend=~least[:1]))
+                # Equal neighbours are one touch only within a row: a copy that follows its original counts too.
+                new = np.flatnonzero((np.diff(least, prepend=~least[:1]) != 0) | (np.diff(row, prepend=-1) != 0))
                 _, least = _distinct(row[new], least[new])
                 found += [cells + U64(k << cell_bits) for k, cells in enumerate(_cells(least, cell_bits))]
             cells = np.sort(np.concatenate(found))
