@@ -1,8 +1,9 @@
 """Removing runs of lines that other documents have too.
 
 Fixed-size groups of lines would shift when one line is added. So a group ends
-where the hash of two consecutive lines says so: the same lines are grouped the
-same way wherever they stand.
+at a line whose hash is smaller than those of its neighbours: the same lines are
+grouped the same way wherever they stand. Two neighbours are never both the
+smaller one, so every group has two lines or more, three on average.
 """
 
 from __future__ import annotations
@@ -12,19 +13,19 @@ from pyspark.sql import functions as F
 
 from .storage import staged
 
-# One in so many lines ends a chunk.
-CHUNK_LINES = 3
-
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """Every document without the multi-line chunks of an earlier one.
 
-    A chunk of two lines or more goes if a document with a smaller ``doc_id``
-    has a chunk of exactly the same bytes. Chunk hashes only select what is
-    compared. ``documents`` has ``doc_id`` and ``text``; other columns are
-    ignored. Returns a row per input row: ``doc_id``, ``n_lines``, ``n_removed``
-    and ``text``. A null text has no lines and stays null. A row without
-    ``doc_id`` is kept whole and removes nothing.
+    A chunk goes if a document with a smaller ``doc_id`` has a chunk of exactly
+    the same bytes. Chunks have two lines or more, so that no line inside a
+    repeated passage is left over; only a text of a single line is a chunk of
+    one, and stays. Chunk hashes only select what is compared.
+
+    ``documents`` has ``doc_id`` and ``text``; other columns are ignored.
+    Returns a row per input row: ``doc_id``, ``n_lines``, ``n_removed`` and
+    ``text``. A null text has no lines and stays null. A row without ``doc_id``
+    is kept whole and removes nothing.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     chunks = staged(_with_chunks(rows.where("doc_id is not null")).select("doc_id", F.explode(F.filter(F.transform(
@@ -51,11 +52,12 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
 def _with_chunks(rows: DataFrame) -> DataFrame:
     """Add the ``lines`` of each text and ``ends``, the indexes of those that
-    end a chunk; the last line always does."""
+    end a chunk. The last line always does, and the one before it never."""
     hashed = rows.withColumn("lines", F.split("text", "\n", -1)).withColumn(
         "hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    ends = F.transform("hashes", lambda line, i: F.when(
-        (i == F.size("hashes") - 1) | (F.pmod(F.xxhash64(F.get("hashes", i - 1), line), F.lit(CHUNK_LINES)) == 0), i))
+    last = F.size("hashes") - 1
+    ends = F.transform("hashes", lambda line, i: F.when((i == last) | (
+        (i < last - 1) & (line < F.get("hashes", i - 1)) & (line <= F.get("hashes", i + 1))), i))
     return hashed.withColumn("ends", F.array_compact(ends))
 
 
