@@ -18,7 +18,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +33,8 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 40, 5
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS, FOLDED_BITS = 512, 1024
+# Room for chance in the bitmaps; with five, they lose far fewer pairs than the bands do.
+DEVIATIONS = 5
 
 
 def near_duplicate_components(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -141,19 +142,28 @@ def _named(digests: DataFrame, side: str) -> DataFrame:
 def _may_link(percent: int) -> Column:
     """Whether two sets can be similar enough by size and by their bitmaps.
 
-    Each bitmap may differ in as many bits as a pair at the threshold reaches
-    with four standard deviations to spare.
+    For a pair at the threshold, each sample differs with chance ``1 - share``
+    and then flips two bits of the sketch; each shingle of only one set flips
+    one bit of the folded bitmap.
     """
     share = percent / 100
-    differing = SAMPLES * (1 - share) + 4 * math.sqrt(SAMPLES * share * (1 - share))
+    one, two = (F.lit((share + (1 - share) * (1 - n / SKETCH_BITS) ** 2) ** SAMPLES) for n in (2, 4))
     smaller, larger = F.least("a_n_shingles", "b_n_shingles"), F.greatest("a_n_shingles", "b_n_shingles")
     apart = (smaller + larger) * (1 - share) / (1 + share)
-    mean = FOLDED_BITS / 2 * (1 - F.pow(F.lit(1 - 2 / FOLDED_BITS), apart))
-    both_even = F.pow(F.lit(1 - 4 / FOLDED_BITS), apart) - F.pow(F.lit(1 - 2 / FOLDED_BITS), 2 * apart)
-    variance = FOLDED_BITS / 4 * (1 - F.pow(F.lit(1 - 2 / FOLDED_BITS), 2 * apart)) + FOLDED_BITS * (FOLDED_BITS - 1) / 4 * both_even
+    folded_one, folded_two = (F.pow(F.lit(1 - n / FOLDED_BITS), apart) for n in (2, 4))
     return ((smaller * 100 >= larger * percent)
-            & (_difference("sketch", SKETCH_BITS) <= SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differing)))
-            & (_difference("folded", FOLDED_BITS) <= mean + 4 * F.sqrt(F.greatest(variance, F.lit(0.0))) + 1))
+            & (_difference("sketch", SKETCH_BITS) <= _most_differing(SKETCH_BITS, one, two))
+            & (_difference("folded", FOLDED_BITS) <= _most_differing(FOLDED_BITS, folded_one, folded_two)))
+
+
+def _most_differing(bits: int, one: Column, two: Column) -> Column:
+    """How many bits may differ: the mean and ``DEVIATIONS`` standard deviations.
+
+    ``one`` is the chance that a bit is equal less the chance that it differs;
+    ``two`` is the same for the parity of two bits.
+    """
+    variance = bits / 4 * (1 - one * one) + bits * (bits - 1) / 4 * (two - one * one)
+    return bits / 2 * (1 - one) + DEVIATIONS * F.sqrt(F.greatest(variance, F.lit(0.0))) + 1
 
 
 def _difference(bitmap: str, bits: int) -> Column:
