@@ -2,7 +2,7 @@
 
 Cell ``c`` of the filter is a bitmask: bit ``l`` says that language ``l``
 claims the cell. One look-up of a byte n-gram thus answers for all languages
-at once. A text's language is the one that contains most of its n-grams after
+at once; further languages have planes of cells of their own. A text's language is the one that contains most of its n-grams after
 the share of chance hits is taken out.
 """
 
@@ -20,7 +20,7 @@ from .hashing import text_slices
 
 GRAM_BYTES = 4
 CELL_BITS = 21
-MOST_LANGUAGES = 64
+PLANE_LANGUAGES = 64
 PROBES = (0x9E3779B1, 0x85EBCA77)
 # ASCII letters in lower case; every other ASCII byte counts as a space.
 _FOLDED = np.array([b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256)], np.uint8)
@@ -28,8 +28,8 @@ _FOLDED = np.array([b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 els
 
 @dataclass
 class LanguageFilter:
-    """Languages by bit, most frequent in training first; the cells' masks;
-    and each language's share of look-ups that hit by chance."""
+    """Languages by bit, most frequent in training first; the cells' masks,
+    a row per 64 languages; and each language's share of look-ups that hit by chance."""
 
     languages: list[str]
     cells: np.ndarray
@@ -43,12 +43,10 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 2000) -> Langua
     if it has fewer), picked by a hash of the text. An n-gram is a language's own
     if it makes up at least half as large a share of its n-grams as in any other
     language; that keeps foreign words and names from counting for all. Rows with
-    a null text or label teach nothing. More than 64 languages are refused.
+    a null text or label teach nothing.
     """
     rows = labelled.where("text is not null and lang is not null").withColumn("_pick", F.xxhash64("text"))
-    sizes = rows.select("lang", "_pick").distinct().groupBy("lang").agg(F.count("*").alias("_of")).limit(MOST_LANGUAGES + 1).collect()
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages were found; a filter has no room for more")
+    sizes = rows.select("lang", "_pick").distinct().groupBy("lang").agg(F.count("*").alias("_of")).collect()
     per_language = labelled.sparkSession.createDataFrame(sizes, "lang string, _of long")
     place = F.col("_pick") / 2.0 ** 64 + 0.5
     picked = (rows.select("lang", "text", "_pick").join(F.broadcast(per_language), "lang")
@@ -60,11 +58,13 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 2000) -> Langua
     languages = list(totals.index)
     share = table["n"] / table["lang"].map(totals)
     own = table[share >= share.groupby(table["gram"]).transform("max") / 2]
-    cells = np.zeros(1 << CELL_BITS, np.uint8 if len(languages) <= 8 else np.uint64)
-    bits = np.left_shift(np.ones(len(own), cells.dtype), own["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(cells.dtype))
+    planes = max(1, -(-len(languages) // PLANE_LANGUAGES))
+    cells = np.zeros((planes, 1 << CELL_BITS), np.uint8 if len(languages) <= 8 else np.uint64)
+    plane, bit = np.divmod(own["lang"].map({x: i for i, x in enumerate(languages)}).to_numpy(np.int64), PLANE_LANGUAGES)
+    bits = np.left_shift(np.ones(len(own), cells.dtype), bit.astype(cells.dtype))
     for cell in _probe(own["gram"].to_numpy(np.uint32)):
-        np.bitwise_or.at(cells, cell, bits)
-    filled = np.array([np.mean(cells >> cells.dtype.type(i) & cells.dtype.type(1)) for i in range(len(languages))])
+        np.bitwise_or.at(cells.reshape(-1), (plane << CELL_BITS) + cell, bits)
+    filled = np.array([np.mean(_claims(cells[i // PLANE_LANGUAGES], i)) for i in range(len(languages))])
     return LanguageFilter(languages, cells, filled ** len(PROBES))
 
 
@@ -121,15 +121,19 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _hits(data: np.ndarray, offsets: np.ndarray, cells: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
     """Per language and row, the n-grams found; and the n-grams of each row."""
     first, second = _probe(_grams(data))
-    found = np.zeros(len(data) + 1, cells.dtype)
-    found[:len(first)] = cells[first] & cells[second]
     n = np.maximum(np.diff(offsets) - GRAM_BYTES + 1, 0)
-    for j in range(1, GRAM_BYTES):
-        found[np.maximum(offsets[1:] - j, 0)] = 0
-    one = cells.dtype.type(1)
     full = np.diff(offsets) > 0
     hits = np.zeros((languages, len(n)), np.int64)
-    for i in range(languages):
-        if full.any():
-            hits[i, full] = np.add.reduceat(found >> cells.dtype.type(i) & one, offsets[:-1][full], dtype=np.int64)
+    for plane, masks in enumerate(cells if full.any() else ()):
+        found = np.zeros(len(data) + 1, cells.dtype)
+        found[:len(first)] = masks[first] & masks[second]
+        for j in range(1, GRAM_BYTES):
+            found[np.maximum(offsets[1:] - j, 0)] = 0
+        for i in range(plane * PLANE_LANGUAGES, min(languages, (plane + 1) * PLANE_LANGUAGES)):
+            hits[i, full] = np.add.reduceat(_claims(found, i), offsets[:-1][full], dtype=np.int64)
     return hits, n
+
+
+def _claims(masks: np.ndarray, language: int) -> np.ndarray:
+    """1 where a mask of the language's plane has its bit, else 0."""
+    return masks >> masks.dtype.type(language % PLANE_LANGUAGES) & masks.dtype.type(1)
