@@ -44,8 +44,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
     pivots = _matrix([r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()])
     cells = staged(rows.mapInArrow(_nearest(pivots), "vec_id long, query boolean, vector array<double>, cell int, "
                                                      "radius double, norm double"), "vector-cells")
-    summary = cells.groupBy("cell").agg(F.count("*").alias("n"), F.max("radius").alias("radius"), F.max("norm").alias("norm"),
-                                        F.max(F.when(F.col("query"), F.col("radius"))).alias("query_radius")).toPandas()
+    by_id = cells.groupBy("cell", "vec_id").agg(F.count("*").alias("n"), F.max("radius").alias("radius"), F.max("norm").alias("norm"),
+                                                F.max(F.when(F.col("query"), F.col("radius"))).alias("query_radius"))
+    summary = by_id.groupBy("cell").agg(F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("others"),
+                                        *[F.max(c).alias(c) for c in ("radius", "norm", "query_radius")]).toPandas()
     largest = max(summary["n"], default=0)
     needed = vectors.sparkSession.createDataFrame(_needed(summary, pivots, k), "cell int, reach int")
     data = _blocks(cells, DATA_BLOCK, largest).join(F.broadcast(needed), "cell").select("reach", "ids", "vectors")
@@ -89,6 +91,8 @@ def _needed(summary, pivots: np.ndarray, k: int) -> list[tuple[int, int]]:
 
     With q = p + d and x = r + e for pivots p and r, the product q.x differs
     from p.r by p.e + d.x, so by |p| * radius + query radius * norm at most.
+    A query cannot use the rows that have its own id, so of each cell only as
+    many count as remain without its most frequent id.
     """
     own = pivots[summary["cell"]]
     near = _products(own, own)
@@ -98,7 +102,7 @@ def _needed(summary, pivots: np.ndarray, k: int) -> list[tuple[int, int]]:
     for i in np.flatnonzero(summary["query_radius"].notna()):
         low, high = near[i] - slack[i], near[i] + slack[i]
         order = np.argsort(-low)
-        enough = np.searchsorted(np.cumsum(summary["n"].to_numpy()[order]), k + 1)
+        enough = np.searchsorted(np.cumsum(summary["others"].to_numpy()[order]), k)
         least = low[order[enough]] if enough < len(order) else -np.inf
         pairs += [(int(summary["cell"][j]), int(summary["cell"][i])) for j in np.flatnonzero(high >= least)]
     return pairs
