@@ -147,3 +147,18 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
             sets.append(short[n][begin:begin + 1] if n else runs[:0])
     pointers = np.concatenate([[0], np.cumsum([len(s) for s in sets], dtype=np.int64)])
     return np.concatenate(sets) if sets else runs[:0], pointers
+
+
+def joined_words(words: Words, keep: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes and row offsets of the kept words, joined by single spaces."""
+    start, length = words.start[keep], (words.end - words.start)[keep]
+    last = np.cumsum(kept)[kept > 0] - 1
+    spaces = np.ones(len(start), np.int64)
+    spaces[last] = 0
+    ends = np.cumsum(length + spaces)
+    text = np.full(ends[-1] if len(ends) else 0, ord(" "), np.uint8)
+    begins = ends - length - spaces
+    within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    text[np.repeat(begins, length) + within] = words.data[np.repeat(start, length) + within]
+    row_ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(kept)])]
+    return text, row_ends

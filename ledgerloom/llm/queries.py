@@ -6,14 +6,16 @@ rows: ids, counts, and digests in place of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.session import new_state_dir
 from ledgerloom.sources.tables import read_parquet_table
 
-from . import (decontamination, language_id, line_dedup, mixing, near_duplicates, repeated_passages, secret_scan,
-               sharding, vector_search, warc)
+from . import (decontamination, language_id, line_dedup, mixing, near_duplicates, piece_tokens, repeated_passages,
+               secret_scan, sharding, vector_search, warc)
 from .storage import staged
 
 SHARDS = 24
@@ -98,3 +100,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
                           F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of each document, and the text they decode to. The
+    environment variable TOKENIZER_DIR names the folder of the model."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = piece_tokens.encode_texts(read_parquet_table(spark, folder, "documents"), model_file)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2(piece_tokens.decoded(encoded, "ids", model_file), 256).alias("decoded_sha256"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .hashing import U64, Words, byte_table, chain, find_words, mix, starts_within, text_slices
+from .hashing import U64, Words, byte_table, chain, find_words, joined_words, mix, starts_within, text_slices
 
 WINDOW_WORDS, RUN_WORDS = 13, 5
 SKETCH_ROWS = 2
@@ -168,23 +168,8 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.subtract.at(covers, hits + WINDOW_WORDS, 1)
             keep = np.cumsum(covers)[:-1] == 0
             kept = np.add.reduceat(np.append(keep, False), words.first[:-1], dtype=np.int64) * (counts > 0)
-            text, ends = _joined(words, keep, kept)
+            text, ends = joined_words(words, keep, kept)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id")[lo:lo + n_rows], pa.array(counts, pa.int64()), pa.array(counts - kept, pa.int64()),
                 pa.StringArray.from_buffers(n_rows, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text)),
             ], ["doc_id", "n_words", "n_removed", "text"])
-
-
-def _joined(words: Words, keep: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes and row offsets of the kept words, joined by single spaces."""
-    start, length = words.start[keep], (words.end - words.start)[keep]
-    last = np.cumsum(kept)[kept > 0] - 1
-    spaces = np.ones(len(start), np.int64)
-    spaces[last] = 0
-    ends = np.cumsum(length + spaces)
-    text = np.full(ends[-1] if len(ends) else 0, ord(" "), np.uint8)
-    begins = ends - length - spaces
-    within = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    text[np.repeat(begins, length) + within] = words.data[np.repeat(start, length) + within]
-    row_ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(kept)])]
-    return text, row_ends
