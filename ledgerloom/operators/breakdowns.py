@@ -67,13 +67,13 @@ def top_skus_per_workspace(usage: DataFrame, prices: DataFrame, k: int = 3) -> D
     """The ``k`` costliest SKUs of each workspace in US dollars, ties kept.
 
     rank = 1 + number of the workspace's SKUs with strictly greater
-    unrounded cost, so equal costs share a rank.
+    unrounded cost, so equal costs share a rank. SKUs without any quantity
+    have a null cost and come after all others.
     """
     per_sku = (usd_priced_usage(usage, prices).where(F.col("workspace_id").isNotNull())
                .groupBy("workspace_id", "sku_name").agg(_sum_cost().alias("_c")))
     by_cost = Window.partitionBy("workspace_id").orderBy(F.col("_c").desc_nulls_last())
-    ranked = per_sku.withColumn(
-        "rank", F.when(F.col("_c").isNull(), F.lit(1)).otherwise(F.rank().over(by_cost)).cast("int"))
+    ranked = per_sku.withColumn("rank", F.rank().over(by_cost).cast("int"))
     return (ranked.where(F.col("rank") <= k)
             .select("workspace_id", "sku_name", "rank", round_money("_c").alias("cost")))
 
@@ -348,3 +348,27 @@ def cost_report_repricing_gap(usage: DataFrame, prices: DataFrame) -> DataFrame:
     return (report.join(at_use, on=keys, how="full_outer")
             .select(*keys, round_money(r).alias("report_cost"),
                     round_money(t).alias("time_of_use_cost"), round_money(r - t).alias("gap")))
+
+
+def shared_cost_allocation(usage: DataFrame, prices: DataFrame, key: str = "team") -> DataFrame:
+    """All USD cost charged to teams, untagged cost included.
+
+    ``direct_cost`` is the cost of rows tagged with a team, split equally if a
+    row has several. The cost of a workspace's untagged rows is shared among its
+    teams with positive direct cost, in proportion to it. Where there are none,
+    it stays in a row without a team, so that ``total_cost`` adds up to the
+    total USD cost. Usage without a workspace is a workspace of its own.
+    """
+    # Equal tag lists are parsed once.
+    by_tags = usd_priced_usage(usage, prices).groupBy("workspace_id", "custom_tags").agg(
+        F.coalesce(_sum_cost(), F.lit(0)).cast("double").alias("_c"))
+    teams = by_tags.withColumn("_teams", F.coalesce(team_values(F.col("custom_tags"), key), F.array().cast("array<string>")))
+    parts = teams.select("workspace_id", F.explode_outer("_teams").alias("team"), (F.col("_c") / F.greatest(F.size("_teams"), F.lit(1))).alias("_c"))
+    direct = parts.groupBy("workspace_id", "team").agg(F.sum("_c").alias("_c"))
+    workspace, tagged = Window.partitionBy("workspace_id"), F.col("team").isNotNull()
+    base = F.coalesce(F.sum(F.when(tagged & (F.col("_c") > 0), F.col("_c"))).over(workspace), F.lit(0.0))
+    untagged = F.coalesce(F.sum(F.when(~tagged, F.col("_c"))).over(workspace), F.lit(0.0))
+    rows = direct.withColumn("_base", base).withColumn("_untagged", untagged).where(tagged | (F.col("_base") == 0))
+    own = F.when(tagged, F.col("_c")).otherwise(0.0)
+    shared = F.when(~tagged, F.col("_untagged")).when((F.col("_base") > 0) & (F.col("_c") > 0), F.col("_untagged") * (F.col("_c") / F.col("_base"))).otherwise(0.0)
+    return rows.select("workspace_id", "team", own.alias("direct_cost"), shared.alias("shared_cost"), (own + shared).alias("total_cost"))

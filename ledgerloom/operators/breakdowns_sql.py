@@ -40,8 +40,8 @@ TOP_SKUS_PER_WORKSPACE_SQL = "WITH " + PRICED_CTE + f""",
 c AS (SELECT workspace_id, sku_name, sum(usage_cost) AS c FROM priced
       WHERE currency_code = 'USD' AND workspace_id IS NOT NULL GROUP BY workspace_id, sku_name),
 r AS (SELECT a.workspace_id, a.sku_name, a.c,
-             CAST(1 + (SELECT count(*) FROM c b WHERE b.workspace_id = a.workspace_id AND b.c > a.c)
-                  AS INTEGER) AS rank
+             CAST(1 + (SELECT count(*) FROM c b WHERE b.workspace_id = a.workspace_id
+                       AND (b.c > a.c OR (a.c IS NULL AND b.c IS NOT NULL))) AS INTEGER) AS rank
       FROM c a)
 SELECT workspace_id, sku_name, rank, {_r2('c')} AS cost FROM r WHERE rank <= 3
 """
@@ -265,3 +265,26 @@ SELECT coalesce(r.workspace_id, t.workspace_id) AS workspace_id,
        {_r2('coalesce(r.c, 0) - coalesce(t.c, 0)')} AS gap
 FROM r FULL OUTER JOIN t ON r.workspace_id = t.workspace_id AND r.week_start = t.week_start
 """
+
+SHARED_COST_ALLOCATION_SQL = "WITH " + PRICED_CTE + f""",
+p AS (SELECT row_number() OVER () AS rid, workspace_id, custom_tags, coalesce(usage_cost, 0)::DOUBLE AS c
+      FROM priced WHERE currency_code = 'USD'),
+tags AS (SELECT rid, unnest(custom_tags) AS t FROM p),
+teams AS (
+  SELECT DISTINCT rid, {_CLEAN.format(x="substr(t, strpos(t, '=') + 1)")} AS team
+  FROM tags
+  WHERE t IS NOT NULL AND strpos(t, '=') > 0
+    AND {_CLEAN.format(x="substr(t, 1, strpos(t, '=') - 1)")} = 'team'),
+n AS (SELECT rid, count(*) AS n FROM teams GROUP BY rid),
+d AS (SELECT workspace_id, team, sum(c / n) AS c FROM p JOIN n USING (rid) JOIN teams USING (rid) GROUP BY ALL),
+u AS (SELECT workspace_id, sum(c) AS c FROM p WHERE rid NOT IN (SELECT rid FROM n) GROUP BY ALL),
+b AS (SELECT workspace_id, sum(c) AS c FROM d WHERE c > 0 GROUP BY ALL),
+r AS (SELECT d.workspace_id, d.team, d.c AS direct_cost,
+             CASE WHEN d.c > 0 THEN coalesce(u.c, 0) * d.c / b.c ELSE 0 END AS shared_cost
+      FROM d LEFT JOIN u ON d.workspace_id IS NOT DISTINCT FROM u.workspace_id
+             LEFT JOIN b ON d.workspace_id IS NOT DISTINCT FROM b.workspace_id
+      UNION ALL
+      SELECT u.workspace_id, NULL, 0, u.c FROM u
+      WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.workspace_id IS NOT DISTINCT FROM u.workspace_id))
+SELECT workspace_id, team, direct_cost, shared_cost, direct_cost + shared_cost AS total_cost FROM r
+"""

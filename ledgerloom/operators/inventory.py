@@ -9,6 +9,8 @@ data moves, at the scale of the listing rather than of the data.
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,8 +133,9 @@ def schema_drift(columns: DataFrame) -> DataFrame:
     """Columns added, dropped or retyped in a source since its copy.
 
     Each side of a table is taken at its latest capture. Names match after
-    trimming and lower-casing; types compare lower-cased (the greatest type
-    when a side lists one name twice). Every step is a grouped aggregation
+    trimming and lower-casing; types compare lower-cased. If a side lists one
+    name with several types, its type is all of them, sorted and joined by
+    `` | ``. Every step is a grouped aggregation
     or a join to one, never a window over a table's rows, so a table with a
     huge number of columns is combined map-side rather than held by one
     task.
@@ -142,9 +145,13 @@ def schema_drift(columns: DataFrame) -> DataFrame:
             .select("table_id", "side", F.lower(trimmed(F.col("column_name"))).alias("column_name"),
                     F.lower(F.col("data_type")).alias("data_type")))
     is_src, is_tgt = F.col("side") == "source", F.col("side") == "target"
+
+    def types(of_side: Column) -> Column:
+        found = F.array_sort(F.collect_set(F.when(of_side, F.col("data_type"))))
+        return F.when(F.size(found) > 0, F.array_join(found, " | "))
+
     per_column = (snap.groupBy("table_id", "column_name")
-                  .agg(F.max(F.when(is_src, F.col("data_type"))).alias("source_type"),
-                       F.max(F.when(is_tgt, F.col("data_type"))).alias("target_type"),
+                  .agg(types(is_src).alias("source_type"), types(is_tgt).alias("target_type"),
                        F.max(is_src).alias("_in_src"), F.max(is_tgt).alias("_in_tgt")))
     both_sides = (latest.groupBy("table_id").agg(F.count_distinct("side").alias("_sides"))
                   .where(F.col("_sides") == 2).select("table_id"))
@@ -154,3 +161,48 @@ def schema_drift(columns: DataFrame) -> DataFrame:
     return (per_column.join(both_sides, on="table_id", how="left_semi")
             .withColumn("change", change).where(F.col("change").isNotNull())
             .select("table_id", "column_name", "change", "source_type", "target_type"))
+
+
+# A managed Parquet table refuses column names with one of these.
+REFUSED_CHARACTERS = r"[ ,;{}()\n\t=]"
+
+
+def uncopyable_columns(columns: DataFrame) -> DataFrame:
+    """Source columns that would make the copy of their table fail.
+
+    Of each table the latest source capture counts, names taken as they are.
+    ``problems`` lists ``character`` (a character that managed tables refuse in
+    names) and ``duplicate`` (another column differs only by case).
+    """
+    source = columns.where("side = 'source'")
+    latest = source.groupBy("table_id").agg(F.max("captured_at").alias("captured_at"))
+    names = source.join(latest, ["table_id", "captured_at"], "left_semi").select("table_id", "column_name").distinct()
+    twins = names.groupBy("table_id", F.lower("column_name").alias("_folded")).agg(F.collect_list("column_name").alias("_names"))
+    checked = twins.select("table_id", F.explode("_names").alias("column_name"), (F.size("_names") > 1).alias("_twin"))
+    problems = F.array_compact(F.array(F.when(F.col("column_name").rlike(REFUSED_CHARACTERS), "character"), F.when(F.col("_twin"), "duplicate")))
+    return checked.select("table_id", "column_name", problems.alias("problems")).where(F.size("problems") > 0)
+
+
+def balanced_copy_batches(tables: DataFrame, source_catalog: str, workers: int = 4) -> DataFrame:
+    """The tables of a catalog copy, dealt to ``workers`` with about equal rows.
+
+    ``table_rows`` is the estimate of the listing, or the mean of the others
+    where that is missing or negative. Tables go from the largest to the
+    smallest, each to the worker with the fewest rows so far, so no worker has
+    more rows than the least loaded one plus its own smallest table. Equal
+    tables go by ``table_id``: the order of the listing doesn't matter. Ids and
+    sizes pass through the driver, as the names do when the catalog is copied.
+    """
+    ids = catalog_copy_plan(tables, source_catalog, source_catalog).select("table_id")
+    listed = tables.join(ids, "table_id", "left_semi").select(
+        "table_id", "table_schema", "table_name", F.when(F.col("estimated_rows") >= 0, F.col("estimated_rows")).alias("_known"))
+    total, known = listed.agg(F.sum(F.col("_known").cast("decimal(38,0)")), F.count("_known")).first()
+    mean = int(total) // known if known else 0
+    sized = listed.select("table_id", "table_schema", "table_name", F.coalesce("_known", F.lit(mean).cast("long")).alias("table_rows"))
+    loads = [(0, worker) for worker in range(1, workers + 1)]
+    dealt = []
+    for table_id, rows in sized.select("table_id", "table_rows").orderBy(F.desc("table_rows"), "table_id").toLocalIterator():
+        load, worker = loads[0]
+        heapq.heapreplace(loads, (load + rows, worker))
+        dealt.append((table_id, worker))
+    return sized.join(tables.sparkSession.createDataFrame(dealt, "table_id long, batch int"), "table_id")

@@ -158,10 +158,10 @@ snap AS (SELECT DISTINCT c.table_id, c.side,
          FROM table_columns c JOIN latest l
            ON c.table_id = l.table_id AND c.side = l.side AND c.captured_at = l.m),
 both_sides AS (SELECT table_id FROM snap GROUP BY table_id HAVING count(DISTINCT side) = 2),
-s AS (SELECT table_id, column_name, data_type AS source_type FROM snap
-      WHERE side = 'source' AND table_id IN (SELECT table_id FROM both_sides)),
-t AS (SELECT table_id, column_name, data_type AS target_type FROM snap
-      WHERE side = 'target' AND table_id IN (SELECT table_id FROM both_sides)),
+s AS (SELECT table_id, column_name, string_agg(data_type, ' | ' ORDER BY data_type) AS source_type FROM snap
+      WHERE side = 'source' AND table_id IN (SELECT table_id FROM both_sides) GROUP BY 1, 2),
+t AS (SELECT table_id, column_name, string_agg(data_type, ' | ' ORDER BY data_type) AS target_type FROM snap
+      WHERE side = 'target' AND table_id IN (SELECT table_id FROM both_sides) GROUP BY 1, 2),
 j AS (SELECT coalesce(s.table_id, t.table_id) AS table_id,
              coalesce(s.column_name, t.column_name) AS column_name, source_type, target_type
       FROM s FULL OUTER JOIN t ON s.table_id = t.table_id AND s.column_name = t.column_name)
@@ -239,3 +239,15 @@ SELECT f.*,
           AND e.event_time > f.last_failed_at) > 0 AS recovered
 FROM f
 """
+
+UNCOPYABLE_COLUMNS_SQL = r"""
+WITH c AS (SELECT DISTINCT table_id, column_name FROM table_columns a
+           WHERE side = 'source' AND captured_at = (SELECT max(captured_at) FROM table_columns b
+                                                    WHERE b.side = 'source' AND b.table_id = a.table_id)),
+p AS (SELECT table_id, column_name,
+             list_filter([CASE WHEN regexp_matches(column_name, '[ ,;{}()\n\t=]') THEN 'character' END,
+                          CASE WHEN count(*) OVER (PARTITION BY table_id, lower(column_name)) > 1 THEN 'duplicate' END],
+                         lambda x: x IS NOT NULL) AS problems
+      FROM c)
+SELECT table_id, column_name, problems FROM p WHERE len(problems) > 0
+"""

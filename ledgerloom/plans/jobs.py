@@ -14,6 +14,8 @@ tables as an uninterrupted run:
   a ledger of merged records makes replays change nothing.
 * ``ingest_usage_records`` - reads raw files with the declared schema,
   quarantines invalid rows with reasons, writes a clean de-duplicated table.
+* ``write_repaired_manifest``, ``write_accepted_manifest`` - a copy manifest
+  made fit for a run, and the entries set aside.
 
 Partition replacement uses Spark's dynamic partition overwrite, which
 replaces exactly the partitions present in the written data.
@@ -30,8 +32,10 @@ from pyspark.sql import types as T
 
 from ..functions.money import TOTAL_QUANTITY
 from ..functions.schedule import as_timestamp, explode_report_runs, parse_datetime, utc_text, weekly_runs
+from ..operators import inventory, manifest_repair
 from ..operators.cost import report_rows, usage_totals, workspace_usage
 from ..operators.pricing import price_usage
+from ..session import materialize
 from ..sources.schemas import USAGE_RECORDS
 
 REPORT_TABLE_SCHEMA = T.StructType([
@@ -145,8 +149,9 @@ def incremental_usage_load(spark: SparkSession, usage: DataFrame, folder: str,
     to ``through`` (an arrival time; ``None`` means everything), to the
     table at ``<folder>/usage``. Returns the table read back.
 
-    Only rows with ``ingestion_time`` after the recorded progress are read
-    (a filter pushed into the scan). Re-delivered copies collapse, and rows
+    Only rows with ``ingestion_time`` from the recorded progress on are read
+    (a filter pushed into the scan); that very time is read again, since more
+    records with it can arrive after a run. Re-delivered copies collapse, and rows
     already appended by an attempt that stopped before recording progress
     are skipped by an anti join against the table's rows of the same
     arrival range only. Progress is recorded after the append commits.
@@ -155,7 +160,7 @@ def incremental_usage_load(spark: SparkSession, usage: DataFrame, folder: str,
     start = loaded_through(spark, folder)
     batch = usage.select(*LOAD_COLUMNS)
     if start is not None:
-        batch = batch.where(F.col("ingestion_time") > as_timestamp(start))
+        batch = batch.where(F.col("ingestion_time") >= as_timestamp(start))
     if through is not None:
         batch = batch.where(F.col("ingestion_time") <= as_timestamp(through))
     # The arrival mark is observed on the rows read, during the append,
@@ -166,7 +171,7 @@ def incremental_usage_load(spark: SparkSession, usage: DataFrame, folder: str,
     if _exists(spark, table_path):
         landed = spark.read.parquet(table_path).select("record_id", "ingestion_time")
         if start is not None:
-            landed = landed.where(F.col("ingestion_time") > as_timestamp(start))
+            landed = landed.where(F.col("ingestion_time") >= as_timestamp(start))
         batch = batch.join(landed.select("record_id"), on="record_id", how="left_anti")
     batch.write.mode("append").parquet(table_path)
     # Progress is what was read, not what was asked for: rows up to ``through`` may still arrive.
@@ -300,3 +305,27 @@ def ingest_usage_records(spark: SparkSession, raw_path: str, folder: str) -> Dat
     (checked.where(F.size("reasons") == 0).drop("reasons").dropDuplicates(["record_id"])
      .write.mode("overwrite").parquet(clean_path))
     return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+
+
+# ------------------------------------------------------------ copy manifests
+
+def write_repaired_manifest(spark: SparkSession, manifest: DataFrame, tables: DataFrame, folder: str) -> DataFrame:
+    """Write ``<folder>/manifest``, the manifest with its broken names put right,
+    and ``<folder>/quarantine``, the entries for which no listed table is near
+    enough. Returns the suggestions (see ``manifest_repair.repair_manifest``)."""
+    repairs = materialize(manifest_repair.repair_manifest(manifest, tables))
+    repaired, lost = manifest_repair.corrected_manifest(manifest, repairs)
+    repaired.write.mode("errorifexists").parquet(os.path.join(folder, "manifest"))
+    lost.write.mode("errorifexists").parquet(os.path.join(folder, "quarantine"))
+    return repairs
+
+
+def write_accepted_manifest(spark: SparkSession, manifest: DataFrame, tables: DataFrame, folder: str) -> DataFrame:
+    """Write ``<folder>/manifest``, the entries that a copy can take as they are,
+    and ``<folder>/quarantine``, the flagged ones with their ``issues``. Returns
+    the issues (see ``inventory.manifest_validation``)."""
+    issues = materialize(inventory.manifest_validation(manifest, tables))
+    entries = inventory.distinct_entries(manifest)
+    entries.join(issues, "entry_id", "left_anti").select(manifest.columns).write.mode("errorifexists").parquet(os.path.join(folder, "manifest"))
+    entries.join(issues.select("entry_id", "issues"), "entry_id").write.mode("errorifexists").parquet(os.path.join(folder, "quarantine"))
+    return issues

@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterable
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 
 from ..sources.catalog import CatalogBinding
 from ..sources.sinks import TableName, clone_table, overwrite_table
+from ..sources.versions import replace_version
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("source_catalog", T.StringType()),
@@ -152,15 +154,18 @@ def clone_catalog(spark: SparkSession, source: CatalogBinding, target: CatalogBi
 
 
 def copy_table(spark: SparkSession, source_ident: str, target: TableName,
-               fmt: str = "parquet", read_options: dict | None = None) -> int:
+               fmt: str = "parquet", read_options: dict | None = None, keep_versions: bool = False) -> int:
     """Read a whole table and create or replace the target with its rows and
-    schema. ``read_options`` reach the source reader (for example the
+    schema; with ``keep_versions`` in one atomic step that can be undone (see
+    ``sources.versions``). ``read_options`` reach the source reader (for example the
     ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions``
-    split of a JDBC table, so that a foreign table is read in parallel)."""
-    reader = spark.read
-    if read_options:
-        reader = reader.options(**read_options)
-    return overwrite_table(reader.table(source_ident), target, fmt=fmt)
+    split of a JDBC table, so that a foreign table is read in parallel).
+    ``predicates`` among them is a list of SQL conditions that share out the
+    rows; each part is then read with its own filter, pushed to the source."""
+    options = dict(read_options or {})
+    predicates = options.pop("predicates", None) or ["true"]
+    rows = reduce(DataFrame.unionAll, [spark.read.options(**options).table(source_ident).where(p) for p in predicates])
+    return (replace_version if keep_versions else overwrite_table)(rows, target, fmt=fmt)
 
 
 def check_targets(pairs: list[tuple[str, str, str, str]], source: CatalogBinding,
@@ -183,7 +188,8 @@ def check_targets(pairs: list[tuple[str, str, str, str]], source: CatalogBinding
 def copy_catalog(spark: SparkSession, source: CatalogBinding, target: CatalogBinding,
                  exclude_schemas: Iterable[str] = EXCLUDED_SCHEMAS, fmt: str = "parquet",
                  parallelism: int = 4,
-                 read_options: dict | Callable[[str, str], dict | None] | None = None) -> DataFrame:
+                 read_options: dict | Callable[[str, str], dict | None] | None = None,
+                 keep_versions: bool = False) -> DataFrame:
     """Copy every table of a foreign or shared catalog into a managed one.
 
     Target schema names replace backslashes with ``_``; ``information_schema``
@@ -195,6 +201,8 @@ def copy_catalog(spark: SparkSession, source: CatalogBinding, target: CatalogBin
     ``read_options`` go to the reader of every table, or are a function of
     the source schema and table that gives each table its own, for example
     the split column that lets a large foreign table be read in parallel.
+    With ``keep_versions`` each target is replaced in one atomic step, and
+    its earlier versions can be read and restored.
     """
     report = Report()
     plan = _listed_tables(spark, source, report, target, rename_schema, exclude_schemas)
@@ -210,7 +218,7 @@ def copy_catalog(spark: SparkSession, source: CatalogBinding, target: CatalogBin
         try:
             options = read_options(s_schema, table) if callable(read_options) else read_options
             rows = copy_table(spark, source.table_ident(s_schema, table),
-                              _target(target, t_schema, table), fmt, options)
+                              _target(target, t_schema, table), fmt, options, keep_versions)
             return Outcome(source.name, s_schema, table, target.name, t_schema, "copied", rows)
         except Exception as exc:
             return Outcome(source.name, s_schema, table, target.name, t_schema, "failed", None,
@@ -260,6 +268,8 @@ class ManifestEntry:
     source_schema: str
     table_name: str
     target_catalog: str | None
+    # Where it differs from the source schema.
+    target_schema: str | None = None
 
 
 def manifest_entries(manifest: DataFrame, manifest_name: str) -> list[ManifestEntry]:
@@ -326,18 +336,18 @@ def copy_tables(spark: SparkSession, entries: list[ManifestEntry],
         source = resolve(catalog)
         rows, failed = [], False
         for e in groups[key]:
-            base = (e.entry_id, e.source_catalog, e.source_schema, e.table_name, e.target_catalog,
-                    e.source_schema)
+            goal = e.target_schema or schema
+            base = (e.entry_id, e.source_catalog, e.source_schema, e.table_name, e.target_catalog, goal)
             if failed:
                 rows.append(base + ("skipped", None, None))
                 continue
             try:
                 target = resolve(e.target_catalog)
-                create_target_schema(target, e.target_catalog, schema)
+                create_target_schema(target, e.target_catalog, goal)
                 if not source.table_exists(spark, schema, e.table_name):
                     raise LookupError(f"table {catalog}.{schema}.{e.table_name} does not exist")
                 count = copy_table(spark, source.table_ident(schema, e.table_name),
-                                   _target(target, schema, e.table_name), fmt)
+                                   _target(target, goal, e.table_name), fmt)
                 rows.append(base + ("copied", count, None))
             except Exception as exc:
                 failed = True
@@ -348,7 +358,7 @@ def copy_tables(spark: SparkSession, entries: list[ManifestEntry],
     shared_target = False
     for key, group in groups.items():
         for e in group:
-            t = (e.target_catalog, e.source_schema.lower(), e.table_name.lower())
+            t = (e.target_catalog, (e.target_schema or e.source_schema).lower(), e.table_name.lower())
             if targets.setdefault(t, key) != key:
                 shared_target = True
     workers = 1 if shared_target else max(1, parallelism)
@@ -357,6 +367,22 @@ def copy_tables(spark: SparkSession, entries: list[ManifestEntry],
     return spark.createDataFrame(rows, MANIFEST_REPORT_SCHEMA)
 
 
+def resume_copy(spark: SparkSession, plan: DataFrame, resolve: Callable[[str], CatalogBinding],
+                fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
+    """Copy the tables that stopped runs left unfinished, each once.
+
+    ``plan`` is that of ``replication_log.resume_copy_plan``. Tables go to the
+    catalog and schema that their run had, under the rules of ``copy_tables``.
+    Tables that are no longer listed can't be copied and are left out; their
+    ``table_catalog`` in the plan is null. ``entry_id`` in the report is the
+    table's id.
+    """
+    names = ["table_id", "table_catalog", "table_schema", "table_name", "target_catalog", "target_schema"]
+    rows = plan.where("table_catalog is not null").select(names).distinct().orderBy(names).collect()
+    entries = [ManifestEntry(r[0], i, r[1], r[2], r[3], r[4], r[5]) for i, r in enumerate(rows)]
+    return copy_tables(spark, entries, resolve, fmt, parallelism)
+
+
 # ------------------------------------------------------------ verification
 
 VERIFY_SCHEMA = T.StructType([

@@ -12,14 +12,16 @@ reproducible; the library functions themselves default to the current time.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import (breakdowns, cost, intervals, inventory, modeling, pricing, quality,
+from .operators import (breakdowns, cost, intervals, inventory, modeling, pricing, profiles, quality,
                         replication_log, sketches)
 from .plans import jobs
 from .session import new_state_dir, use_utc
-from .sources.tables import TableFolder, table_path
+from .sources.tables import ALL_TABLES, TableFolder, table_path
 
 REPORT_AS_OF = dt.datetime(2024, 3, 29, 6, 0, 0)
 BACKFILL_FIRST_RUN = dt.datetime(2024, 1, 5, 6, 0, 0)
@@ -229,9 +231,9 @@ def catalog_inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def manifest_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Manifest entries flagged before a copy run."""
+    """Manifest entries flagged before a copy run, and put in quarantine."""
     t = _tables(spark, folder)
-    return inventory.manifest_validation(t["copy_manifest"], t["catalog_tables"])
+    return jobs.write_accepted_manifest(spark, t["copy_manifest"], t["catalog_tables"], new_state_dir(spark, "manifest"))
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,3 +355,32 @@ def copy_throughput_by_table_size(spark: SparkSession, folder: str) -> DataFrame
 def copy_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Failed copies per job and table, and whether a later copy succeeded."""
     return replication_log.copy_retry_outcomes(_tables(spark, folder)["copy_events"])
+
+
+def repair_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed table that each broken manifest entry most likely means."""
+    t = _tables(spark, folder)
+    return jobs.write_repaired_manifest(spark, t["copy_manifest"], t["catalog_tables"], new_state_dir(spark, "manifest"))
+
+
+def profile_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of every table: rows, nulls, distinct values, least and greatest value."""
+    t = _tables(spark, folder)
+    return reduce(DataFrame.unionAll, [
+        profiles.profile_columns(t[name]).select(F.lit(name).alias("table_name"), "*") for name in ALL_TABLES])
+
+
+def balanced_copy_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables of one catalog dealt to four copy workers."""
+    return inventory.balanced_copy_batches(_tables(spark, folder)["catalog_tables"], PLAN_SOURCE_CATALOG)
+
+
+def uncopyable_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Source columns whose names would make a copy fail."""
+    return inventory.uncopyable_columns(_tables(spark, folder)["table_columns"])
+
+
+def shared_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """All USD cost charged to teams, untagged cost shared among them."""
+    t = _tables(spark, folder)
+    return breakdowns.shared_cost_allocation(t.usage, t.prices)

@@ -73,6 +73,8 @@ CASES = {
     "catalog_inventory_summary": (runners.catalog_inventory_summary, r.CATALOG_INVENTORY_SUMMARY_SQL),
     "manifest_validation": (runners.manifest_validation, r.MANIFEST_VALIDATION_SQL),
     "schema_drift": (runners.schema_drift, r.SCHEMA_DRIFT_SQL),
+    "shared_cost_allocation": (runners.shared_cost_allocation, b.SHARED_COST_ALLOCATION_SQL),
+    "uncopyable_columns": (runners.uncopyable_columns, r.UNCOPYABLE_COLUMNS_SQL),
 }
 
 

@@ -1,5 +1,7 @@
 """Replication jobs on small tables built by the tests."""
 
+import os
+import tempfile
 import uuid
 
 import pytest
@@ -122,9 +124,9 @@ def test_copy_catalog_gives_each_table_its_own_read_options(spark, monkeypatch):
     src = _source_with_tables(spark, "src", {"sales": {"orders": one, "customer": one}})
     used, copy = {}, replicate.copy_table
 
-    def recorded(spark, ident, target, fmt, read_options):
+    def recorded(spark, ident, target, fmt, read_options, keep_versions):
         used[ident] = read_options
-        return copy(spark, ident, target, fmt, read_options)
+        return copy(spark, ident, target, fmt, read_options, keep_versions)
 
     monkeypatch.setattr(replicate, "copy_table", recorded)
     report = replicate.copy_catalog(spark, src, _binding("dst"), read_options=lambda schema, table: (
@@ -146,20 +148,18 @@ def test_copy_catalog_rejects_colliding_targets_before_writing(spark):
 def test_clone_catalog_stops_at_first_failure(spark):
     good = spark.createDataFrame([(1,)], "id int")
     src = _source_with_tables(spark, "csrc", {"a": {"t1": good, "t2": good}})
-    # Made-up failure for the test: an external table whose files are gone.
-    bad = src.table_ident("a", "t2")
+    # Made-up failure for the test: an external table whose file is not a Parquet file.
+    bad, path = src.table_ident("a", "t2"), tempfile.mkdtemp(prefix="ledgerloom-bad-", dir="/tmp")
+    with open(os.path.join(path, "part.parquet"), "w") as file:
+        file.write("not a Parquet file")
     spark.sql(f"DROP TABLE {bad}")
-    spark.sql(f"CREATE TABLE {bad} (id INT) USING json LOCATION '/nonexistent/{uuid.uuid4().hex}'")
+    spark.sql(f"CREATE TABLE {bad} (id INT) USING parquet LOCATION '{path}'")
     spark.sql(f"CREATE TABLE {src.table_ident('a', 't3')} (id INT) USING parquet")
     dst = _binding("cdst")
-    try:
-        report = replicate.clone_catalog(spark, src, dst)
-        statuses = {r.table_name: r.status for r in report.collect()}
-        assert statuses == {"t1": "copied", "t2": "copied", "t3": "copied"}
-    except replicate.ReplicationError as err:
-        rows = {r.table_name: r.status for r in err.report.collect()}
-        assert rows["t1"] == "copied" and rows["t2"] == "failed" and "t3" not in rows
-        assert _rows(spark, dst.table_ident("a", "t1")) == [(1,)]
+    with pytest.raises(replicate.ReplicationError) as stopped:
+        replicate.clone_catalog(spark, src, dst)
+    assert [(r.table_name, r.status) for r in stopped.value.report.collect()] == [("t1", "copied"), ("t2", "failed")]
+    assert _rows(spark, dst.table_ident("a", "t1")) == [(1,)] and dst.list_tables(spark, "a") == ["t1"]
 
 
 def test_copy_tables_follows_manifest_policy(spark):

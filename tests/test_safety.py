@@ -28,6 +28,16 @@ def test_rows_arriving_before_the_asked_time_are_not_skipped(spark, sf001):
     assert loaded.count() == usage.select("record_id").distinct().count()
 
 
+def test_records_of_one_arrival_time_may_come_in_two_runs(spark, sf001):
+    usage = TableFolder(spark, sf001).usage.where("ingestion_time is not null").dropDuplicates(["record_id"]).limit(3).withColumn(
+        "ingestion_time", F.lit(dt.datetime(2024, 2, 1)))
+    ids, folder = sorted(r.record_id for r in usage.collect()), new_state_dir(spark, "load")
+    jobs.incremental_usage_load(spark, usage.where(F.col("record_id") != ids[0]), folder)
+    for _ in range(2):
+        loaded = jobs.incremental_usage_load(spark, usage, folder)
+        assert sorted(r.record_id for r in loaded.collect()) == ids
+
+
 def test_a_rerun_without_rows_empties_its_run(spark, sf001):
     t = TableFolder(spark, sf001)
     run, folder = dt.datetime(2024, 2, 2, 6), new_state_dir(spark, "report")
