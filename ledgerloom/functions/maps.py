@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,3 +25,8 @@ def without_maps(value: Column, kind: T.DataType) -> Column:
         return F.transform(value, lambda e: without_maps(e, kind.elementType))
     fields = [without_maps(value[f.name], f.dataType).alias(f.name) for f in kind]
     return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def hashed(df: DataFrame, column: str) -> Column:
+    """A 64-bit hash of a column of ``df`` of any type."""
+    return F.xxhash64(without_maps(F.col(column), df.schema[column].dataType))
