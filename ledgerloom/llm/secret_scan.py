@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{6,19}(?![A-Za-z0-9+/_=-])"
 KINDS = ["assign", "access", "hex", "random"]
 CODES = 128
 MOST = 2.0
+# Spans of one text are handled in blocks of this many, so that the time grows with their number and not with its square.
+BLOCK_SPANS = 128
 
 
 def fit_random_strings(documents: DataFrame, sample: int = 4000) -> list[float]:
@@ -65,6 +68,7 @@ def find_secrets(documents: DataFrame, ratios: list[float], threshold: float = 1
     a name like ``token``; an access key; 24 or more hexadecimal digits; and
     strings of 20 or more characters, apart from the former, whose
     log-likelihood ratio reaches ``threshold``. A null or empty text has none.
+    Very long texts with tens of thousands of secrets take seconds.
     """
     text = F.coalesce("text", F.lit(""))
     known = F.concat(
@@ -77,13 +81,30 @@ def find_secrets(documents: DataFrame, ratios: list[float], threshold: float = 1
             (s["sum"] + F.when(s["last"] < 0, 0.0).otherwise(F.get(table, s["last"] * CODES + c))).alias("sum"), c.alias("last")))
         return score["sum"] >= threshold
 
-    long = _matches(text, LONG_STRING, 3)
-    apart = F.filter(long, lambda m: ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    blocks = F.transform(_blocks(F.col("known")), lambda spans: F.struct(
+        F.array_min(spans["start"]).alias("start"), F.array_max(spans["end"]).alias("end"), spans.alias("spans")))
+    apart = _with(blocks, lambda known: F.filter(_matches(text, LONG_STRING, 3), lambda m: ~F.exists(
+        known, lambda block: overlap(block, m) & F.exists(block["spans"], lambda k: overlap(k, m)))))
     rows = documents.select(F.col("doc_id").cast("long"), "text", known.alias("known"))
     return rows.select("doc_id", F.transform(F.array_sort(F.concat("known", F.filter(apart, looks_random))), lambda m: F.struct(
         m["start"].alias("start"), m["kind"].alias("kind"), m["end"].alias("end"))).alias("spans"))
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, also where ``body`` uses it for every element of an array."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _blocks(values: Column) -> Column:
+    """An array as an array of arrays of up to ``BLOCK_SPANS`` values."""
+    return _with(values, lambda all_values: F.when(F.size(all_values) == 0, F.array()).otherwise(F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_values) - 1) / BLOCK_SPANS).cast("int")),
+        lambda i: F.slice(all_values, i * BLOCK_SPANS + 1, F.lit(BLOCK_SPANS)))))
+
+
 def _matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
     """Leftmost matches that don't overlap. Each starts where the texts between
     matches and the matches before it end."""
@@ -91,11 +112,20 @@ def _matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
     none = F.array().cast("array<struct<start:int,kind:int,end:int,length:int,string:string>>")
 
-    def place(done: Column, part: Column) -> Column:
-        start = F.when(F.size(done) == 0, 0).otherwise(F.element_at(done, -1)["end"]) + F.length(part["between"])
-        return F.concat(done, F.array(F.struct(
-            start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(part["match"])).alias("end"),
-            F.length(part["value"]).alias("length"), part["match"].alias("string"))))
-
-    parts = F.arrays_zip(matches.alias("match"), F.slice(between, 1, F.size(matches)).alias("between"), values.alias("value"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, none, place)).otherwise(none)
+    def place(begin: Column) -> Callable[[Column, Column], Column]:
+        def add(done: Column, part: Column) -> Column:
+            start = F.when(F.size(done) == 0, begin).otherwise(F.element_at(done, -1)["end"]) + part["between"]
+            return F.concat(done, F.array(F.struct(
+                start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(part["match"])).alias("end"),
+                F.length(part["value"]).alias("length"), part["match"].alias("string"))))
+        return add
+
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda n, part: n + part["between"] + F.length(part["match"]))
+
+    parts = F.arrays_zip(matches.alias("match"), F.transform(F.slice(between, 1, F.size(matches)), F.length).alias("between"), values.alias("value"))
+    # Where each block starts: the last sum is that of the whole text and has no block.
+    sums = lambda blocks: F.aggregate(blocks, F.array(F.lit(0)), lambda done, block: F.concat(done, F.array(F.element_at(done, -1) + length(block))))
+    placed = _with(_blocks(parts), lambda blocks: F.flatten(F.zip_with(blocks, F.slice(sums(blocks), 1, F.size(blocks)), lambda block, begin: (
+        F.aggregate(block, none, place(begin))))))
+    return F.when(text.rlike(pattern), placed).otherwise(none)
