@@ -1,9 +1,10 @@
 """Removing runs of lines that other documents have too.
 
-Fixed-size groups of lines would shift when one line is added. So a group ends
-at a line whose hash is smaller than those of its neighbours: the same lines are
-grouped the same way wherever they stand. Two neighbours are never both the
-smaller one, so every group has two lines or more, three on average.
+Fixed-size groups of lines would shift when one line is added. So a hash rolls
+over the hashes of the lines, two at a time, and a group ends where it is smaller
+than at both neighbours: the same lines are grouped the same way wherever they
+stand. Two neighbours are never both the smaller one, so every group has two
+lines or more, three on average.
 """
 
 from __future__ import annotations
@@ -25,22 +26,25 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.
     Returns a row per input row: ``doc_id``, ``n_lines``, ``n_removed`` and
     ``text``. A null text has no lines and stays null. A row without ``doc_id``
-    is kept whole and removes nothing.
+    is kept whole and removes nothing. Rows that share a ``doc_id`` are judged
+    each by its own text, and remove nothing from each other.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
-    chunks = staged(_with_chunks(rows.where("doc_id is not null")).select("doc_id", F.explode(F.filter(F.transform(
+    # Rows that share an id are told apart by a hash of their text.
+    row = ["doc_id", "own_text"]
+    rows = documents.select(F.col("doc_id").cast("long"), F.hash("text").alias("own_text"), "text")
+    chunks = staged(_with_chunks(rows.where("doc_id is not null")).select(*row, F.explode(F.filter(F.transform(
         "ends", lambda end, i: F.struct(i.alias("chunk"), F.xxhash64(_chunk(i, end)).alias("hash"), (end > _start(i)).alias("long"))),
-        lambda chunk: chunk["long"])).alias("own")).select("doc_id", "own.chunk", "own.hash"), "line-chunks")
+        lambda chunk: chunk["long"])).alias("own")).select(*row, "own.chunk", "own.hash"), "line-chunks")
     shared = chunks.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    places = chunks.join(shared.select("hash"), "hash").groupBy("doc_id").agg(F.collect_set("chunk").alias("places"))
-    contents = _with_chunks(rows.join(places, "doc_id")).select("doc_id", F.explode(F.transform(
+    places = chunks.join(shared.select("hash"), "hash").groupBy(*row).agg(F.collect_set("chunk").alias("places"))
+    contents = _with_chunks(rows.join(places, row)).select(*row, F.explode(F.transform(
         "places", lambda i: F.struct(i.alias("chunk"), F.array_join(_chunk(i, F.get("ends", i)), "\n").alias("content")))).alias("own"))
-    repeated = staged(contents.select("doc_id", "own.chunk", "own.content"), "repeated-chunks")
+    repeated = staged(contents.select(*row, "own.chunk", "own.content"), "repeated-chunks")
     first = repeated.groupBy("content").agg(F.min("doc_id").alias("first"))
-    removed = repeated.join(first, "content").where("doc_id > first").groupBy("doc_id").agg(F.collect_set("chunk").alias("removed"))
+    removed = repeated.join(first, "content").where("doc_id > first").groupBy(*row).agg(F.collect_set("chunk").alias("removed"))
     kept = F.flatten(F.transform("ends", lambda end, i: F.when(
         F.array_contains("removed", i), F.array().cast("array<string>")).otherwise(_chunk(i, end))))
-    judged = rows.join(removed, "doc_id", "left")
+    judged = rows.join(removed, row, "left")
     cut = _with_chunks(judged.where("removed is not null")).select("doc_id", F.size("lines").alias("all"), kept.alias("kept")).select(
         "doc_id", F.col("all").cast("long").alias("n_lines"), (F.col("all") - F.size("kept")).cast("long").alias("n_removed"),
         F.array_join("kept", "\n").alias("text"))
@@ -54,7 +58,8 @@ def _with_chunks(rows: DataFrame) -> DataFrame:
     """Add the ``lines`` of each text and ``ends``, the indexes of those that
     end a chunk. The last line always does, and the one before it never."""
     hashed = rows.withColumn("lines", F.split("text", "\n", -1)).withColumn(
-        "hashes", F.transform("lines", lambda line: F.xxhash64(line)))
+        "single", F.transform("lines", lambda line: F.xxhash64(line))).withColumn("hashes", F.transform(
+            "single", lambda line, i: line.bitwiseXOR(F.shiftleft(F.coalesce(F.get("single", i - 1), F.lit(0)), 1))))
     last = F.size("hashes") - 1
     ends = F.transform("hashes", lambda line, i: F.when((i == last) | (
         (i < last - 1) & (line < F.get("hashes", i - 1)) & (line <= F.get("hashes", i + 1))), i))
