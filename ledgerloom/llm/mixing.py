@@ -3,8 +3,8 @@
 Each source's documents lie end to end and are cut into blocks. The mix has a
 fixed number of slots per source. A permutation deals all slots to output
 shards, so the sources of a shard are a multinomial draw that adds up to the
-targets over all shards; a second permutation, one per source, says which
-block a slot holds. Blocks and documents then meet by index.
+targets over all shards (drawn without replacement); a second permutation, one
+per source, says which block a slot holds. Blocks and documents then meet by index.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.maps import hashed
+
 from .numbering import with_start
 from .storage import staged
 
@@ -21,8 +23,7 @@ BLOCK_WORDS = 128
 SHARD_SLOTS = 8192
 # Slot tickets of one source are looked up in runs of this length.
 TICKET_RUN = 4096
-# Primes; at least one of them has no common factor with any table's length.
-FACTORS = 67108859, 33554393
+ROUNDS = 6
 
 
 def word_count(text: str = "text") -> Column:
@@ -69,9 +70,24 @@ def draw_slots(targets: DataFrame) -> DataFrame:
 
 
 def _permuted(index: Column, size: Column, seed: Column) -> Column:
-    """A pseudorandom place in ``range(size)`` for each index, all different."""
-    factor = F.when(size % FACTORS[0] != 0, FACTORS[0]).otherwise(FACTORS[1]).cast("long")
-    return (index * factor + F.pmod(F.xxhash64(seed), size)) % size
+    """A pseudorandom place in ``range(size)`` for each index, all different.
+
+    A Feistel network permutes the places of the next larger square grid. An
+    index that lands outside ``range(size)`` goes on until it is inside. At most
+    as many steps are needed as places lie outside, about twice the square
+    root of ``size``, and as few indexes need any.
+    """
+    side = (F.floor(F.sqrt(size.cast("double"))) + 1).cast("long")
+
+    def step(place: Column) -> Column:
+        start = F.struct(F.floor(place / side).cast("long").alias("left"), (place % side).alias("right"))
+        ends = F.aggregate(F.array(*map(F.lit, range(ROUNDS))), start, lambda s, r: F.struct(
+            s["right"].alias("left"), ((s["left"] + F.pmod(F.xxhash64(s["right"], seed, r), side)) % side).alias("right")))
+        return F.aggregate(F.array(ends), F.lit(0).cast("long"), lambda _, e: e["left"] * side + e["right"])
+
+    first = F.transform(F.array(index.cast("long")), step)
+    return F.get(F.transform(first, lambda place: F.when(place < size, place).otherwise(F.aggregate(
+        F.sequence(F.lit(1).cast("long"), side * side - size), place, lambda at, _: F.when(at < size, at).otherwise(step(at))))), F.lit(0))
 
 
 def mix_sources(documents: DataFrame, size: Column | None = None, weights: tuple[int, ...] = (3, 1, 2),
@@ -88,7 +104,7 @@ def mix_sources(documents: DataFrame, size: Column | None = None, weights: tuple
     """
     sized = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), "source",
                              (word_count() if size is None else size).alias("size"))
-    sized = sized.withColumn("tie", F.xxhash64("row"))
+    sized = sized.withColumn("tie", hashed(sized, "row"))
     targets = source_targets(sized, weights, share, most)
     draws = draw_slots(targets).groupBy("number", "block").agg(F.count("*").alias("times"))
     named = targets.select(F.col("source").alias("name"), "number", "source_size", "target")
@@ -116,7 +132,8 @@ def mixed_documents(documents: DataFrame, **settings) -> DataFrame:
     at least twice, and so on; a document of which nothing is taken goes.
     """
     # Only sizes take part in the mixing; the texts then move once, to their shares.
-    packed = documents.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row"))
+    packed = documents.select(F.struct("*").alias("row"))
+    packed = packed.withColumn("key", hashed(packed, "row"))
     sizes = staged(packed.select("key", "row.doc_id", "row.source", word_count("row.text").alias("words")), "word-counts")
     shares = mix_sources(sizes, F.col("words"), **settings).where("taken > 0").groupBy("row.key").agg(
         F.collect_list(F.struct("size", "parts")).alias("shares"))

@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.maps import hashed
+
 from .hashing import U64, mix
 from .numbering import with_start
 from .storage import fresh_name
@@ -53,7 +55,7 @@ def shuffled_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int
         return pd.Series(permuted(number.to_numpy(), total, seed))
 
     packed = rows.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.lit(1).alias("one"))
-    numbered = with_start(packed.withColumn("tie", F.xxhash64("row")), "one", ["key", "tie"])
+    numbered = with_start(packed.withColumn("tie", hashed(packed, "row")), "one", ["key", "tie"])
     placed = numbered.select("row", place("start").alias("place"))
     return placed.select("row.*", (F.col("place") % shards).cast("int").alias(fresh_name(rows, "shard")),
                          F.floor(F.col("place") / shards).cast("long").alias(fresh_name(rows, "slot")))
