@@ -24,7 +24,7 @@ from .hashing import text_slices
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 # Texts that share a table of distinct words. Larger blocks repeat fewer words and take more memory.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 22
 
 
 @lru_cache(maxsize=1)
