@@ -4,6 +4,7 @@ pairwise and merge intervals in one level, independently of the bucketed
 and two-level Spark plans."""
 
 from .breakdowns_sql import PRICED_CTE
+from .breakdowns_sql import USAGE_COST_AT_TIME_OF_USE_SQL
 
 _RECS = """
 recs AS (SELECT record_id, any_value(usage_metadata.cluster_id) AS cluster_id,
@@ -84,3 +85,32 @@ FROM scored
 WHERE usage_date >= first_day + 28 AND baseline_std > 0
   AND (cost - baseline_mean) / baseline_std > 3
 """
+
+CLUSTERS_RUNNING_AT_ONCE_SQL = """
+WITH r AS (SELECT record_id, any_value(workspace_id) AS w, any_value(usage_metadata.cluster_id) AS c,
+                  epoch_us(any_value(usage_start_time)) AS s, epoch_us(any_value(usage_end_time)) AS e
+           FROM usage_records GROUP BY record_id),
+iv AS (SELECT w, c, s, e FROM r WHERE w IS NOT NULL AND c IS NOT NULL AND e > s),
+t AS (SELECT w, m, lead(m) OVER (PARTITION BY w ORDER BY m) AS next
+      FROM (SELECT w, s AS m FROM iv UNION SELECT w, e FROM iv)),
+n AS (SELECT t.w, t.m, t.next, count(DISTINCT iv.c) AS clusters
+      FROM t JOIN iv ON iv.w = t.w AND iv.s <= t.m AND iv.e > t.m GROUP BY ALL)
+SELECT w AS workspace_id, CAST(clusters AS INTEGER) AS clusters, CAST(sum(next - m) AS DOUBLE) / 3600000000.0 AS hours
+FROM n GROUP BY w, clusters
+"""
+
+COMMITMENT_PLAN_SQL = "WITH t AS (" + USAGE_COST_AT_TIME_OF_USE_SQL + """),
+u AS (SELECT record_id, any_value(account_id) AS account_id, epoch_us(any_value(usage_end_time)) AS e FROM usage_records GROUP BY record_id),
+r AS (SELECT account_id, cost::DOUBLE AS cost, epoch_us(usage_start_time) AS s, e
+      FROM t JOIN u USING (record_id) WHERE cost IS NOT NULL AND e > epoch_us(usage_start_time)),
+h AS (SELECT epoch_us(TIMESTAMP '2024-01-01') + i * 3600000000 AS h FROM range(2184) x(i)),
+p AS (SELECT account_id, h, sum(cost * (least(e, h + 3600000000) - greatest(s, h)) / (e - s)) AS c
+      FROM r JOIN h ON s < h + 3600000000 AND e > h GROUP BY ALL),
+s AS (SELECT a.account_id, h.h, greatest(coalesce(p.c, 0), 0) AS c
+      FROM (SELECT DISTINCT account_id FROM r) a CROSS JOIN h LEFT JOIN p ON p.account_id = a.account_id AND p.h = h.h),
+k AS (SELECT DISTINCT account_id, c AS k FROM s UNION SELECT account_id, 0 FROM s),
+total AS (SELECT k.account_id, k.k, sum(k.k * 0.7::DOUBLE + greatest(s.c - k.k, 0)) AS cost
+          FROM k JOIN s ON s.account_id = k.account_id GROUP BY ALL)
+SELECT account_id, arg_min(k, (round(cost, 6), k)) AS hourly_commitment, max(CASE WHEN k = 0 THEN cost END) AS cost_without, min(cost) AS cost_with
+FROM total GROUP BY account_id
+"""

@@ -20,6 +20,7 @@ from ..functions.text import folded
 from ..functions.windows import global_running_sum
 from ..session import materialize
 from .pricing import price_usage, usage_cost_at_time_of_use, usd_priced_usage
+from .quality import distinct_records
 
 PRODUCT_COLUMNS = ("jobs", "sql", "interactive", "pipelines", "model_serving", "storage",
                    "networking")
@@ -135,11 +136,12 @@ def cost_by_tag(usage: DataFrame, prices: DataFrame, key: str = "team") -> DataF
     each distinct value it carries, and rows without the tag form the null
     group.
     """
-    tagged = (usd_priced_usage(usage, prices)
-              .withColumn(key, F.explode_outer(team_values(F.col("custom_tags"), key))))
+    # Equal tag lists are parsed once.
+    by_tags = (usd_priced_usage(usage, prices).groupBy("custom_tags")
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("usage_quantity").alias("_q"), _sum_cost().alias("_c")))
+    tagged = by_tags.withColumn(key, F.explode_outer(team_values(F.col("custom_tags"), key)))
     return (tagged.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("records"), F.sum("usage_quantity").alias("_q"),
-                 _sum_cost().alias("_c"))
+            .agg(F.sum("_n").alias("records"), F.sum("_q").alias("_q"), F.sum("_c").alias("_c"))
             .select(key, "records", round_money("_q").alias("quantity"),
                     round_money("_c").alias("cost")))
 
@@ -147,12 +149,15 @@ def cost_by_tag(usage: DataFrame, prices: DataFrame, key: str = "team") -> DataF
 def cost_by_job(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """Cost, run count and workspaces per scheduled job and currency."""
     priced = price_usage(usage, prices).where(F.col("usage_metadata.job_id").isNotNull())
-    return (priced.groupBy(F.col("usage_metadata.job_id").alias("job_id"), "currency_code")
-            .agg(F.count_distinct("usage_metadata.job_run_id").alias("runs"),
-                 F.count_distinct("workspace_id").alias("workspaces"),
-                 F.sum("usage_quantity").alias("_q"), _sum_cost().alias("_c"),
-                 F.min("usage_start_time").alias("first_start"),
-                 F.max("usage_end_time").alias("last_end"))
+    # Totals per run and workspace first: the distinct counts then multiply few rows.
+    per_run = (priced.groupBy(F.col("usage_metadata.job_id").alias("job_id"), "currency_code",
+                              F.col("usage_metadata.job_run_id").alias("_run"), "workspace_id")
+               .agg(F.sum("usage_quantity").alias("_q"), _sum_cost().alias("_c"),
+                    F.min("usage_start_time").alias("_start"), F.max("usage_end_time").alias("_end")))
+    return (per_run.groupBy("job_id", "currency_code")
+            .agg(F.count_distinct("_run").alias("runs"), F.count_distinct("workspace_id").alias("workspaces"),
+                 F.sum("_q").alias("_q"), F.sum("_c").alias("_c"),
+                 F.min("_start").alias("first_start"), F.max("_end").alias("last_end"))
             .select("job_id", "currency_code", "runs", "workspaces",
                     round_money("_q").alias("quantity"), round_money("_c").alias("cost"),
                     "first_start", "last_end"))
@@ -211,9 +216,8 @@ def product_mix_by_workspace(usage: DataFrame) -> DataFrame:
     a single aggregation (the product list is fixed), so no distinct pass
     over the product column is needed.
     """
-    records = (usage.where(F.col("workspace_id").isNotNull())
-               .select("record_id", "workspace_id", "billing_origin_product", "usage_quantity")
-               .dropDuplicates(["record_id"]))
+    records = distinct_records(usage.where(F.col("workspace_id").isNotNull()),
+                               "workspace_id", "billing_origin_product", "usage_quantity")
     sums = [F.coalesce(F.sum(F.when(F.col("billing_origin_product") == name.upper(),
                                     F.col("usage_quantity"))),
                        F.lit(0)).cast(TOTAL_QUANTITY).alias(name)

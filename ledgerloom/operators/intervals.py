@@ -97,3 +97,28 @@ def cluster_uptime_sessions(usage: DataFrame,
     hours = (F.unix_micros("end") - F.unix_micros("start")).cast("double") / 3.6e9
     return merged.select("cluster_id", F.col("start").alias("session_start"),
                          F.col("end").alias("session_end"), "records", hours.alias("hours"))
+
+
+def clusters_running_at_once(usage: DataFrame) -> DataFrame:
+    """For how many hours each number of clusters ran at the same time, per workspace.
+
+    A cluster runs from the start up to the end of each of its records, and
+    overlapping records count once. Intervals are cut at midnight first; then
+    every workspace and day is counted apart, so that a workspace with most of
+    the usage is spread over many tasks.
+    """
+    records = distinct_records(usage.where("workspace_id is not null").select(
+        "record_id", "workspace_id", F.col("usage_metadata.cluster_id").alias("cluster_id"),
+        F.unix_micros("usage_start_time").alias("start"), F.unix_micros("usage_end_time").alias("end"))
+        .where("cluster_id is not null and end > start"))
+    day = F.lit(24 * HOUR_US)
+    days = records.withColumn("day", F.explode(F.sequence(F.floor(F.col("start") / day), F.floor((F.col("end") - 1) / day))))
+    cut = days.select("workspace_id", "cluster_id", "day", F.greatest("start", F.col("day") * day).alias("start"),
+                      F.least("end", (F.col("day") + 1) * day).alias("end"), F.lit(1).alias("records")).distinct()
+    running = _merge_intervals(cut, ["workspace_id", "cluster_id", "day"])
+    steps = running.select("workspace_id", "day", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))).alias("e"))
+    moments = steps.groupBy("workspace_id", "day", "e.at").agg(F.sum("e.step").alias("step"))
+    by_time = Window.partitionBy("workspace_id", "day").orderBy("at")
+    spans = moments.select("workspace_id", F.sum("step").over(by_time).cast("int").alias("clusters"), (F.lead("at").over(by_time) - F.col("at")).alias("micros"))
+    return spans.where("clusters > 0").groupBy("workspace_id", "clusters").agg((F.sum("micros") / 3.6e9).alias("hours"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import cost_of
+from .quality import distinct_records
 
 LATEST_PRICE_COLUMNS = ("price_start_time", "sku_name", "currency_code", "price")
 
@@ -117,9 +118,8 @@ def usage_cost_at_time_of_use(usage: DataFrame, prices: DataFrame, keep=()) -> D
     is needed after the join. Records without a price in force keep null
     price and cost. ``keep`` names further usage columns to carry along.
     """
-    records = (usage.where(F.col("usage_start_time").isNotNull())
-               .select("record_id", "sku_name", "usage_start_time", "usage_quantity", *keep)
-               .dropDuplicates(["record_id"]))
+    records = distinct_records(usage.where(F.col("usage_start_time").isNotNull()),
+                               "sku_name", "usage_start_time", "usage_quantity", *keep)
     intervals = usd_prices_in_force(prices).alias("p")
     u = records.alias("u")
     matched = u.join(

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import (breakdowns, cost, intervals, inventory, modeling, pricing, profiles, quality,
+from .operators import (breakdowns, commitments, cost, intervals, inventory, modeling, pricing, profiles, quality,
                         replication_log, sketches)
 from .plans import jobs
 from .session import new_state_dir, use_utc
@@ -384,3 +384,14 @@ def shared_cost_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """All USD cost charged to teams, untagged cost shared among them."""
     t = _tables(spark, folder)
     return breakdowns.shared_cost_allocation(t.usage, t.prices)
+
+
+def clusters_running_at_once(spark: SparkSession, folder: str) -> DataFrame:
+    """For how long each number of clusters ran at the same time, per workspace."""
+    return intervals.clusters_running_at_once(_tables(spark, folder).usage)
+
+
+def commitment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly spend to commit to for a discount, per account, from one quarter's usage."""
+    t = _tables(spark, folder)
+    return commitments.commitment_plan(t.usage, t.prices, dt.datetime(2024, 1, 1), dt.datetime(2024, 4, 1))

@@ -126,6 +126,11 @@ def _describe(spark: SparkSession, ident: str) -> dict:
         return {}
 
 
+def table_location(spark: SparkSession, ident: str) -> str:
+    """The folder of a table's files."""
+    return _describe(spark, ident)["location"].rstrip("/")
+
+
 # Properties Spark maintains itself; a clone gets its own.
 _SYSTEM_PROPERTIES = ("transient_lastDdlTime", "spark.sql.", "option.", "is_managed_location")
 

@@ -56,11 +56,23 @@ def drop_redelivered(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
     ingestion_time) with a watermark on ``ingestion_time`` finds every copy
     while letting Spark evict keys once the feed has moved past them: the
     deduplication state stays bounded by the records of the last ``delay``.
+    Records that come further behind the feed are dropped; ``late_records``
+    tells how many.
     """
     return (stream.withWatermark("ingestion_time", delay)
             .dropDuplicates(["record_id", "ingestion_time"]))
 
 
+def late_records(query: StreamingQuery) -> int:
+    """Records that a stream dropped for coming too far behind the feed, over
+    the micro-batches that Spark still reports (by default the last 100).
+
+    A finished catch-up run should have none; otherwise run it again from the
+    start with a longer ``delay``. For a stream that runs on, watch this number.
+    """
+    return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
@@ -68,9 +80,10 @@ def _trigger(writer, available_now: bool):
 # ------------------------------------------------------------------ dedup
 
 def start_dedup_usage(stream: DataFrame, output: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Write each record once to a Parquet table at ``output``."""
-    deduped = drop_redelivered(stream).select(*DEDUP_COLUMNS)
+                      available_now: bool = True, delay: str = "1 hour") -> StreamingQuery:
+    """Write each record once to a Parquet table at ``output``. See
+    ``drop_redelivered`` for ``delay`` and records that exceed it."""
+    deduped = drop_redelivered(stream, delay).select(*DEDUP_COLUMNS)
     writer = (deduped.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
     return _trigger(writer, available_now).start()

@@ -74,6 +74,8 @@ CASES = {
     "manifest_validation": (runners.manifest_validation, r.MANIFEST_VALIDATION_SQL),
     "schema_drift": (runners.schema_drift, r.SCHEMA_DRIFT_SQL),
     "shared_cost_allocation": (runners.shared_cost_allocation, b.SHARED_COST_ALLOCATION_SQL),
+    "clusters_running_at_once": (runners.clusters_running_at_once, a.CLUSTERS_RUNNING_AT_ONCE_SQL),
+    "commitment_plan": (runners.commitment_plan, a.COMMITMENT_PLAN_SQL),
     "uncopyable_columns": (runners.uncopyable_columns, r.UNCOPYABLE_COLUMNS_SQL),
 }
 

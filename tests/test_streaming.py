@@ -52,6 +52,16 @@ def test_dedup_keeps_one_copy_per_record(spark):
     assert sorted(r.record_id for r in got) == ["a", "b"]
 
 
+def test_records_that_come_too_late_are_counted(spark):
+    rows = [_usage(name, "w1", "S", T0, T0, "1", T0 + dt.timedelta(hours=hours)) for name, hours in (("a", 9), ("b", 10), ("late", 1))]
+    root, landing = _land(spark, [[row] for row in rows], USAGE_RECORDS)
+    for delay, dropped in (("1 hour", 1), ("12 hours", 0)):
+        query = us.start_dedup_usage(us.read_usage_stream(spark, landing), f"{root}/{dropped}", f"{root}/ckpt{dropped}", delay=delay)
+        _run(query)
+        assert us.late_records(query) == dropped
+        assert spark.read.parquet(f"{root}/{dropped}").count() == 3 - dropped
+
+
 def test_sessions_close_after_thirty_minutes(spark):
     starts = [T0, T0 + dt.timedelta(minutes=29, seconds=59),
               T0 + dt.timedelta(minutes=59, seconds=59),          # 30 min after previous: new
