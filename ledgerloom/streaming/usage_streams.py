@@ -21,12 +21,10 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.money import COST, TOTAL_QUANTITY, round_money
 from ..functions.windows import global_running
@@ -221,12 +219,14 @@ def _newest_per_key(spark: SparkSession, folder: str, keys, snapshot: int | None
     return union.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") == 1).drop("_n")
 
 
-def read_keyed_updates(spark: SparkSession, folder: str, keys, schema: T.StructType) -> DataFrame:
+def read_keyed_updates(spark: SparkSession, folder: str, keys, schema: T.StructType,
+                       before: int | None = None) -> DataFrame:
     """Current rows of a ``write_keyed_updates`` sink: the newest committed
-    snapshot and the updates after it, newest row per key."""
-    snapshot = _latest_snapshot(spark, folder)
+    snapshot and the updates after it, newest row per key. With ``before``,
+    as they were before that micro-batch."""
+    snapshot = _latest_snapshot(spark, folder, before)
     ids = [k for k in _numbered_dirs(spark, os.path.join(folder, "updates"), "batch_id=")
-           if snapshot is None or k > snapshot]
+           if (snapshot is None or k > snapshot) and (before is None or k < before)]
     newest = _newest_per_key(spark, folder, keys, snapshot, ids)
     if newest is None:
         return spark.createDataFrame([], schema)
@@ -433,11 +433,14 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("alerted_at", T.TimestampType()),
     T.StructField("cost_at_alert", T.DecimalType(38, 2)),
 ])
+THRESHOLDS = (0.8, 1.0)
+BUDGET_KEYS = ["workspace_id", "month"]
 BUDGET_STATE = T.StructType([
-    T.StructField("running", T.StringType()),
+    *ALERT_SCHEMA.fields[:2],
+    T.StructField("running", COST),
     T.StructField("alerted", T.ArrayType(T.DoubleType())),
+    T.StructField("alerts", T.ArrayType(T.StructType(ALERT_SCHEMA.fields[2:]))),
 ])
-THRESHOLDS = (0.8, 1.0)
 
 
 def start_budget_alerts(stream: DataFrame, prices: DataFrame, workspaces: DataFrame,
@@ -447,9 +450,11 @@ def start_budget_alerts(stream: DataFrame, prices: DataFrame, workspaces: DataFr
     reaches 80% and 100% of its monthly budget.
 
     A row's cost is its quantity times the sum of its SKU's latest USD
-    prices (each tied latest price counts). The running total per
-    (workspace, month) is streaming state; alerts go to an append-only
-    Parquet table and are emitted once, also across restarts.
+    prices (each tied latest price counts). Rows are added up in order of
+    arrival, ties by record. Each micro-batch starts from the totals that the
+    batches before it left per workspace and month, below ``checkpoint``.
+    Alerts go to the table at ``output`` (see ``read_budget_alerts``), once each,
+    also if a batch is repeated after a stop.
     """
     usd = (latest_prices(prices).where(F.col("currency_code") == "USD")
            .groupBy("sku_name").agg(F.sum("price").alias("usd_price")))
@@ -464,38 +469,45 @@ def start_budget_alerts(stream: DataFrame, prices: DataFrame, workspaces: DataFr
                     "record_id", "ingestion_time", "monthly_budget",
                     F.coalesce((F.col("usage_quantity") * F.col("usd_price")).cast(COST),
                                F.lit(0).cast(COST)).alias("row_cost")))
-    # Defined here so that it is shipped to the Python workers by value.
-    def step(key, frames, state: GroupState):
-        """Per (workspace, month): add the batch's rows in arrival order (ties
-        by record id) to the running cost and emit each threshold the first
-        time the running cost reaches it. State: running cost (exact decimal,
-        kept as text) and the thresholds already alerted."""
-        workspace_id, month = key
-        running, alerted = Decimal(0), []
-        if state.exists:
-            saved = state.get
-            running, alerted = Decimal(saved[0]), list(saved[1] or [])
-        batch = pd.concat(list(frames), ignore_index=True)
-        batch = batch.sort_values(["ingestion_time", "record_id"], kind="mergesort")
-        budget = batch["monthly_budget"].iloc[0]
-        out = []
-        for ingested, cost in zip(batch["ingestion_time"], batch["row_cost"]):
-            running += Decimal(cost) if cost is not None else Decimal(0)
-            for threshold in THRESHOLDS:
-                if threshold not in alerted and running >= Decimal(str(threshold)) * budget:
-                    alerted.append(threshold)
-                    out.append((workspace_id, month, threshold, budget, ingested,
-                                running.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")))
-        state.update((str(running), alerted))
-        yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
-
-    alerts = rows.groupBy("workspace_id", "month").applyInPandasWithState(
-        step, ALERT_SCHEMA, BUDGET_STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (alerts.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", output))
+    folder = os.path.join(checkpoint, "totals")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # Read once: what the batch changes holds its alerts too.
+        write_keyed_updates(_budget_totals(batch, read_keyed_updates(spark, folder, BUDGET_KEYS, BUDGET_STATE, before=batch_id)),
+                            folder, batch_id, BUDGET_KEYS)
+        written = os.path.join(folder, "updates", f"batch_id={batch_id}")
+        totals = spark.read.schema(BUDGET_STATE).parquet(written) if _path_exists(spark, written) else spark.createDataFrame([], BUDGET_STATE)
+        _write_batch(totals.select(*BUDGET_KEYS, F.explode("alerts").alias("alert")).select(*BUDGET_KEYS, "alert.*"), output, batch_id)
+
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+def _budget_totals(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """Running cost and alerts per workspace and month after a micro-batch."""
+    narrow = "decimal(36,12)"
+    arrival = Window.partitionBy(*BUDGET_KEYS).orderBy("ingestion_time", "record_id").rowsBetween(Window.unboundedPreceding, 0)
+    carried = before.select(*BUDGET_KEYS, F.col("running").cast(narrow).alias("carried"), F.col("alerted").alias("known"))
+    added = rows.withColumn("added", F.sum(F.col("row_cost").cast("decimal(26,12)")).over(arrival)).join(carried, BUDGET_KEYS, "left")
+    running = added.withColumn("running", (F.coalesce("carried", F.lit(0).cast(narrow)) + F.col("added")).cast(COST))
+    state = F.struct("ingestion_time", "record_id", "running", "monthly_budget")
+    reached = [F.min(F.when(F.col("running") >= F.lit(Decimal(str(t))) * F.col("monthly_budget"), state)).alias(f"reached{i}") for i, t in enumerate(THRESHOLDS)]
+    per_key = running.groupBy(*BUDGET_KEYS).agg(
+        F.max(state)["running"].alias("running"), F.coalesce(F.first("known"), F.array().cast("array<double>")).alias("known"), *reached)
+    alerts = [F.when(F.col(f"reached{i}").isNotNull() & ~F.array_contains("known", t), F.struct(
+        F.lit(t).alias("threshold"), F.col(f"reached{i}.monthly_budget").alias("monthly_budget"),
+        F.col(f"reached{i}.ingestion_time").alias("alerted_at"), round_money(f"reached{i}.running").alias("cost_at_alert")))
+        for i, t in enumerate(THRESHOLDS)]
+    new = per_key.withColumn("alerts", F.array_compact(F.array(*alerts)))
+    return new.select(*BUDGET_KEYS, "running", F.concat("known", F.col("alerts.threshold")).alias("alerted"), "alerts")
+
+
+def read_budget_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """All alerts raised so far."""
+    return spark.read.schema(ALERT_SCHEMA).parquet(output).select(*ALERT_SCHEMA.fieldNames())
+
+
 # ------------------------------------------------------------ copy monitor
 
 RUN_STATE_SCHEMA = T.StructType([

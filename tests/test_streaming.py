@@ -190,7 +190,7 @@ def test_budget_alerts_fire_once_per_threshold(spark):
     _run(us.start_budget_alerts(us.read_usage_stream(spark, landing), _prices(spark), workspaces,
                                 f"{root}/out", f"{root}/ckpt"))
     got = sorted((r.threshold, r.alerted_at, r.cost_at_alert)
-                 for r in spark.read.schema(us.ALERT_SCHEMA).parquet(f"{root}/out").collect())
+                 for r in us.read_budget_alerts(spark, f"{root}/out").collect())
     assert got == [(0.8, t[2], Decimal("8.00")), (1.0, t[5], Decimal("10.00"))]
 
 
@@ -290,5 +290,5 @@ def test_budget_alerts_fire_once_across_a_restart(spark):
     _add_files(spark, landing, root, batches[2:], USAGE_RECORDS, 2)
     _run(us.start_budget_alerts(us.read_usage_stream(spark, landing), _prices(spark), workspaces,
                                 out, ckpt))
-    alerts = spark.read.schema(us.ALERT_SCHEMA).parquet(out).collect()
+    alerts = us.read_budget_alerts(spark, out).collect()
     assert sorted(a.threshold for a in alerts) == [0.8, 1.0]
