@@ -21,12 +21,12 @@ PLAN = "part int, split_column string, lower_bound string, upper_bound string, r
 SPLIT_TYPES = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def _leaves(schema: T.StructType, parent: Column | None = None, prefix: str = "") -> Iterator[tuple[str, Column, T.DataType]]:
+def leaf_columns(schema: T.StructType, parent: Column | None = None, prefix: str = "") -> Iterator[tuple[str, Column, T.DataType]]:
     """Columns and, in place of structs, their fields under dotted names."""
     for f in schema:
         value = F.col(f"`{f.name}`") if parent is None else parent[f.name]
         if isinstance(f.dataType, T.StructType):
-            yield from _leaves(f.dataType, value, f"{prefix}{f.name}.")
+            yield from leaf_columns(f.dataType, value, f"{prefix}{f.name}.")
         else:
             yield prefix + f.name, value, f.dataType
 
@@ -47,7 +47,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     their struct: ``row_count``, ``nulls``, exact ``distinct_values`` (nulls
     apart) and the least and greatest value as text, null for lists, maps and
     booleans. Columns of an empty table have counts of 0."""
-    leaves = list(_leaves(df.schema))
+    leaves = list(leaf_columns(df.schema))
     unordered = [i for i, (_, _, kind) in enumerate(leaves) if isinstance(kind, (T.ArrayType, T.MapType, T.BooleanType))]
     values = F.array(*[F.struct(F.lit(i).alias("number"), _ordered(value, kind).alias("value")) for i, (_, value, kind) in enumerate(leaves)])
     counts = df.select(F.explode(values).alias("entry")).groupBy("entry.number", "entry.value").agg(F.count("*").alias("n"))

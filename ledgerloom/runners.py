@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import (breakdowns, commitments, cost, intervals, inventory, modeling, pricing, profiles, quality,
-                        replication_log, sketches)
+                        references, replication_log, sketches)
 from .plans import jobs
 from .session import new_state_dir, use_utc
 from .sources.tables import ALL_TABLES, TableFolder, table_path
@@ -395,3 +395,12 @@ def commitment_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly spend to commit to for a discount, per account, from one quarter's usage."""
     t = _tables(spark, folder)
     return commitments.commitment_plan(t.usage, t.prices, dt.datetime(2024, 1, 1), dt.datetime(2024, 4, 1))
+
+
+SALES_TABLES = ("customer", "orders", "lineitem", "part", "supplier", "nation", "region")
+
+
+def find_table_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of all tables refer to a key of another one."""
+    t = _tables(spark, folder)
+    return references.find_table_references({name: t[name] for name in (*SALES_TABLES, *ALL_TABLES)})
