@@ -4,7 +4,9 @@ Vectors and queries are grouped by their nearest pivot. From each group's
 size, radius and greatest length follow a lower and an upper bound of every
 product between a query group and a data group. Data go only to those query
 groups whose best products they can still reach; there blocks of data meet
-blocks of queries as matrix products.
+blocks of queries as matrix products. Large groups are cut into parts, and every
+pair of a data part and a query part is work of its own, so that one dense
+region of the vectors is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +22,9 @@ from .storage import staged
 
 PIVOTS = 32
 QUERY_BLOCK, DATA_BLOCK = 2048, 8192
+# Rows of a cell that are joined under one key, and query blocks whose best rows a task holds at a time.
+PART_ROWS = 1 << 17
+HELD_BLOCKS = 256
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -50,10 +55,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
                                         *[F.max(c).alias(c) for c in ("radius", "norm", "query_radius")]).toPandas()
     largest = max(summary["n"], default=0)
     needed = vectors.sparkSession.createDataFrame(_needed(summary, pivots, k), "cell int, reach int")
-    data = _blocks(cells, DATA_BLOCK, largest).join(F.broadcast(needed), "cell").select("reach", "ids", "vectors")
+    parts = int(largest) // PART_ROWS + 1
+    part, every_part = F.col("block") % parts, F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    data = _blocks(cells, DATA_BLOCK, largest).join(F.broadcast(needed), "cell").select(
+        "reach", part.alias("data_part"), every_part.alias("query_part"), "ids", "vectors")
     queries = _blocks(cells.where("query").dropDuplicates(["vec_id", "vector"]), QUERY_BLOCK, largest).select(
-        F.col("cell").alias("reach"), F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), "marks", F.col("vectors").alias("query_vectors"))
-    found = data.join(queries, "reach").mapInArrow(_best(k), "query_id long, mark long, vec_id long, score long")
+        F.col("cell").alias("reach"), part.alias("query_part"), every_part.alias("data_part"), F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), "marks", F.col("vectors").alias("query_vectors"))
+    found = data.join(queries, ["reach", "data_part", "query_part"]).mapInArrow(_best(k), "query_id long, mark long, vec_id long, score long")
     order = Window.partitionBy("query_id", "mark").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -116,7 +124,14 @@ def _blocks(cells: DataFrame, size: int, largest: int) -> DataFrame:
 
 
 def _best(k: int):
-    """Keep the best ``k`` of every query over all data blocks of a task."""
+    """Keep the best ``k`` of every query over the data blocks of a task. With
+    very many queries in a task, a query's best rows may come in several lists."""
+    def listed(kept: dict[tuple, tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        for query_ids, marks, ids, scores in kept.values():
+            real = np.isfinite(scores)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, real.sum(1))), pa.array(np.repeat(marks, real.sum(1))), pa.array(ids[real]),
+                                              pa.array(scores[real].astype(np.int64))], ["query_id", "mark", "vec_id", "score"])
+
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[tuple, tuple[np.ndarray, ...]] = {}
         for batch in batches:
@@ -127,15 +142,15 @@ def _best(k: int):
                 scores = _products(queries, vectors)
                 scores[query_ids[:, None] == ids] = -np.inf
                 ids = np.broadcast_to(ids, scores.shape)
+                if key not in kept and len(kept) >= HELD_BLOCKS:
+                    yield from listed(kept)
+                    kept.clear()
                 if key in kept:
                     ids, scores = np.hstack([kept[key][2], ids]), np.hstack([kept[key][3], scores])
                 order = _order(scores, ids, k)
                 kept[key] = query_ids, batch.column("marks")[row].values.to_numpy(), np.take_along_axis(
                     ids, order, 1), np.take_along_axis(scores, order, 1)
-        for query_ids, marks, ids, scores in kept.values():
-            real = np.isfinite(scores)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, real.sum(1))), pa.array(np.repeat(marks, real.sum(1))), pa.array(ids[real]),
-                                              pa.array(scores[real].astype(np.int64))], ["query_id", "mark", "vec_id", "score"])
+        yield from listed(kept)
 
     return best
 
