@@ -1,7 +1,8 @@
 """Finding benchmark items inside documents by greedy string tiling.
 
-Documents and items are linked by shared seeds (runs of five words). For each
-linked pair the longest common runs of words are marked again and again, never
+Documents and items are linked by shared seeds (runs of five words). An item is
+looked up by its rarer seeds only: what covers most of an item cannot consist of
+its commonest phrases alone. For each linked pair the longest common runs of words are marked again and again, never
 overlapping, until none of seed length is left. An item is leaked if the marked
 runs cover most of it, in whatever order they appear in the document.
 """
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .hashing import U64, byte_table, chain, find_words, mix, power_tables, starts_within, text_slices
@@ -41,10 +42,10 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, coverage: flo
     seeds = items.select("item", F.size("words").alias("n"), F.explode("seeds").alias("seed")).groupBy(
         "seed", "item", "n").agg(F.count("*").alias("places"))
     passages = staged(_passages(documents, _seed_filter(seeds)), "passages")
-    shared = passages.select("document", F.explode(F.array_distinct("seeds")).alias("seed")).distinct().join(seeds, "seed")
-    # A run of w words has w - 4 seeds, so n covered words need n / 5 of them.
-    pairs = shared.groupBy("document", "item", "n").agg(F.sum("places").alias("places")).where(
-        F.col("places") * SEED_WORDS >= F.col("n") * coverage).select("document", "item")
+    held = passages.select("document", F.explode(F.array_distinct("seeds")).alias("seed"))
+    rare = staged(_rare_seeds(seeds, held, coverage), "rare-seeds")
+    pairs = held.join(rare, "seed").groupBy("document", "item", "least").agg(F.sum("places").alias("places")).where(
+        "places >= least").select("document", "item")
     both = (pairs.join(passages.select("document", "doc_id", F.col("words").alias("doc_words")), "document")
             .join(items.select("item", "item_id", F.col("words").alias("item_words")), "item"))
     tiles = both.select("document", "doc_id", "item_id", "doc_words", "item_words").mapInArrow(
@@ -55,6 +56,24 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, coverage: flo
             .select("doc_id", "item_id", "item_words", "covered_words", "n_tiles", share.alias("coverage"), "document"))
 
 
+def _rare_seeds(seeds: DataFrame, held: DataFrame, coverage: float) -> DataFrame:
+    """The seeds by which items are looked up, and the ``least`` number of places
+    in the item that a document must share with them.
+
+    A run of w words has w - 4 seeds, so n covered words have seeds at n / 5
+    places or more. As long as fewer places are left out, every document that
+    covers the item still shares one of the others; the seeds that most
+    documents have are left out.
+    """
+    common = seeds.join(held.groupBy("seed").agg(F.count("*").alias("documents")), "seed")
+    so_far = F.sum("places").over(Window.partitionBy("item").orderBy(F.desc("documents"), "seed"))
+    needed = F.ceil(F.col("n") * coverage / SEED_WORDS - 1e-9)
+    ranked = common.withColumns({"so_far": so_far, "needed": needed})
+    kept = ranked.where("so_far >= needed")
+    left_out = F.min(F.col("so_far") - F.col("places")).over(Window.partitionBy("item"))
+    return kept.select("seed", "item", "places", (F.col("needed") - left_out).alias("least"))
+
+
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = byte_table(True, SEPARATORS)
     for batch in batches:
