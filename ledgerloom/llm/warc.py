@@ -4,8 +4,10 @@ Archives are written and read as text with a separator of our choice, so they
 live in any store that Spark reads, and a large archive is split over tasks.
 A task sees the magic ``WARC/1.`` but can't know whether it opens a record or
 lies inside a payload. So every candidate only notes where its record would
-end. Starting from the file's first byte, pointer jumping then keeps those
-candidates that a chain of records really reaches.
+end. Within each block of a file, candidates are followed to where their chain
+leaves the block. Pointer jumping over those exits, starting from the file's
+first byte, tells where the real chain enters every block, and so which
+candidates it reaches. No step holds more than one block of a file at a time.
 """
 
 from __future__ import annotations
@@ -14,17 +16,19 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .storage import staged
 
 MAGIC, END = "WARC/1.", "\r\n\r\n"
 PAGE_URN = "urn:page:"
-_CANDIDATE = ("file string, block long, seq long, bytes long, next long, type string, record_id string, refers_to string, "
+# Stretch of a file, in bytes, within which pieces are matched with the records that hold them.
+STRETCH = 1 << 20
+_CANDIDATE = ("file string, block long, at long, bytes long, next long, type string, record_id string, refers_to string, "
               "target_uri string, declared_digest string, payload_bytes long, payload_digest string")
 _FIELDS = {"type": "warc-type", "record_id": "warc-record-id", "refers_to": "warc-refers-to", "target_uri": "warc-target-uri"}
 
@@ -78,10 +82,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     of records breaks are ignored, and so is an empty file.
     """
     pieces = _pieces(spark, path)
-    chained = staged(pieces.mapInArrow(_candidates, _CANDIDATE).groupBy("file").applyInPandas(
-        _reachable, f"{_CANDIDATE}, blocks array<long>, seqs array<long>"), "records")
-    if not chained.where("blocks is not null").isEmpty():
-        chained = _with_whole_payloads(chained, pieces)
+    found = _placed(staged(pieces.mapInArrow(_candidates, _CANDIDATE), "candidates"))
+    chained = staged(found.join(_reachable(found), ["file", "start"]), "records")
+    # A longer record than its own piece holds the magic in its payload.
+    split = chained.where(F.col("next") > F.col("bytes") + len(MAGIC))
+    if not split.isEmpty():
+        chained = _with_whole_payloads(chained, split, found, pieces)
     return chained.select("type", "record_id", "refers_to", "target_uri", "payload_bytes", "payload_digest",
                           (F.col("payload_digest") == F.col("declared_digest")).alias("intact"))
 
@@ -93,21 +99,22 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").cast("binary").alias("piece"))
 
 
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
-    """Batches with the place of every piece in its block of the file."""
-    last, seq = None, 0
+def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Batches with the distance of every piece from the first of its block."""
+    last, end = None, 0
     for batch in batches:
-        numbers = []
-        for place in zip(batch.column("file").to_pylist(), batch.column("block").to_pylist()):
-            seq = seq + 1 if place == last else 0
-            last = place
-            numbers.append(seq)
-        yield batch, numbers
+        places = []
+        lengths = pc.binary_length(batch.column("piece")).to_pylist()
+        for *place, length in zip(batch.column("file").to_pylist(), batch.column("block").to_pylist(), lengths):
+            at = end if place == last else 0
+            last, end = place, at + length + len(MAGIC)
+            places.append(at)
+        yield batch, places
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, numbers in _numbered(batches):
-        rows = [{"seq": seq, **_parsed(memoryview(piece.as_buffer()))} for seq, piece in zip(numbers, batch.column("piece"))]
+    for batch, places in _located(batches):
+        rows = [{"at": at, **_parsed(memoryview(piece.as_buffer()))} for at, piece in zip(places, batch.column("piece"))]
         columns = [pa.array([row.get(name) for row in rows], pa.int64() if kind == "long" else pa.string())
                    for name, kind in (c.split() for c in _CANDIDATE.split(", ")[2:])]
         yield pa.RecordBatch.from_arrays([batch.column("file"), batch.column("block"), *columns],
@@ -139,35 +146,57 @@ def _payload(block: memoryview, kind: str | None, declared: str | None) -> dict:
     return {"payload_bytes": len(body), "payload_digest": hashlib.sha1(body).hexdigest()}
 
 
-def _reachable(found: pd.DataFrame) -> pd.DataFrame:
-    """The candidates of one file that the chain from its start reaches, and
-    for a payload that holds the magic, the pieces that make up its record."""
-    found = found.sort_values(["block", "seq"], ignore_index=True)
-    n, index = len(found), np.arange(len(found))
-    # The first piece lies before the first magic, and a sound archive has nothing there.
-    start = found["bytes"].cumsum().shift(fill_value=0).to_numpy() + (index - 1) * len(MAGIC)
-    size = start[-1] + len(MAGIC) + found["bytes"].iloc[-1]
-    target = start + found["next"].to_numpy()
-    sound = (index > 0) & (found["next"] > 0).to_numpy() & (target <= size)
-    after = np.searchsorted(start, target)
-    exact = sound & (after < n) & (start[np.minimum(after, n - 1)] == target)
-    jump = np.append(np.where(exact, after, n), n)
-    reached = np.zeros(n + 1, bool)
-    reached[1:2] = n > 1 and start[1] == 0
-    while not reached[jump[reached]].all():
-        reached[jump[reached]] = True
-        jump = jump[jump]
-    keep = np.flatnonzero(reached[:n] & sound)
-    split = [range(i, after[i]) if after[i] > i + 1 else () for i in keep]
-    return found.iloc[keep].assign(blocks=[found["block"].to_numpy()[list(r)] if r else None for r in split],
-                                   seqs=[found["seq"].to_numpy()[list(r)] if r else None for r in split])
-
-
-def _with_whole_payloads(records: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Put together the payloads that hold the magic itself."""
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, numbers in _numbered(batches):
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(numbers, pa.int64())], [*batch.schema.names, "seq"])
+def _placed(found: DataFrame) -> DataFrame:
+    """Add where in its file each candidate starts, and where the next record
+    would (``target``, null if that lies beyond the end of the file)."""
+    blocks = found.groupBy("file", "block").agg(F.sum(F.col("bytes") + len(MAGIC)).alias("size"))
+    in_file = Window.partitionBy("file")
+    before = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # The first piece of a file lies before its first magic.
+    blocks = blocks.select("file", "block", (F.coalesce(F.sum("size").over(before), F.lit(0)) - len(MAGIC)).alias("block_start"),
+                           (F.sum("size").over(in_file) - len(MAGIC)).alias("end"))
+    placed = found.join(blocks, ["file", "block"]).withColumn("start", F.col("block_start") + F.col("at"))
+    target = F.col("start") + F.col("next")
+    return placed.withColumn("target", F.when((F.col("next") > 0) & (target <= F.col("end")), target)).drop("block_start", "end")
+
+
+def _reachable(found: DataFrame) -> DataFrame:
+    """(file, start) of the candidates that the chain from a file's start reaches."""
+    links = staged(found.where("start >= 0 and target is not null").select("file", "block", "start", "target"), "links")
+    exits = links.groupBy("file", "block").applyInPandas(_exits, "file string, start long, exit long")
+    entered = links.select("file", F.col("start").alias("exit"))
+    jumps = staged(exits.join(entered, ["file", "exit"], "left_semi").select("file", "start", "exit"), "jumps")
+    entries = links.where("start = 0").select("file", "start")
+    while not jumps.isEmpty():
+        entries = staged(entries.unionByName(entries.join(jumps, ["file", "start"]).select("file", F.col("exit").alias("start"))), "entries")
+        onward = jumps.select("file", F.col("start").alias("exit"), F.col("exit").alias("onward"))
+        jumps = staged(jumps.join(onward, ["file", "exit"]).select("file", "start", F.col("onward").alias("exit")), "jumps")
+    entries = entries.join(links, ["file", "start"]).select("file", "block", F.col("start").alias("entry"))
+    return links.join(entries, ["file", "block"]).groupBy("file", "block").applyInPandas(_chain, "file string, start long")
+
+
+def _exits(links: pd.DataFrame) -> pd.DataFrame:
+    """Where the chain from each candidate of a block first leaves its candidates."""
+    exits: dict[int, int] = {}
+    for start, target in links[["start", "target"]].sort_values("start", ascending=False).itertuples(index=False):
+        exits[start] = exits.get(target, target)
+    return pd.DataFrame({"file": links["file"].iloc[0], "start": list(exits), "exit": list(exits.values())})
+
+
+def _chain(links: pd.DataFrame) -> pd.DataFrame:
+    """The candidates of a block from the chain's entry on."""
+    follow, at, reached = dict(zip(links["start"], links["target"])), links["entry"].iloc[0], []
+    while at in follow:
+        reached.append(at)
+        at = follow[at]
+    return pd.DataFrame({"file": links["file"].iloc[0], "start": reached})
+
+
+def _with_whole_payloads(records: DataFrame, split: DataFrame, found: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Put together the payloads of the ``split`` records, which hold the magic itself."""
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, places in _located(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64())], [*batch.schema.names, "at"])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,11 +205,13 @@ def _with_whole_payloads(records: DataFrame, pieces: DataFrame) -> DataFrame:
                 batch.column("file"), batch.column("start"), pa.array([r.get("payload_bytes") for r in rows], pa.int64()),
                 pa.array([r.get("payload_digest") for r in rows], pa.string())], ["file", "start", "n", "digest"])
 
-    start = F.struct("block", "seq").alias("start")
-    wanted = records.where("blocks is not null").select("file", start, F.posexplode(F.arrays_zip("blocks", "seqs")).alias("at", "own"))
-    parts = (wanted.select("file", "start", "at", F.col("own.blocks").alias("block"), F.col("own.seqs").alias("seq"))
-             .join(pieces.mapInArrow(number, "file string, block long, piece binary, seq long"), ["file", "block", "seq"])
-             .groupBy("file", "start").agg(F.array_sort(F.collect_list(F.struct("at", "piece")))["piece"].alias("parts")))
-    whole = parts.mapInArrow(parse, "file string, start struct<block: long, seq: long>, n long, digest string")
-    return records.withColumn("start", start).join(whole, ["file", "start"], "left").withColumns({
+    stretch = F.lit(STRETCH)
+    wanted = split.select("file", "start", "target", F.explode(F.sequence(
+        F.floor(F.col("start") / stretch), F.floor((F.col("target") - 1) / stretch))).alias("stretch"))
+    own = found.where("start >= 0").select("file", "block", "at", F.col("start").alias("place"), F.floor(F.col("start") / stretch).alias("stretch"))
+    inside = own.join(wanted, ["file", "stretch"]).where("place >= start and place < target").select("file", "block", "at", "start", "place")
+    parts = (inside.join(pieces.mapInArrow(locate, "file string, block long, piece binary, at long"), ["file", "block", "at"])
+             .groupBy("file", "start").agg(F.array_sort(F.collect_list(F.struct("place", "piece")))["piece"].alias("parts")))
+    whole = parts.mapInArrow(parse, "file string, start long, n long, digest string")
+    return records.join(whole, ["file", "start"], "left").withColumns({
         "payload_bytes": F.coalesce("n", "payload_bytes"), "payload_digest": F.coalesce("digest", "payload_digest")})
