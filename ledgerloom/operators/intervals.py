@@ -56,7 +56,7 @@ def overlapping_usage_records(usage: DataFrame, bucket_us: int = HOUR_US) -> Dat
                     F.floor(micros / F.lit(1_000_000)).cast("long").alias("overlap_seconds")))
 
 
-def _merge_intervals(df: DataFrame, keys: list[str]) -> DataFrame:
+def merge_intervals(df: DataFrame, keys: list[str]) -> DataFrame:
     """Gaps-and-islands: merge overlapping or touching [start, end] intervals
     within ``keys``; ``records`` is summed."""
     order = Window.partitionBy(*keys).orderBy("start", "end")
@@ -92,8 +92,8 @@ def cluster_uptime_sessions(usage: DataFrame,
     for chunk_us in levels_us:
         chunked = current.withColumn(
             "_chunk", F.floor(F.unix_micros("start") / F.lit(chunk_us)).cast("long"))
-        current = _merge_intervals(chunked, ["cluster_id", "_chunk"]).drop("_chunk")
-    merged = _merge_intervals(current, ["cluster_id"])
+        current = merge_intervals(chunked, ["cluster_id", "_chunk"]).drop("_chunk")
+    merged = merge_intervals(current, ["cluster_id"])
     hours = (F.unix_micros("end") - F.unix_micros("start")).cast("double") / 3.6e9
     return merged.select("cluster_id", F.col("start").alias("session_start"),
                          F.col("end").alias("session_end"), "records", hours.alias("hours"))
@@ -115,7 +115,7 @@ def clusters_running_at_once(usage: DataFrame) -> DataFrame:
     days = records.withColumn("day", F.explode(F.sequence(F.floor(F.col("start") / day), F.floor((F.col("end") - 1) / day))))
     cut = days.select("workspace_id", "cluster_id", "day", F.greatest("start", F.col("day") * day).alias("start"),
                       F.least("end", (F.col("day") + 1) * day).alias("end"), F.lit(1).alias("records")).distinct()
-    running = _merge_intervals(cut, ["workspace_id", "cluster_id", "day"])
+    running = merge_intervals(cut, ["workspace_id", "cluster_id", "day"])
     steps = running.select("workspace_id", "day", F.explode(F.array(
         F.struct(F.col("start").alias("at"), F.lit(1).alias("step")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("step")))).alias("e"))
     moments = steps.groupBy("workspace_id", "day", "e.at").agg(F.sum("e.step").alias("step"))

@@ -6,8 +6,7 @@ progress in a checkpoint folder, so a restart resumes at the next unfinished
 micro-batch, and every sink write is idempotent per micro-batch, so a batch
 replayed after a failure neither loses nor repeats rows:
 
-* built-in stateful operators (deduplication, sliding and session windows)
-  write through Spark's exactly-once file sink or rewrite their result whole;
+* deduplication writes through Spark's exactly-once file sink;
 * ``foreachBatch`` jobs write their batch's output into a partition named
   by the batch id with dynamic partition overwrite, so a replay replaces
   exactly what the failed attempt wrote.
@@ -28,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.money import COST, TOTAL_QUANTITY, round_money
 from ..functions.windows import global_running
+from ..operators.intervals import merge_intervals
 from ..operators.pricing import latest_prices
 from ..operators.replication_log import with_outcome
 from ..sources.schemas import COPY_EVENTS, USAGE_RECORDS
@@ -139,37 +139,73 @@ def publish_sliding_usage(spark: SparkSession, output: str) -> DataFrame:
 # ---------------------------------------------------------------- sessions
 
 SESSION_GAP = dt.timedelta(minutes=30)
+SESSION_KEYS = ("cluster_id", "session_start")
+SESSION_SCHEMA = T.StructType([
+    T.StructField("cluster_id", T.StringType()),
+    T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()),
+    T.StructField("records", T.LongType()),
+])
+MICROSECOND = dt.timedelta(microseconds=1)
 
 
 def start_cluster_sessions(stream: DataFrame, output: str, checkpoint: str,
                            gap: dt.timedelta = SESSION_GAP,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
     """Sessions of cluster activity: a session continues while each record
-    starts less than ``gap`` after the previous start.
+    starts less than ``gap`` after the previous start, and ends ``gap`` after
+    its last start.
 
-    Spark's session window joins starts up to and including ``gap`` apart,
-    so the window gap is one microsecond shorter and the reported session
-    end (last start + ``gap``) adds it back.
+    Each micro-batch is merged with those earlier sessions that lie in its span
+    of time, cluster by cluster, and only these are written, as keyed updates
+    under ``output``; ``read_cluster_sessions`` gives the current sessions. A
+    late record may extend a session or join two.
     """
+    # Session windows join starts up to and including their gap apart.
     gap_us = int(gap.total_seconds() * 1_000_000) - 1
     rows = (drop_redelivered(stream)
             .select(F.col("usage_metadata.cluster_id").alias("cluster_id"), "usage_start_time")
             .where(F.col("cluster_id").isNotNull() & F.col("usage_start_time").isNotNull()))
-    agg = (rows.groupBy("cluster_id",
-                        F.session_window("usage_start_time", f"{gap_us} microseconds").alias("s"))
-           .agg(F.count(F.lit(1)).alias("records"))
-           .select("cluster_id", F.col("s.start").alias("session_start"),
-                   (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-                   "records"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        new = (batch.groupBy("cluster_id", F.session_window("usage_start_time", f"{gap_us} microseconds").alias("s"))
+               .agg(F.count(F.lit(1)).alias("records"))
+               .select("cluster_id", F.col("s.start").alias("session_start"),
+                       (F.col("s.end") + F.lit(MICROSECOND)).alias("session_end"), "records")).persist()
+        before = read_keyed_updates(batch.sparkSession, output, SESSION_KEYS, SESSION_SCHEMA, before=batch_id)
+        write_keyed_updates(_changed_sessions(new, before.where("records > 0")), output, batch_id, SESSION_KEYS, compact_every)
+        new.unpersist()
 
-    writer = (agg.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
+def _changed_sessions(new: DataFrame, before: DataFrame) -> DataFrame:
+    """The sessions of a micro-batch merged with earlier ones near them.
+    Sessions that became part of one with an earlier start have no records."""
+    span = new.groupBy("cluster_id").agg(F.min("session_start").alias("low"), F.max("session_end").alias("high"))
+    near = before.join(span, "cluster_id").where("session_end > low and session_start < high").drop("low", "high")
+    # Intervals that touch are merged, but a start exactly one gap later opens a new session.
+    merged = merge_intervals(near.unionByName(new).select(
+        "cluster_id", F.col("session_start").alias("start"), (F.col("session_end") - F.lit(MICROSECOND)).alias("end"), "records"), ["cluster_id"])
+    merged = merged.select("cluster_id", F.col("start").alias("session_start"), (F.col("end") + F.lit(MICROSECOND)).alias("session_end"), "records")
+    absorbed = near.join(merged, list(SESSION_KEYS), "left_anti").withColumn("records", F.lit(0).cast("long"))
+    return merged.unionByName(absorbed)
+
+
+def read_cluster_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """The current sessions of all clusters."""
+    return read_keyed_updates(spark, output, SESSION_KEYS, SESSION_SCHEMA).where("records > 0")
+
+
+def publish_cluster_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """Write the current sessions to ``<output>/current`` (replaced whole) and
+    return them read back."""
+    path = os.path.join(output, "current")
+    read_cluster_sessions(spark, output).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------- hourly cost
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -4,6 +4,7 @@ files in order; results compared with hand-computed answers."""
 import datetime as dt
 import glob
 import os
+import random
 import tempfile
 import time
 from decimal import Decimal
@@ -72,7 +73,7 @@ def test_sessions_close_after_thirty_minutes(spark):
     root, landing = _land(spark, [rows[:2], rows[2:]], USAGE_RECORDS)
     _run(us.start_cluster_sessions(us.read_usage_stream(spark, landing), f"{root}/out", f"{root}/ckpt"))
     got = sorted((r.session_start, r.session_end, r.records)
-                 for r in spark.read.parquet(f"{root}/out").collect())
+                 for r in us.read_cluster_sessions(spark, f"{root}/out").collect())
     half = dt.timedelta(minutes=30)
     assert got == [(starts[0], starts[1] + half, 2), (starts[2], starts[2] + half, 1),
                    (starts[3], starts[3] + half, 1)]
@@ -90,11 +91,30 @@ def test_late_record_merges_sessions(spark):
     _run(us.start_cluster_sessions(us.read_usage_stream(spark, landing), f"{root}/out",
                                    f"{root}/ckpt"))
     got = sorted((r.cluster_id, r.session_start, r.session_end, r.records)
-                 for r in spark.read.parquet(f"{root}/out").collect())
+                 for r in us.read_cluster_sessions(spark, f"{root}/out").collect())
     half = dt.timedelta(minutes=30)
     assert got == [("c1", T0, T0 + dt.timedelta(minutes=40) + half, 3), ("c2", T0, T0 + half, 1)]
 
 
+@pytest.mark.parametrize("compact_every", [0, 2])
+def test_sessions_over_many_batches_equal_one_pass(spark, compact_every):
+    rng = random.Random(4)
+    minutes = [(f"c{rng.randrange(3)}", rng.randrange(0, 4000, 10)) for _ in range(120)]
+    rows = [_usage(f"r{i}", "w", "S", T0 + dt.timedelta(minutes=m), T0 + dt.timedelta(minutes=m + 5), "1", T0, cluster=c)
+            for i, (c, m) in enumerate(minutes)]
+    root, landing = _land(spark, [rows[i::5] for i in range(5)], USAGE_RECORDS)
+    _run(us.start_cluster_sessions(us.read_usage_stream(spark, landing), f"{root}/out", f"{root}/ckpt", compact_every=compact_every))
+    want = []
+    for cluster, m in sorted(minutes):
+        if want and want[-1][0] == cluster and m < want[-1][2]:
+            want[-1][2:] = [m + 30, want[-1][3] + 1]
+        else:
+            want.append([cluster, m, m + 30, 1])
+    at = lambda time: (time - T0).total_seconds() / 60
+    got = us.read_cluster_sessions(spark, f"{root}/out").collect()
+    assert sorted([r.cluster_id, at(r.session_start), at(r.session_end), r.records] for r in got) == want
+
+
 @pytest.mark.parametrize("compact_every", [0, 1])
 def test_sliding_windows_cover_each_start_four_times(spark, compact_every):
     start = dt.datetime(2024, 3, 1, 7, 30)
