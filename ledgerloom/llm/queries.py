@@ -37,8 +37,10 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{name}")
-              for i, name in enumerate(secret_scan.KINDS)]
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in secret_scan.KINDS]
     return found.select("doc_id", *counts[:-1], F.sha2(listed(known), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"), counts[-1])
 
