@@ -427,7 +427,8 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_hourly_cost(spark, folder, batch_id)
 
-    writer = (drop_redelivered(stream).writeStream.foreachBatch(process)
+    rows = drop_redelivered(stream).select("ingestion_time", "usage_start_time", "sku_name", "billing_origin_product", "usage_quantity")
+    writer = (rows.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
