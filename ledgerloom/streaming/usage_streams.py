@@ -71,20 +71,34 @@ def late_records(query: StreamingQuery) -> int:
     return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer
+def _start(writer, spark: SparkSession, available_now: bool, state_partitions: int | None) -> StreamingQuery:
+    """Start a stream whose state is shared out over ``state_partitions`` tasks.
+
+    Every micro-batch runs and commits that many tasks per stateful step, also
+    for a few rows. Spark takes the number from the session when a stream first
+    starts and keeps it in the checkpoint; None leaves the session's setting.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    if state_partitions:
+        spark.conf.set(setting, state_partitions)
+    try:
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        spark.conf.set(setting, before)
 
 
 # ------------------------------------------------------------------ dedup
 
 def start_dedup_usage(stream: DataFrame, output: str, checkpoint: str,
-                      available_now: bool = True, delay: str = "1 hour") -> StreamingQuery:
+                      available_now: bool = True, delay: str = "1 hour",
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Write each record once to a Parquet table at ``output``. See
     ``drop_redelivered`` for ``delay`` and records that exceed it."""
     deduped = drop_redelivered(stream, delay).select(*DEDUP_COLUMNS)
     writer = (deduped.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
-    return _trigger(writer, available_now).start()
+    return _start(writer, stream.sparkSession, available_now, state_partitions)
 
 
 # ----------------------------------------------------------- sliding usage
@@ -101,7 +115,8 @@ SLIDING_SCHEMA = T.StructType([
 
 def start_sliding_usage(stream: DataFrame, output: str, checkpoint: str,
                         length: str = "24 hours", slide: str = "6 hours",
-                        available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+                        available_now: bool = True, compact_every: int = 50,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Rolling usage per workspace: windows of ``length`` starting every
     ``slide``. No record is too late: the aggregate state keeps every
     window. Each micro-batch writes only the windows it changed (update
@@ -120,7 +135,7 @@ def start_sliding_usage(stream: DataFrame, output: str, checkpoint: str,
 
     writer = (agg.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return _start(writer, stream.sparkSession, available_now, state_partitions)
 
 
 def read_sliding_usage(spark: SparkSession, output: str) -> DataFrame:
@@ -151,7 +166,8 @@ MICROSECOND = dt.timedelta(microseconds=1)
 
 def start_cluster_sessions(stream: DataFrame, output: str, checkpoint: str,
                            gap: dt.timedelta = SESSION_GAP,
-                           available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+                           available_now: bool = True, compact_every: int = 50,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Sessions of cluster activity: a session continues while each record
     starts less than ``gap`` after the previous start, and ends ``gap`` after
     its last start.
@@ -177,7 +193,7 @@ def start_cluster_sessions(stream: DataFrame, output: str, checkpoint: str,
         new.unpersist()
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return _start(writer, stream.sparkSession, available_now, state_partitions)
 
 
 def _changed_sessions(new: DataFrame, before: DataFrame) -> DataFrame:
@@ -354,7 +370,8 @@ def compact_hourly_cost(spark: SparkSession, folder: str, through: int) -> None:
 
 def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpoint: str,
                       late_after: dt.timedelta = dt.timedelta(days=40),
-                      available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+                      available_now: bool = True, compact_every: int = 50,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Hourly quantity and cost per product and currency, kept current as
     records arrive, with late records merged into earlier hours.
 
@@ -430,7 +447,7 @@ def start_hourly_cost(stream: DataFrame, prices: DataFrame, folder: str, checkpo
     rows = drop_redelivered(stream).select("ingestion_time", "usage_start_time", "sku_name", "billing_origin_product", "usage_quantity")
     writer = (rows.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return _start(writer, spark, available_now, state_partitions)
 
 
 def read_hourly_cost(spark: SparkSession, folder: str) -> DataFrame:
@@ -482,7 +499,7 @@ BUDGET_STATE = T.StructType([
 
 def start_budget_alerts(stream: DataFrame, prices: DataFrame, workspaces: DataFrame,
                         output: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Alert when a budgeted workspace's month-to-date USD cost first
     reaches 80% and 100% of its monthly budget.
 
@@ -518,7 +535,7 @@ def start_budget_alerts(stream: DataFrame, prices: DataFrame, workspaces: DataFr
         _write_batch(totals.select(*BUDGET_KEYS, F.explode("alerts").alias("alert")).select(*BUDGET_KEYS, "alert.*"), output, batch_id)
 
     writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return _start(writer, stream.sparkSession, available_now, state_partitions)
 
 
 def _budget_totals(rows: DataFrame, before: DataFrame) -> DataFrame:
@@ -558,7 +575,8 @@ RUN_STATE_SCHEMA = T.StructType([
 
 
 def start_copy_monitor(stream: DataFrame, folder: str, checkpoint: str,
-                       available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+                       available_now: bool = True, compact_every: int = 50,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Live status per replication run from the copy event stream.
 
     Repeated events count once. Run totals are streaming aggregation state;
@@ -580,7 +598,7 @@ def start_copy_monitor(stream: DataFrame, folder: str, checkpoint: str,
 
     writer = (runs.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now).start()
+    return _start(writer, stream.sparkSession, available_now, state_partitions)
 
 
 def read_copy_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -312,3 +312,13 @@ def test_budget_alerts_fire_once_across_a_restart(spark):
                                 out, ckpt))
     alerts = us.read_budget_alerts(spark, out).collect()
     assert sorted(a.threshold for a in alerts) == [0.8, 1.0]
+
+
+def test_state_is_shared_out_over_the_given_number_of_tasks(spark):
+    event = (1, 1, "copy_catalog", 1, "c", "s", "started", T0, None, None)
+    root, landing = _land(spark, [[event]], COPY_EVENTS)
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    _run(us.start_copy_monitor(us.read_event_stream(spark, landing), f"{root}/out", f"{root}/ckpt", state_partitions=2))
+    for step in ("0", "1"):
+        assert sorted(name for name in os.listdir(f"{root}/ckpt/state/{step}") if name.isdigit()) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == setting
