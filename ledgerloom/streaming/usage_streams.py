@@ -95,7 +95,7 @@ def start_dedup_usage(stream: DataFrame, output: str, checkpoint: str,
                       state_partitions: int | None = None) -> StreamingQuery:
     """Write each record once to a Parquet table at ``output``. See
     ``drop_redelivered`` for ``delay`` and records that exceed it."""
-    deduped = drop_redelivered(stream, delay).select(*DEDUP_COLUMNS)
+    deduped = drop_redelivered(stream.select(*DEDUP_COLUMNS), delay)
     writer = (deduped.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", output))
     return _start(writer, stream.sparkSession, available_now, state_partitions)
