@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -118,29 +119,32 @@ def start_sliding_usage(stream: DataFrame, output: str, checkpoint: str,
                         available_now: bool = True, compact_every: int = 50,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Rolling usage per workspace: windows of ``length`` starting every
-    ``slide``. No record is too late: the aggregate state keeps every
-    window. Each micro-batch writes only the windows it changed (update
-    mode) as keyed updates under ``output``; ``read_sliding_usage`` keeps
-    the newest row of each workspace and window."""
-    rows = (drop_redelivered(stream)
-            .where(F.col("usage_start_time").isNotNull() & F.col("workspace_id").isNotNull()))
-    agg = (rows.groupBy("workspace_id", F.window("usage_start_time", length, slide).alias("w"))
-           .agg(F.count(F.lit(1)).alias("records"),
-                F.sum("usage_quantity").cast(TOTAL_QUANTITY).alias("quantity"))
-           .select("workspace_id", F.col("w.start").alias("window_start"),
-                   F.col("w.end").alias("window_end"), "records", "quantity"))
+    ``slide``. No record is too late: each micro-batch writes its own sums per
+    workspace and window below ``output``, and ``read_sliding_usage`` adds up
+    those of all micro-batches."""
+    rows = (stream.where(F.col("usage_start_time").isNotNull() & F.col("workspace_id").isNotNull())
+            .select("record_id", "ingestion_time", "workspace_id", "usage_start_time", "usage_quantity"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_keyed_updates(batch, output, batch_id, SLIDING_KEYS, compact_every)
-
-    writer = (agg.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint))
+        sums = (batch.groupBy("workspace_id", F.window("usage_start_time", length, slide).alias("w"))
+                .agg(F.count(F.lit(1)).alias("records"),
+                     F.sum("usage_quantity").cast(TOTAL_QUANTITY).alias("quantity"))
+                .select("workspace_id", F.col("w.start").alias("window_start"),
+                        F.col("w.end").alias("window_end"), "records", "quantity"))
+        write_partials(sums, output, batch_id, SLIDING_SCHEMA, _add_up_windows, compact_every)
+
+    writer = drop_redelivered(rows).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, stream.sparkSession, available_now, state_partitions)
 
 
+def _add_up_windows(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*SLIDING_KEYS, "window_end").agg(
+        F.sum("records").alias("records"), F.sum("quantity").cast(TOTAL_QUANTITY).alias("quantity"))
+
+
 def read_sliding_usage(spark: SparkSession, output: str) -> DataFrame:
-    """The current rolling usage: the newest row per workspace and window."""
-    return read_keyed_updates(spark, output, SLIDING_KEYS, SLIDING_SCHEMA)
+    """The current rolling usage per workspace and window."""
+    return read_partials(spark, output, SLIDING_SCHEMA, _add_up_windows)
 
 
 def publish_sliding_usage(spark: SparkSession, output: str) -> DataFrame:
@@ -230,6 +234,33 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
+def write_partials(part: DataFrame, folder: str, batch_id: int, schema: T.StructType,
+                   combine: Callable[[DataFrame], DataFrame], compact_every: int = 50) -> None:
+    """Keep a micro-batch's own result at ``<folder>/partials/batch_id=N``
+    (idempotent on replay). ``combine`` makes one result of those of several
+    micro-batches; every ``compact_every`` batches all so far are combined into
+    a snapshot ``<folder>/compacted/through=N``, so that reads stay bounded."""
+    spark = part.sparkSession
+    _write_batch(part, os.path.join(folder, "partials"), batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        (read_partials(spark, folder, schema, combine, through=batch_id)
+         .write.mode("overwrite").parquet(os.path.join(folder, "compacted", f"through={batch_id}")))
+
+
+def read_partials(spark: SparkSession, folder: str, schema: T.StructType,
+                  combine: Callable[[DataFrame], DataFrame], through: int | None = None) -> DataFrame:
+    """The combined result of all micro-batches (or those up to ``through``):
+    the newest snapshot before them and the partial results after it."""
+    snapshot = _latest_snapshot(spark, folder, before=through)
+    partials = os.path.join(folder, "partials")
+    paths = [os.path.join(partials, f"batch_id={k}") for k in _numbered_dirs(spark, partials, "batch_id=")
+             if (snapshot is None or k > snapshot) and (through is None or k <= through)]
+    if snapshot is not None:
+        paths.append(os.path.join(folder, "compacted", f"through={snapshot}"))
+    found = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return combine(found).select(*schema.fieldNames())
+
+
 def write_keyed_updates(batch: DataFrame, folder: str, batch_id: int, keys,
                         compact_every: int = 50) -> None:
     """Sink for an update-mode stream whose rows replace earlier rows of the

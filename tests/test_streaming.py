@@ -322,3 +322,12 @@ def test_state_is_shared_out_over_the_given_number_of_tasks(spark):
     for step in ("0", "1"):
         assert sorted(name for name in os.listdir(f"{root}/ckpt/state/{step}") if name.isdigit()) == ["0", "1"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == setting
+
+
+def test_sliding_usage_keeps_no_windows_as_state(spark):
+    rows = [_usage(f"r{i}", "w1", "S", T0, T0, "2", T0 + dt.timedelta(hours=3 * i)) for i in range(3)]
+    root, landing = _land(spark, [[row] for row in rows], USAGE_RECORDS)
+    query = us.start_sliding_usage(us.read_usage_stream(spark, landing), f"{root}/out", f"{root}/ckpt")
+    _run(query)
+    assert [[state["operatorName"] for state in progress["stateOperators"]] for progress in query.recentProgress][0] == ["dedupe"]
+    assert {(r.records, r.quantity) for r in us.read_sliding_usage(spark, f"{root}/out").collect()} == {(3, Decimal("6"))}
