@@ -171,51 +171,44 @@ MICROSECOND = dt.timedelta(microseconds=1)
 def start_cluster_sessions(stream: DataFrame, output: str, checkpoint: str,
                            gap: dt.timedelta = SESSION_GAP,
                            available_now: bool = True, compact_every: int = 50,
-                        state_partitions: int | None = None) -> StreamingQuery:
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Sessions of cluster activity: a session continues while each record
     starts less than ``gap`` after the previous start, and ends ``gap`` after
     its last start.
 
-    Each micro-batch is merged with those earlier sessions that lie in its span
-    of time, cluster by cluster, and only these are written, as keyed updates
-    under ``output``; ``read_cluster_sessions`` gives the current sessions. A
-    late record may extend a session or join two.
+    Each micro-batch writes the sessions of its own records below ``output``;
+    ``read_cluster_sessions`` merges those of all micro-batches. So a late
+    record may extend a session or join two.
     """
     # Session windows join starts up to and including their gap apart.
     gap_us = int(gap.total_seconds() * 1_000_000) - 1
-    rows = (drop_redelivered(stream)
-            .select(F.col("usage_metadata.cluster_id").alias("cluster_id"), "usage_start_time")
+    rows = (stream.select("record_id", "ingestion_time", F.col("usage_metadata.cluster_id").alias("cluster_id"), "usage_start_time")
             .where(F.col("cluster_id").isNotNull() & F.col("usage_start_time").isNotNull()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = (batch.groupBy("cluster_id", F.session_window("usage_start_time", f"{gap_us} microseconds").alias("s"))
-               .agg(F.count(F.lit(1)).alias("records"))
-               .select("cluster_id", F.col("s.start").alias("session_start"),
-                       (F.col("s.end") + F.lit(MICROSECOND)).alias("session_end"), "records")).persist()
-        before = read_keyed_updates(batch.sparkSession, output, SESSION_KEYS, SESSION_SCHEMA, before=batch_id)
-        write_keyed_updates(_changed_sessions(new, before.where("records > 0")), output, batch_id, SESSION_KEYS, compact_every)
-        new.unpersist()
+        sessions = (batch.groupBy("cluster_id", F.session_window("usage_start_time", f"{gap_us} microseconds").alias("s"))
+                    .agg(F.count(F.lit(1)).alias("records"))
+                    .select("cluster_id", F.col("s.start").alias("session_start"),
+                            (F.col("s.end") + F.lit(MICROSECOND)).alias("session_end"), "records"))
+        write_partials(sessions, output, batch_id, SESSION_SCHEMA, _merge_sessions, compact_every)
 
-    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = drop_redelivered(rows).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(writer, stream.sparkSession, available_now, state_partitions)
 
 
-def _changed_sessions(new: DataFrame, before: DataFrame) -> DataFrame:
-    """The sessions of a micro-batch merged with earlier ones near them.
-    Sessions that became part of one with an earlier start have no records."""
-    span = new.groupBy("cluster_id").agg(F.min("session_start").alias("low"), F.max("session_end").alias("high"))
-    near = before.join(span, "cluster_id").where("session_end > low and session_start < high").drop("low", "high")
+def _merge_sessions(sessions: DataFrame) -> DataFrame:
+    """Join the sessions of each cluster that overlap, first within days, so
+    that a cluster with most of the activity is spread over many tasks."""
     # Intervals that touch are merged, but a start exactly one gap later opens a new session.
-    merged = merge_intervals(near.unionByName(new).select(
-        "cluster_id", F.col("session_start").alias("start"), (F.col("session_end") - F.lit(MICROSECOND)).alias("end"), "records"), ["cluster_id"])
-    merged = merged.select("cluster_id", F.col("start").alias("session_start"), (F.col("end") + F.lit(MICROSECOND)).alias("session_end"), "records")
-    absorbed = near.join(merged, list(SESSION_KEYS), "left_anti").withColumn("records", F.lit(0).cast("long"))
-    return merged.unionByName(absorbed)
+    spans = sessions.select("cluster_id", F.col("session_start").alias("start"), (F.col("session_end") - F.lit(MICROSECOND)).alias("end"), "records")
+    by_day = merge_intervals(spans.withColumn("day", F.to_date("start")), ["cluster_id", "day"]).drop("day")
+    return merge_intervals(by_day, ["cluster_id"]).select(
+        "cluster_id", F.col("start").alias("session_start"), (F.col("end") + F.lit(MICROSECOND)).alias("session_end"), "records")
 
 
 def read_cluster_sessions(spark: SparkSession, output: str) -> DataFrame:
     """The current sessions of all clusters."""
-    return read_keyed_updates(spark, output, SESSION_KEYS, SESSION_SCHEMA).where("records > 0")
+    return read_partials(spark, output, SESSION_SCHEMA, _merge_sessions)
 
 
 def publish_cluster_sessions(spark: SparkSession, output: str) -> DataFrame:

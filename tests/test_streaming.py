@@ -331,3 +331,11 @@ def test_sliding_usage_keeps_no_windows_as_state(spark):
     _run(query)
     assert [[state["operatorName"] for state in progress["stateOperators"]] for progress in query.recentProgress][0] == ["dedupe"]
     assert {(r.records, r.quantity) for r in us.read_sliding_usage(spark, f"{root}/out").collect()} == {(3, Decimal("6"))}
+
+
+def test_a_batch_writes_only_its_own_sessions(spark):
+    rows = [_usage(f"r{i}", "w", "S", T0 + dt.timedelta(minutes=20 * i), T0, "1", T0, cluster="c1") for i in range(3)]
+    root, landing = _land(spark, [[row] for row in rows], USAGE_RECORDS)
+    _run(us.start_cluster_sessions(us.read_usage_stream(spark, landing), f"{root}/out", f"{root}/ckpt"))
+    assert [r.records for r in spark.read.parquet(f"{root}/out/partials").collect()] == [1, 1, 1]
+    assert [r.records for r in us.read_cluster_sessions(spark, f"{root}/out").collect()] == [3]
