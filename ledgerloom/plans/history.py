@@ -25,22 +25,31 @@ def record_run(spark: SparkSession, source: DataFrame, keys: list[str], folder:
     in the order of their times, with the same columns. Recording a run again
     is allowed as long as no later one has been recorded.
     """
-    values = F.struct(*[c for c in source.columns if c not in keys]).alias("row")
-    states = source.select(*keys, values, F.lit(1).alias("side"))
     path = os.path.join(folder, "changes")
-    if _exists(spark, path):
-        earlier = _changes(spark, folder).where(F.col("run_at") < as_timestamp(run_at))
-        latest = earlier.groupBy(*keys).agg(*[F.max_by(c, "run_at").alias(c) for c in ("row", "gone")]).where("not gone")
-        states = states.unionByName(latest.select(*keys, "row", F.lit(0).alias("side")))
-    new, old = (F.max(F.when(F.col("side") == side, F.struct("row"))) for side in (1, 0))
-    changes = states.groupBy(*keys).agg(new.alias("new"), old.alias("old")).where(~F.col("new").eqNullSafe(F.col("old"))).select(
-        *keys, F.coalesce("new.row", "old.row").alias("row"), F.col("new").isNull().alias("gone"))
+    earlier = _changes(spark, folder).where(F.col("run_at") < as_timestamp(run_at)) if _exists(spark, path) else None
+    changes = changed_rows(source, earlier, keys)
     # A row without a state marks the run, so that a repeated run replaces its partition even if nothing changed.
     mark = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in changes.schema])
     changes.unionByName(mark).withColumn("run_at", as_timestamp(run_at)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("run_at").parquet(path)
 
 
+def changed_rows(source: DataFrame, earlier: DataFrame | None, keys: list[str]) -> DataFrame:
+    """The rows of ``source`` that are new or differ from their latest state in
+    the changes of ``earlier`` runs, and those that are gone. Source rows and
+    changes meet in one grouping, so that both are shuffled once."""
+    states = source.select(*keys, F.struct(*[c for c in source.columns if c not in keys]).alias("row"),
+                           F.lit(False).alias("gone"), F.lit(None).cast("timestamp").alias("run_at"))
+    if earlier is not None:
+        states = states.unionByName(earlier)
+    # Rows of the source have no run.
+    new = F.max(F.when(F.col("run_at").isNull(), F.struct("row")))
+    latest = states.groupBy(*keys).agg(new.alias("new"), F.max_by(F.struct("row", "gone"), "run_at").alias("last"))
+    compared = latest.withColumn("old", F.when(~F.col("last.gone"), F.struct("last.row")))
+    return compared.where(~F.col("new").eqNullSafe(F.col("old"))).select(
+        *keys, F.coalesce("new.row", "old.row").alias("row"), F.col("new").isNull().alias("gone"))
+
+
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "changes")).where("gone is not null")
 

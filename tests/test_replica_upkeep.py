@@ -117,3 +117,12 @@ def test_a_repeated_run_replaces_what_it_found(spark):
     history.record_run(spark, one, ["id"], folder, run)
     history.record_run(spark, one.where("false"), ["id"], folder, run)
     assert history.read_history(spark, ["id"], folder).isEmpty()
+
+
+def test_history_shuffles_source_and_changes_once(spark):
+    source = spark.createDataFrame([(1, 5), (2, 6)], "id int, quantity int")
+    earlier = spark.createDataFrame([(1, (4,), False, dt.datetime(2024, 1, 5)), (1, (5,), False, dt.datetime(2024, 1, 12)), (3, (7,), False, dt.datetime(2024, 1, 5))],
+                                    "id int, row struct<quantity: int>, gone boolean, run_at timestamp")
+    changes = history.changed_rows(source, earlier, ["id"])
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {(r.id, r.row.quantity, r.gone) for r in changes.collect()} == {(2, 6, False), (3, 7, True)}
