@@ -539,9 +539,10 @@ def start_budget_alerts(stream: DataFrame, prices: DataFrame, workspaces: DataFr
     budgeted = (workspaces.where(F.col("monthly_budget").isNotNull()
                                  & (F.col("budget_currency") == "USD"))
                 .select("workspace_id", "monthly_budget"))
-    rows = (drop_redelivered(stream)
-            .where(F.col("usage_start_time").isNotNull())
-            .join(budgeted, on="workspace_id")
+    needed = (stream.where(F.col("usage_start_time").isNotNull())
+              .select("record_id", "ingestion_time", "workspace_id", "sku_name", "usage_start_time", "usage_quantity")
+              .join(budgeted, on="workspace_id"))
+    rows = (drop_redelivered(needed)
             .join(usd, on="sku_name", how="left")
             .select("workspace_id", F.trunc(F.to_date("usage_start_time"), "month").alias("month"),
                     "record_id", "ingestion_time", "monthly_budget",

@@ -339,3 +339,14 @@ def test_a_batch_writes_only_its_own_sessions(spark):
     _run(us.start_cluster_sessions(us.read_usage_stream(spark, landing), f"{root}/out", f"{root}/ckpt"))
     assert [r.records for r in spark.read.parquet(f"{root}/out/partials").collect()] == [1, 1, 1]
     assert [r.records for r in us.read_cluster_sessions(spark, f"{root}/out").collect()] == [3]
+
+
+def test_budget_alerts_keep_only_budgeted_usage_as_state(spark):
+    workspaces = spark.createDataFrame([("w1", "a", "one", "AWS", "us", "RUNNING", T0, Decimal("10"), "USD"),
+                                        ("w2", "a", "two", "AWS", "us", "RUNNING", T0, None, None)], WORKSPACES)
+    rows = [_usage(f"r{i}", "w1" if i == 0 else "w2", "S", T0, T0, "20", T0) for i in range(4)]
+    root, landing = _land(spark, [rows], USAGE_RECORDS)
+    query = us.start_budget_alerts(us.read_usage_stream(spark, landing), _prices(spark), workspaces, f"{root}/out", f"{root}/ckpt")
+    _run(query)
+    assert query.recentProgress[0]["stateOperators"][0]["numRowsTotal"] == 1
+    assert us.read_budget_alerts(spark, f"{root}/out").count() == 2
