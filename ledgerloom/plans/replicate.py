@@ -20,7 +20,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 import threading
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.catalog import CatalogBinding
-from ..sources.sinks import TableName, clone_table, overwrite_table
+from ..sources.sinks import TableName, clone_table, overwrite_table, stage_table
 from ..sources.versions import replace_version
 
 REPORT_SCHEMA = T.StructType([
@@ -303,24 +304,24 @@ def copy_tables(spark: SparkSession, entries: list[ManifestEntry],
                 parallelism: int = 4) -> DataFrame:
     """Copy the tables a manifest names, in manifest order.
 
-    Entries are grouped by source catalog and schema. A group first creates
-    its target schema, then copies its entries one after another; the first
-    failure marks every later entry of the group ``skipped``. Each target is
-    the entry's target catalog with the same schema and table name. An
-    entry without a target catalog makes the job raise before any write. A
-    source must exist exactly as written (no trimming or case folding).
-
-    Groups are independent, so up to ``parallelism`` of them run at once
-    (each copy is its own Spark job); if two groups would write the same
-    target table they all run one after another instead, keeping the
-    manifest's last-writer order.
+    Entries are grouped by source catalog and schema. An entry first creates
+    its target schema, then copies its table; the first failure marks every
+    later entry of the group ``skipped``. Each target is the entry's target
+    catalog with the same schema and table name. An entry without a target
+    catalog makes the job raise before any write. A source must exist exactly
+    as written (no trimming or case folding).
+
+    Up to ``parallelism`` tables are written at once (each is its own Spark
+    job), those of one group too: they are written beside their targets and
+    swapped in one after another, so that nothing after a failure is replaced.
+    Groups that write the same table, or read one that another writes, take
+    turns in the manifest's order.
     """
     unmapped = [e.entry_id for e in entries if e.target_catalog is None]
     if unmapped:
         raise ReplicationError(f"entries without a target catalog: {unmapped}")
-    groups: dict[tuple[str, str], list[ManifestEntry]] = {}
-    for e in entries:
-        groups.setdefault((e.source_catalog, e.source_schema), []).append(e)
+    sources = {catalog: resolve(catalog) for catalog in dict.fromkeys(e.source_catalog for e in entries)}
+    parallelism = max(1, parallelism)
 
     schema_locks: dict[tuple[str, str], threading.Lock] = {}
     guard = threading.Lock()
@@ -331,42 +332,99 @@ def copy_tables(spark: SparkSession, entries: list[ManifestEntry],
         with lock:
             target.create_schema(spark, schema)
 
-    def run_group(key: tuple[str, str]) -> list[tuple]:
-        catalog, schema = key
-        source = resolve(catalog)
-        rows, failed = [], False
-        for e in groups[key]:
-            goal = e.target_schema or schema
-            base = (e.entry_id, e.source_catalog, e.source_schema, e.table_name, e.target_catalog, goal)
-            if failed:
-                rows.append(base + ("skipped", None, None))
+    def run(turns: list[ManifestEntry]) -> list[tuple]:
+        rows: list[tuple] = []
+        failed: set[tuple[str, str]] = set()
+        # Entries whose tables are being written, oldest first.
+        ahead: deque[tuple[ManifestEntry, Future]] = deque()
+
+        def report(e: ManifestEntry, status: str, count: int | None = None, error: str | None = None) -> None:
+            rows.append((e.entry_id, e.source_catalog, e.source_schema, e.table_name, e.target_catalog,
+                         e.target_schema or e.source_schema, status, count, error))
+
+        def finish(most: int = 0) -> None:
+            """Swap in the oldest tables until at most ``most`` are left."""
+            while len(ahead) > most:
+                e, written = ahead.popleft()
+                try:
+                    staged = written.result()
+                    if _group(e) in failed:
+                        staged.discard()
+                    else:
+                        report(e, "copied", staged.swap_in())
+                        continue
+                except Exception as exc:
+                    if _group(e) not in failed:
+                        failed.add(_group(e))
+                        report(e, "failed", None, _error_text(exc))
+                        continue
+                report(e, "skipped")
+
+        for e in turns:
+            finish(0 if _source_key(e) in {_target_key(other) for other, _ in ahead} else parallelism - 1)
+            if _group(e) in failed:
+                finish()
+                report(e, "skipped")
                 continue
             try:
-                target = resolve(e.target_catalog)
+                source, target, goal = sources[e.source_catalog], resolve(e.target_catalog), e.target_schema or e.source_schema
                 create_target_schema(target, e.target_catalog, goal)
-                if not source.table_exists(spark, schema, e.table_name):
-                    raise LookupError(f"table {catalog}.{schema}.{e.table_name} does not exist")
-                count = copy_table(spark, source.table_ident(schema, e.table_name),
-                                   _target(target, goal, e.table_name), fmt)
-                rows.append(base + ("copied", count, None))
+                if not source.table_exists(spark, e.source_schema, e.table_name):
+                    raise LookupError(f"table {e.source_catalog}.{e.source_schema}.{e.table_name} does not exist")
+                rows_of_source = spark.read.table(source.table_ident(e.source_schema, e.table_name))
+                ahead.append((e, writers.submit(stage_table, rows_of_source, _target(target, goal, e.table_name), fmt)))
             except Exception as exc:
-                failed = True
-                rows.append(base + ("failed", None, _error_text(exc)))
+                finish()
+                if _group(e) in failed:
+                    report(e, "skipped")
+                else:
+                    failed.add(_group(e))
+                    report(e, "failed", None, _error_text(exc))
+        finish()
         return rows
 
-    targets: dict[tuple[str, str, str], tuple[str, str]] = {}
-    shared_target = False
-    for key, group in groups.items():
-        for e in group:
-            t = (e.target_catalog, (e.target_schema or e.source_schema).lower(), e.table_name.lower())
-            if targets.setdefault(t, key) != key:
-                shared_target = True
-    workers = 1 if shared_target else max(1, parallelism)
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        rows = [row for group_rows in pool.map(run_group, list(groups)) for row in group_rows]
+    with ThreadPoolExecutor(parallelism) as writers, ThreadPoolExecutor(parallelism) as pool:
+        rows = [row for part in pool.map(run, _independent_parts(entries)) for row in part]
     return spark.createDataFrame(rows, MANIFEST_REPORT_SCHEMA)
 
 
+def _group(e: ManifestEntry) -> tuple[str, str]:
+    return e.source_catalog, e.source_schema
+
+
+def _source_key(e: ManifestEntry) -> tuple[str, str, str]:
+    return e.source_catalog, e.source_schema.lower(), e.table_name.lower()
+
+
+def _target_key(e: ManifestEntry) -> tuple[str, str, str]:
+    return e.target_catalog, (e.target_schema or e.source_schema).lower(), e.table_name.lower()
+
+
+def _independent_parts(entries: list[ManifestEntry]) -> list[list[ManifestEntry]]:
+    """The entries group by group, in parts that can be copied at the same
+    time: no part writes a table that another one reads or writes."""
+    groups: dict[tuple[str, str], list[ManifestEntry]] = {}
+    for e in entries:
+        groups.setdefault(_group(e), []).append(e)
+    part_of = {group: group for group in groups}
+
+    def part(group: tuple[str, str]) -> tuple[str, str]:
+        while part_of[group] != group:
+            part_of[group] = group = part_of[part_of[group]]
+        return group
+
+    written: dict[tuple[str, str, str], tuple[str, str]] = {}
+    for e in entries:
+        part_of[part(_group(e))] = part(written.setdefault(_target_key(e), _group(e)))
+    for e in entries:
+        if _source_key(e) in written:
+            part_of[part(_group(e))] = part(written[_source_key(e)])
+    parts: dict[tuple[str, str], list[ManifestEntry]] = {}
+    for group, members in groups.items():
+        parts.setdefault(part(group), []).extend(members)
+    return list(parts.values())
+
+
 def resume_copy(spark: SparkSession, plan: DataFrame, resolve: Callable[[str], CatalogBinding],
                 fmt: str = "parquet", parallelism: int = 4) -> DataFrame:
     """Copy the tables that stopped runs left unfinished, each once.

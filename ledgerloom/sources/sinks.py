@@ -73,20 +73,46 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def overwrite_table(df: DataFrame, target: TableName, fmt: str = "parquet",
-                    partition_by: list[str] | None = None, comment: str | None = None,
-                    properties: dict[str, str] | None = None) -> int:
-    """Create or replace ``target`` with ``df``'s rows and schema.
-
-    Returns the number of rows written. If the write fails, the previous
-    target stays readable with its previous contents, and the staging
-    table this call created is dropped.
-    """
+@dataclass(frozen=True)
+class StagedTable:
+    """Rows written beside ``target``, which is still as it was."""
+
+    spark: SparkSession
+    staging: TableName
+    target: TableName
+    partitioned: bool
+    rows: int
+
+    def swap_in(self) -> int:
+        """Put the rows in the target's place; returns their number."""
+        spark, staging, target = self.spark, self.staging, self.target
+        if not table_exists(spark, target.ident):
+            _rename(spark, staging, target, self.partitioned)
+            return self.rows
+        backup = target.sibling(f"{target.table}__backup_{uuid.uuid4().hex[:12]}".lower())
+        old_partitioned = bool(_describe(spark, target.ident).get("partition_columns"))
+        _rename(spark, target, backup, old_partitioned)
+        try:
+            _rename(spark, staging, target, self.partitioned)
+        except Exception:
+            _rename(spark, backup, target, old_partitioned)
+            self.discard()
+            raise
+        _drop(spark, backup)
+        return self.rows
+
+    def discard(self) -> None:
+        _drop(self.spark, self.staging)
+
+
+def stage_table(df: DataFrame, target: TableName, fmt: str = "parquet",
+                partition_by: list[str] | None = None, comment: str | None = None,
+                properties: dict[str, str] | None = None) -> StagedTable:
+    """Write ``df`` to a new table beside ``target``, to be swapped in or
+    discarded. If the write fails, the new table is dropped."""
     spark = df.sparkSession
     token = uuid.uuid4().hex[:12]
     staging = target.sibling(f"{target.table}__staging_{token}".lower())
-    backup = target.sibling(f"{target.table}__backup_{token}".lower())
-    partitioned = bool(partition_by)
     observation = Observation(f"rows_{token}")
     counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = counted.write.format(fmt).mode("errorifexists")
@@ -102,21 +128,19 @@ def overwrite_table(df: DataFrame, target: TableName, fmt: str = "parquet",
     except Exception:
         _drop(spark, staging)
         raise
-    rows = int(observation.get.get("rows", 0))
+    return StagedTable(spark, staging, target, bool(partition_by), int(observation.get.get("rows", 0)))
 
-    if not table_exists(spark, target.ident):
-        _rename(spark, staging, target, partitioned)
-        return rows
-    old_partitioned = bool(_describe(spark, target.ident).get("partition_columns"))
-    _rename(spark, target, backup, old_partitioned)
-    try:
-        _rename(spark, staging, target, partitioned)
-    except Exception:
-        _rename(spark, backup, target, old_partitioned)
-        _drop(spark, staging)
-        raise
-    _drop(spark, backup)
-    return rows
+
+def overwrite_table(df: DataFrame, target: TableName, fmt: str = "parquet",
+                    partition_by: list[str] | None = None, comment: str | None = None,
+                    properties: dict[str, str] | None = None) -> int:
+    """Create or replace ``target`` with ``df``'s rows and schema.
+
+    Returns the number of rows written. If the write fails, the previous
+    target stays readable with its previous contents, and the staging
+    table this call created is dropped.
+    """
+    return stage_table(df, target, fmt, partition_by, comment, properties).swap_in()
 
 
 def _describe(spark: SparkSession, ident: str) -> dict:

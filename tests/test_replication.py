@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+import threading
 import uuid
 
 import pytest
@@ -181,6 +182,47 @@ def test_copy_tables_follows_manifest_policy(spark):
                               resolve)
 
 
+def test_tables_of_one_schema_are_written_at_once(spark, monkeypatch):
+    one = spark.range(2)
+    src, dst = _source_with_tables(spark, "psrc", {"sales": {"a": one, "b": one, "c": one}}), _binding("pdst")
+    together, stage = threading.Barrier(3, timeout=60), replicate.stage_table
+
+    def staged(*args):
+        together.wait()
+        return stage(*args)
+
+    monkeypatch.setattr(replicate, "stage_table", staged)
+    entries = [replicate.ManifestEntry(i, i, "src", "sales", name, "dst") for i, name in enumerate("abc")]
+    report = replicate.copy_tables(spark, entries, {"src": src, "dst": dst}.get).collect()
+    assert [(r.table_name, r.status, r.row_count) for r in report] == [("a", "copied", 2), ("b", "copied", 2), ("c", "copied", 2)]
+
+
+def test_a_failed_write_leaves_later_targets_of_its_schema_alone(spark, monkeypatch):
+    src = _source_with_tables(spark, "wsrc", {"sales": {name: spark.range(2) for name in "abc"}})
+    dst = _source_with_tables(spark, "wdst", {"sales": {"c": spark.range(5)}})
+    stage = replicate.stage_table
+
+    def staged(rows, target, fmt):
+        if target.table == "b":
+            raise OSError("disk full")  # made up for the test
+        return stage(rows, target, fmt)
+
+    monkeypatch.setattr(replicate, "stage_table", staged)
+    entries = [replicate.ManifestEntry(i, i, "src", "sales", name, "dst") for i, name in enumerate("abc")]
+    report = replicate.copy_tables(spark, entries, {"src": src, "dst": dst}.get).collect()
+    assert [r.status for r in report] == ["copied", "failed", "skipped"]
+    assert dst.list_tables(spark, "sales") == ["a", "c"] and len(_rows(spark, dst.table_ident("sales", "c"))) == 5
+
+
+def test_groups_with_a_common_target_keep_their_order(spark):
+    sources = {name: _source_with_tables(spark, name, {"s": {"t": spark.range(n)}}) for name, n in (("one", 1), ("two", 2))}
+    dst = _binding("cdst")
+    entries = [replicate.ManifestEntry(i, i, name, "s", "t", "dst") for i, name in enumerate(["one", "two", "dst"])]
+    report = replicate.copy_tables(spark, entries, {**sources, "dst": dst}.get).collect()
+    assert [(r.status, r.row_count) for r in report] == [("copied", 1), ("copied", 2), ("copied", 2)]
+    assert len(_rows(spark, dst.table_ident("s", "t"))) == 2
+
+
 def test_verify_counts_multiset_differences(spark):
     a = spark.createDataFrame([(1, ["x"]), (1, ["x"]), (None, None)], "id int, tags array<string>")
     b = spark.createDataFrame([(1, ["x"]), (None, None), (2, ["y"])], "id int, tags array<string>")
